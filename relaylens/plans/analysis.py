@@ -14,8 +14,8 @@ from relaylens.sources.tables import RelayTables
 
 
 def enrich_relays(spark: SparkSession, root: str) -> DataFrame:
-    """The fact table every analysis reads (see ``plans.store_jobs`` for the stored form)."""
-    return RelayTables(spark, root).facts()
+    """The fact table every analysis reads, built from the landed tables."""
+    return RelayTables(spark, root).build_facts()
 
 
 def enrich_relays_asof(spark: SparkSession, root: str) -> DataFrame:

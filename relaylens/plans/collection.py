@@ -129,6 +129,6 @@ def append_hourly_quotes(spark: SparkSession, root: str) -> DataFrame:
 def store_facts(spark: SparkSession, root: str) -> DataFrame:
     """Write the fact table once per relay key and return it."""
     store = _store(spark, "facts")
-    store.append_new("facts", RelayTables(spark, root).facts(), ["origin_chain_id", "destination_chain_id", "deposit_id"])
+    store.append_new("facts", RelayTables(spark, root).build_facts(), ["origin_chain_id", "destination_chain_id", "deposit_id"])
     return store.read("facts")
 

@@ -126,12 +126,22 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
 
 
+FACT_INPUTS = ("relay_fills", "relay_deposits", "chain_txs", "chain_blocks", "token_prices", "token_registry")
+
+# Stored fact tables of this process, by application, folder and input version.
+_STORED_FACTS: dict[tuple, str] = {}
+
+
 class RelayTables:
     """The landed tables of one folder, read lazily, plus the fact table.
 
-    Building facts is the shared first stage of nearly every report; one
-    instance builds its plan once so that a job composing several reports
-    reuses the same DataFrame (and Spark reuses the exchanges).
+    Building facts is the shared first stage of nearly every report.  As in
+    the collection design, the fact table is written once to the shared folder
+    and the reports read it back: a report that uses facts in several branches
+    (targets, totals, leaders, latency) then scans a narrow stored table
+    instead of re-running the five-way join, and its lineage stays short.
+    The stored table is reused while the input files are unchanged (same
+    paths, sizes and modification times).
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -145,16 +155,40 @@ class RelayTables:
             return read_table(self.spark, self.root, name)
         raise AttributeError(name)
 
+    def build_facts(self) -> DataFrame:
+        """The fact plan over the landed tables, not stored."""
+        from relaylens.operators.enrich import enrich_relays
+
+        return enrich_relays(
+            self.relay_fills,
+            self.relay_deposits,
+            self.chain_txs,
+            self.chain_blocks,
+            self.token_prices,
+            self.token_registry,
+        )
+
+    def _input_version(self) -> tuple:
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        version = []
+        for name in FACT_INPUTS:
+            path = jvm.org.apache.hadoop.fs.Path(table_path(self.root, name))
+            fs = path.getFileSystem(conf)
+            summary = fs.getContentSummary(path)
+            status = fs.getFileStatus(path)
+            version.append((str(fs.makeQualified(path)), summary.getLength(), status.getModificationTime()))
+        return tuple(version)
+
     def facts(self) -> DataFrame:
         if self._facts is None:
-            from relaylens.operators.enrich import enrich_relays
-
-            self._facts = enrich_relays(
-                self.relay_fills,
-                self.relay_deposits,
-                self.chain_txs,
-                self.chain_blocks,
-                self.token_prices,
-                self.token_registry,
-            )
+            from relaylens.session import run_dir
+
+            key = (self.spark.sparkContext.applicationId, self._input_version())
+            path = _STORED_FACTS.get(key)
+            if path is None:
+                path = run_dir(self.spark, "facts")
+                self.build_facts().write.mode("errorifexists").parquet(path)
+                _STORED_FACTS[key] = path
+            self._facts = self.spark.read.parquet(path)
         return self._facts
