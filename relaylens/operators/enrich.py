@@ -335,3 +335,83 @@ def raw_earnings(
         out_usd.alias("output_amount_usd"),
         (in_usd - out_usd - gas.cast("double")).alias("earned_amount_usd"),
     )
+
+
+# Reference SQL (DuckDB, landed tables as views under their names): the fact
+# table written as one statement, used by the tests as an independent oracle.
+TOKEN_SCALE_SQL = """CASE WHEN upper({s}) IN ('WETH', 'ETH', 'DAI') THEN 1e18
+     WHEN upper({s}) = 'WBTC' THEN 1e8
+     WHEN upper({s}) IN ('USDC', 'USDT') THEN 1e6 ELSE 1.0 END"""
+
+FACTS_SQL = f"""
+WITH f AS (
+  SELECT *, lower(input_token) AS it, lower(output_token) AS ot, lower(transaction_hash) AS th,
+    row_number() OVER (PARTITION BY origin_chain_id, chain_id, deposit_id
+                       ORDER BY block_number, lower(transaction_hash), log_index, landed_at NULLS LAST) AS rn
+  FROM relay_fills),
+allowed AS (SELECT DISTINCT lower(token_address) AS a FROM token_registry WHERE allowed),
+d AS (
+  SELECT chain_id, deposit_id, block_number, lower(recipient) AS recipient,
+    row_number() OVER (PARTITION BY chain_id, deposit_id
+                       ORDER BY block_number, lower(transaction_hash), log_index, landed_at NULLS LAST) AS rn
+  FROM relay_deposits),
+t AS (
+  SELECT chain_id, lower(transaction_hash) AS th, gas_used, gas_price, total_gas_fee,
+    row_number() OVER (PARTITION BY chain_id, lower(transaction_hash)
+                       ORDER BY event_type NULLS LAST, gas_used, gas_price, total_gas_fee) AS rn
+  FROM chain_txs),
+b AS (SELECT chain_id, block_number, min(block_timestamp) AS ts, min(base_fee_per_gas) AS base_fee
+      FROM chain_blocks GROUP BY chain_id, block_number),
+p AS (
+  SELECT lower(token_address) AS a, symbol, CAST(price_usd AS DOUBLE) AS price,
+    row_number() OVER (PARTITION BY lower(token_address) ORDER BY price_date DESC, symbol NULLS LAST, price_usd) AS rn
+  FROM token_prices WHERE price_date <= DATE '2024-11-01'),
+x AS (
+  SELECT f.*, d.recipient AS dep_recipient, t.gas_used AS tx_gas, t.gas_price, t.total_gas_fee,
+    fb.ts AS fill_block_time, fb.base_fee, db.ts AS deposit_block_time,
+    pi.symbol AS input_symbol, pi.price AS in_price, po.symbol AS output_symbol, po.price AS out_price,
+    CASE WHEN fb.base_fee IS NULL THEN NULL
+         ELSE greatest(0.0, CAST(t.gas_price - fb.base_fee AS DOUBLE)) END AS tip
+  FROM f
+  JOIN d ON d.rn = 1 AND d.chain_id = f.origin_chain_id AND d.deposit_id = f.deposit_id
+  JOIN t ON t.rn = 1 AND t.chain_id = f.chain_id AND t.th = f.th
+  JOIN b fb ON fb.chain_id = f.chain_id AND fb.block_number = f.block_number
+  JOIN b db ON db.chain_id = f.origin_chain_id AND db.block_number = d.block_number
+  JOIN p pi ON pi.rn = 1 AND pi.a = f.it
+  JOIN p po ON po.rn = 1 AND po.a = f.ot
+  WHERE f.rn = 1 AND f.it IN (SELECT a FROM allowed) AND f.ot IN (SELECT a FROM allowed))
+SELECT deposit_id, chain_id AS destination_chain_id, origin_chain_id, it AS input_token, ot AS output_token,
+  lower(relayer) AS relayer, lower(depositor) AS depositor, dep_recipient AS recipient,
+  CAST(input_amount AS DOUBLE) / {TOKEN_SCALE_SQL.format(s="input_symbol")} AS input_amount,
+  CAST(output_amount AS DOUBLE) / {TOKEN_SCALE_SQL.format(s="output_symbol")} AS output_amount,
+  CAST(input_amount AS DOUBLE) / {TOKEN_SCALE_SQL.format(s="input_symbol")} * in_price AS input_amount_usd,
+  CAST(output_amount AS DOUBLE) / {TOKEN_SCALE_SQL.format(s="output_symbol")} * out_price AS output_amount_usd,
+  input_symbol, output_symbol,
+  CAST(coalesce(total_gas_fee, 0) AS DOUBLE) / 1e18 AS gas_fee,
+  tip * tx_gas / 1e18 AS priority_fee,
+  CAST(base_fee AS DOUBLE) / 1e9 AS base_fee_per_gas,
+  tx_gas AS gas_used,
+  tip / 1e9 AS priority_fee_per_gas,
+  CAST(epoch(fill_block_time) - epoch(deposit_block_time) AS BIGINT) AS relay_time,
+  deposit_block_time, fill_block_time, th AS transaction_hash, lower(exclusive_relayer) AS exclusive_relayer
+FROM x
+"""
+
+RELAY_PROFIT_SQL = f"""
+WITH facts AS ({FACTS_SQL})
+SELECT origin_chain_id, destination_chain_id, deposit_id,
+  input_amount_usd - output_amount_usd AS spread,
+  gas_fee * 2700 AS gas_fee_usd,
+  priority_fee * 2700 AS priority_fee_usd,
+  input_amount_usd - output_amount_usd - gas_fee * 2700 AS profit,
+  CASE WHEN input_amount_usd - output_amount_usd = 0 THEN NULL
+       ELSE priority_fee * 2700 / (input_amount_usd - output_amount_usd) END AS priority_ratio,
+  CASE WHEN input_amount_usd < 1000 THEN '0-1k' WHEN input_amount_usd < 10000 THEN '1k-10k'
+       WHEN input_amount_usd < 100000 THEN '10k-100k' ELSE '100k+' END AS size_band,
+  CASE WHEN output_amount_usd < 1000 THEN '0-1000' WHEN output_amount_usd < 10000 THEN '1000-10000'
+       WHEN output_amount_usd < 100000 THEN '10000-100000' WHEN output_amount_usd < 1000000 THEN '100000-1000000'
+       ELSE '1000000+' END AS output_band,
+  CASE WHEN input_amount_usd >= 1 AND input_amount_usd < 1e6
+       THEN pow(10, floor(log10(input_amount_usd))) END AS decade_start
+FROM facts
+"""

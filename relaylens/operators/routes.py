@@ -173,3 +173,93 @@ def combo_totals(facts: DataFrame, targets: DataFrame, as_of=settings.AS_OF, hou
         .groupBy(*COMBO)
         .agg(F.sum("output_amount_usd").alias("total_volume_usd"), F.count(F.lit(1)).alias("total_count"))
     )
+
+
+# Reference SQL (DuckDB) for the route statistics, over the fact table SQL.
+def _facts_sql() -> str:
+    from relaylens.operators.enrich import FACTS_SQL
+
+    return FACTS_SQL
+
+
+DAILY_COMBO_STATS_SQL = """
+WITH facts AS ({facts}),
+c AS (
+  SELECT *, CAST(timezone('UTC', fill_block_time) AS DATE) AS fill_date,
+    CASE WHEN input_amount_usd < 1000 THEN '0-1k' WHEN input_amount_usd < 10000 THEN '1k-10k'
+         WHEN input_amount_usd < 100000 THEN '10k-100k' ELSE '100k+' END AS amount_range,
+    input_amount_usd - output_amount_usd - gas_fee * 2700 AS profit
+  FROM facts {where})
+SELECT fill_date, origin_chain_id, destination_chain_id, input_symbol, output_symbol, amount_range,
+  sum(output_amount_usd) AS daily_volume_usd, sum(profit) AS daily_total_profit_usd,
+  count(*) AS transaction_count, avg(relay_time) AS avg_relay_time_seconds,
+  max(input_amount_usd) AS max_transaction_size_usd,
+  CASE WHEN sum(input_amount_usd) = 0 THEN NULL ELSE sum(profit) / sum(input_amount_usd) END AS daily_roi
+FROM c GROUP BY ALL
+"""
+
+COMBO_STATS_SQL = """
+WITH daily AS ({daily})
+SELECT origin_chain_id, destination_chain_id, input_symbol, output_symbol, amount_range,
+  avg(daily_volume_usd) AS avg_daily_volume_usd, avg(daily_total_profit_usd) AS avg_daily_profit_usd,
+  avg(transaction_count) AS avg_daily_transaction_count, avg(avg_relay_time_seconds) AS avg_relay_time_seconds,
+  max(max_transaction_size_usd) AS max_transaction_size_usd,
+  CASE WHEN avg(daily_volume_usd) = 0 THEN NULL ELSE avg(daily_total_profit_usd) / avg(daily_volume_usd) END AS daily_roi,
+  CASE WHEN avg(daily_volume_usd) = 0 THEN NULL ELSE avg(daily_total_profit_usd) / avg(daily_volume_usd) END * 365 AS annual_roi,
+  count(*) AS active_days
+FROM daily GROUP BY ALL
+"""
+
+
+def daily_combo_stats_sql(where: str = "") -> str:
+    return DAILY_COMBO_STATS_SQL.format(facts=_facts_sql(), where=where)
+
+
+def combo_stats_sql(where: str = "") -> str:
+    return COMBO_STATS_SQL.format(daily=daily_combo_stats_sql(where))
+
+
+ROUTE_PERFORMANCE_SQL = """
+WITH s AS ({stats})
+SELECT origin_chain_id, destination_chain_id, input_symbol, output_symbol, amount_range,
+  CASE WHEN avg_daily_volume_usd > 0 THEN greatest(avg_daily_volume_usd, max_transaction_size_usd) ELSE 0 END
+    AS estimated_allocation_needed,
+  avg_daily_volume_usd / nullif(greatest(avg_daily_volume_usd, max_transaction_size_usd), 0) AS daily_capital_turnover,
+  CASE WHEN avg_daily_volume_usd > 0 THEN greatest(avg_daily_volume_usd, max_transaction_size_usd) ELSE 0 END
+    * (avg_daily_volume_usd / nullif(greatest(avg_daily_volume_usd, max_transaction_size_usd), 0)) * annual_roi
+    AS estimated_annual_profit_usd,
+  avg_daily_transaction_count * avg_relay_time_seconds / 86400 AS daily_capital_usage_ratio,
+  avg_daily_volume_usd / nullif(avg_daily_transaction_count, 0) AS avg_daily_volume_per_trx,
+  annual_roi, avg_daily_volume_usd, avg_daily_profit_usd, avg_daily_transaction_count, avg_relay_time_seconds
+FROM s
+WHERE annual_roi > 0 AND amount_range <> '100k+' AND avg_daily_volume_usd > 100000 AND avg_daily_transaction_count > 5
+ORDER BY annual_roi DESC
+"""
+
+SELECT_TARGETS_SQL = """
+WITH s AS ({stats})
+SELECT origin_chain_id, destination_chain_id, input_symbol, output_symbol, amount_range
+FROM s
+WHERE annual_roi > 0 AND amount_range <> '100k+' AND avg_daily_volume_usd > 100000
+ORDER BY annual_roi DESC
+"""
+
+SELECT_TARGETS_ALL_TIME_SQL = """
+WITH s AS ({stats})
+SELECT origin_chain_id, destination_chain_id, input_symbol, output_symbol, amount_range, annual_roi, avg_daily_volume_usd
+FROM s
+WHERE annual_roi > 0 AND amount_range <> '100k+' AND avg_daily_volume_usd > 100000 AND avg_daily_transaction_count > 10
+ORDER BY annual_roi DESC
+"""
+
+RECENT_FILLS_SQL = "WHERE CAST(timezone('UTC', fill_block_time) AS DATE) >= DATE '2024-10-24'"
+
+
+def reference_sql() -> dict[str, str]:
+    return {
+        "daily_combo_stats": daily_combo_stats_sql(),
+        "combo_stats": combo_stats_sql(),
+        "route_performance": ROUTE_PERFORMANCE_SQL.format(stats=combo_stats_sql()),
+        "select_targets_all_time": SELECT_TARGETS_ALL_TIME_SQL.format(stats=combo_stats_sql()),
+        "select_targets": SELECT_TARGETS_SQL.format(stats=combo_stats_sql(RECENT_FILLS_SQL)),
+    }
