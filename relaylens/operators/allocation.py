@@ -11,9 +11,11 @@ per portfolio, so portfolios run in parallel and nothing reaches the driver.
 from __future__ import annotations
 
 import math
+import sys
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,6 +23,10 @@ from pyspark.sql import types as T
 from relaylens import settings
 from relaylens.functions.columns import ROUTE
 
+# The grouped work below runs in Python workers; its code travels with each
+# task, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def options(curve: DataFrame, step: float = settings.BUDGET_STEP_USD) -> DataFrame:
     """Profitable curve rows with their cost in budget steps."""

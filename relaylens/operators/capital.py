@@ -14,10 +14,12 @@ Money is compared in whole micro-dollars so that equal amounts compare equal.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,6 +30,10 @@ from relaylens.operators.enrich import profit
 
 MICROS = 1_000_000
 
+# The grouped work below runs in Python workers; its code travels with each
+# task, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def backtest_routes(spark: SparkSession, routes=settings.BACKTEST_ROUTES) -> DataFrame:
     """The configured routes as a small table: one symbol on both sides."""
