@@ -205,3 +205,82 @@ def allowed_tokens(registry: DataFrame) -> DataFrame:
         .select(F.lower("token_address").alias("token_address"))
         .distinct()
     )
+
+
+# Reference SQL (DuckDB, landed tables as views under their names) for the
+# validation and load rules; the tests compare the Spark jobs with it.
+
+_ADDRESS_SQL = "coalesce(regexp_full_match(lower({c}), '0x[0-9a-f]{{40}}'), false)"
+_HASH_SQL = "coalesce(regexp_full_match(lower(transaction_hash), '0x[0-9a-f]{64}'), false)"
+_AMOUNT_TEXT_SQL = "coalesce(regexp_full_match({c}, '[0-9]{{1,38}}'), false)"
+
+FILL_REASON_SQL = f"""CASE
+  WHEN NOT ({' AND '.join(_ADDRESS_SQL.format(c=c) for c in FILL_ADDRESSES)}) THEN 'address'
+  WHEN NOT {_HASH_SQL} THEN 'hash'
+  WHEN NOT coalesce(input_amount >= 0 AND output_amount >= 0, false) THEN 'amount'
+  WHEN NOT coalesce(block_number >= 0 AND log_index >= 0, false) THEN 'position' END"""
+
+DEPOSIT_REASON_SQL = f"""CASE
+  WHEN NOT ({' AND '.join(_ADDRESS_SQL.format(c=c) for c in DEPOSIT_ADDRESSES)}) THEN 'address'
+  WHEN NOT {_HASH_SQL} THEN 'hash'
+  WHEN NOT ({_AMOUNT_TEXT_SQL.format(c='input_amount')} AND {_AMOUNT_TEXT_SQL.format(c='output_amount')}) THEN 'amount'
+  WHEN NOT coalesce(quote_timestamp >= 0 AND fill_deadline >= 0 AND exclusivity_deadline >= 0, false) THEN 'epoch' END"""
+
+FILL_REJECTS_SQL = f"""
+SELECT chain_id, transaction_hash, log_index, deposit_id, landed_at, reason
+FROM (SELECT *, {FILL_REASON_SQL} AS reason FROM relay_fills)
+WHERE reason IS NOT NULL
+"""
+
+DEPOSIT_REJECTS_SQL = f"""
+SELECT chain_id, transaction_hash, log_index, deposit_id, landed_at, reason
+FROM (SELECT *, {DEPOSIT_REASON_SQL} AS reason FROM relay_deposits)
+WHERE reason IS NOT NULL
+"""
+
+_FILL_COLUMNS = [
+    "chain_id", "input_token", "output_token", "input_amount", "output_amount", "repayment_chain_id",
+    "origin_chain_id", "deposit_id", "fill_deadline", "exclusivity_deadline", "exclusive_relayer", "relayer",
+    "depositor", "recipient", "message", "transaction_hash", "block_number", "log_index", "landed_at",
+]
+_DEPOSIT_COLUMNS = [
+    "chain_id", "block_number", "transaction_hash", "log_index", "input_token", "output_token", "input_amount",
+    "output_amount", "destination_chain_id", "deposit_id", "quote_timestamp", "fill_deadline",
+    "exclusivity_deadline", "depositor", "recipient", "exclusive_relayer", "message", "landed_at",
+]
+
+
+def _load_logs_sql(table: str, columns: list[str], lowered: list[str], reason: str) -> str:
+    shown = ", ".join(f"lower({c}) AS {c}" if c in lowered else c for c in columns)
+    rest = [c for c in columns if c not in LOG_KEY and c != "landed_at"]
+    order = ", ".join(["landed_at NULLS LAST"] + [f"{c} NULLS FIRST" for c in rest])
+    return f"""
+SELECT {', '.join(columns)} FROM (
+  SELECT *, row_number() OVER (PARTITION BY chain_id, transaction_hash, log_index ORDER BY {order}) AS rn
+  FROM (SELECT {shown} FROM {table} WHERE ({reason}) IS NULL))
+WHERE rn = 1
+"""
+
+
+LOAD_FILLS_SQL = _load_logs_sql("relay_fills", _FILL_COLUMNS, FILL_ADDRESSES + ["transaction_hash"], FILL_REASON_SQL)
+LOAD_DEPOSITS_SQL = _load_logs_sql(
+    "relay_deposits", _DEPOSIT_COLUMNS, DEPOSIT_ADDRESSES + ["transaction_hash"], DEPOSIT_REASON_SQL
+)
+
+LOAD_TRANSACTIONS_SQL = """
+SELECT chain_id, transaction_hash, block_timestamp, gas_used, gas_price, total_gas_fee, kinds FROM (
+  SELECT chain_id, lower(transaction_hash) AS transaction_hash, block_timestamp, gas_used, gas_price, total_gas_fee,
+    row_number() OVER (PARTITION BY chain_id, lower(transaction_hash)
+                       ORDER BY event_type NULLS LAST, block_timestamp, gas_used, gas_price, total_gas_fee) AS rn,
+    list_sort(list_distinct(list(event_type) OVER (PARTITION BY chain_id, lower(transaction_hash)))) AS kinds
+  FROM chain_txs)
+WHERE rn = 1
+"""
+
+LOAD_BLOCKS_SQL = """
+SELECT chain_id, block_number, block_timestamp, gas_used, gas_limit, base_fee_per_gas FROM (
+  SELECT *, row_number() OVER (PARTITION BY chain_id, block_number
+                               ORDER BY block_timestamp, gas_used, gas_limit, base_fee_per_gas NULLS LAST) AS rn
+  FROM chain_blocks)
+WHERE rn = 1
+"""

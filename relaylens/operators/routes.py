@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from relaylens import settings
 from relaylens.functions.columns import COMBO, ROUTE, safe_div, size_band
 from relaylens.operators.canonical import small_side
-from relaylens.operators.enrich import as_of_date, profit
+from relaylens.operators.enrich import FACTS_SQL, as_of_date, profit
 
 
 def with_combo(facts: DataFrame) -> DataFrame:
@@ -175,14 +175,11 @@ def combo_totals(facts: DataFrame, targets: DataFrame, as_of=settings.AS_OF, hou
     )
 
 
-# Reference SQL (DuckDB) for the route statistics, over the fact table SQL.
-def _facts_sql() -> str:
-    from relaylens.operators.enrich import FACTS_SQL
+# Reference SQL (DuckDB, landed tables as views under their names) for the
+# route statistics, built on the fact table statement.  The tests compare the
+# Spark jobs with it.
 
-    return FACTS_SQL
-
-
-DAILY_COMBO_STATS_SQL = """
+_DAILY_TEMPLATE = """
 WITH facts AS ({facts}),
 c AS (
   SELECT *, CAST(timezone('UTC', fill_block_time) AS DATE) AS fill_date,
@@ -198,7 +195,7 @@ SELECT fill_date, origin_chain_id, destination_chain_id, input_symbol, output_sy
 FROM c GROUP BY ALL
 """
 
-COMBO_STATS_SQL = """
+_COMBO_TEMPLATE = """
 WITH daily AS ({daily})
 SELECT origin_chain_id, destination_chain_id, input_symbol, output_symbol, amount_range,
   avg(daily_volume_usd) AS avg_daily_volume_usd, avg(daily_total_profit_usd) AS avg_daily_profit_usd,
@@ -210,17 +207,14 @@ SELECT origin_chain_id, destination_chain_id, input_symbol, output_symbol, amoun
 FROM daily GROUP BY ALL
 """
 
+_RECENT_DAYS = "WHERE CAST(timezone('UTC', fill_block_time) AS DATE) >= DATE '2024-10-24'"
 
-def daily_combo_stats_sql(where: str = "") -> str:
-    return DAILY_COMBO_STATS_SQL.format(facts=_facts_sql(), where=where)
-
-
-def combo_stats_sql(where: str = "") -> str:
-    return COMBO_STATS_SQL.format(daily=daily_combo_stats_sql(where))
-
+DAILY_COMBO_STATS_SQL = _DAILY_TEMPLATE.format(facts=FACTS_SQL, where="")
+COMBO_STATS_SQL = _COMBO_TEMPLATE.format(daily=DAILY_COMBO_STATS_SQL)
+RECENT_COMBO_STATS_SQL = _COMBO_TEMPLATE.format(daily=_DAILY_TEMPLATE.format(facts=FACTS_SQL, where=_RECENT_DAYS))
 
-ROUTE_PERFORMANCE_SQL = """
-WITH s AS ({stats})
+ROUTE_PERFORMANCE_SQL = f"""
+WITH s AS ({COMBO_STATS_SQL})
 SELECT origin_chain_id, destination_chain_id, input_symbol, output_symbol, amount_range,
   CASE WHEN avg_daily_volume_usd > 0 THEN greatest(avg_daily_volume_usd, max_transaction_size_usd) ELSE 0 END
     AS estimated_allocation_needed,
@@ -236,30 +230,35 @@ WHERE annual_roi > 0 AND amount_range <> '100k+' AND avg_daily_volume_usd > 1000
 ORDER BY annual_roi DESC
 """
 
-SELECT_TARGETS_SQL = """
-WITH s AS ({stats})
+TARGETS_SQL = f"""
+WITH s AS ({RECENT_COMBO_STATS_SQL})
 SELECT origin_chain_id, destination_chain_id, input_symbol, output_symbol, amount_range
 FROM s
 WHERE annual_roi > 0 AND amount_range <> '100k+' AND avg_daily_volume_usd > 100000
 ORDER BY annual_roi DESC
 """
 
-SELECT_TARGETS_ALL_TIME_SQL = """
-WITH s AS ({stats})
+TARGETS_ALL_TIME_SQL = f"""
+WITH s AS ({COMBO_STATS_SQL})
 SELECT origin_chain_id, destination_chain_id, input_symbol, output_symbol, amount_range, annual_roi, avg_daily_volume_usd
 FROM s
 WHERE annual_roi > 0 AND amount_range <> '100k+' AND avg_daily_volume_usd > 100000 AND avg_daily_transaction_count > 10
 ORDER BY annual_roi DESC
 """
 
-RECENT_FILLS_SQL = "WHERE CAST(timezone('UTC', fill_block_time) AS DATE) >= DATE '2024-10-24'"
-
+TARGET_ROUTES_SQL = f"""
+WITH t AS ({TARGETS_SQL})
+SELECT origin_chain_id, destination_chain_id, input_symbol, output_symbol, count(DISTINCT amount_range) AS n_bands
+FROM t GROUP BY ALL
+"""
 
-def reference_sql() -> dict[str, str]:
-    return {
-        "daily_combo_stats": daily_combo_stats_sql(),
-        "combo_stats": combo_stats_sql(),
-        "route_performance": ROUTE_PERFORMANCE_SQL.format(stats=combo_stats_sql()),
-        "select_targets_all_time": SELECT_TARGETS_ALL_TIME_SQL.format(stats=combo_stats_sql()),
-        "select_targets": SELECT_TARGETS_SQL.format(stats=combo_stats_sql(RECENT_FILLS_SQL)),
-    }
+COMBO_TOTALS_SQL = f"""
+WITH facts AS ({FACTS_SQL}), t AS ({TARGETS_SQL}),
+c AS (SELECT *, CASE WHEN input_amount_usd < 1000 THEN '0-1k' WHEN input_amount_usd < 10000 THEN '1k-10k'
+                     WHEN input_amount_usd < 100000 THEN '10k-100k' ELSE '100k+' END AS amount_range
+      FROM facts WHERE fill_block_time >= TIMESTAMPTZ '2024-10-25 00:00:00+00')
+SELECT origin_chain_id, destination_chain_id, input_symbol, output_symbol, amount_range,
+  sum(output_amount_usd) AS total_volume_usd, count(*) AS total_count
+FROM c SEMI JOIN t USING (origin_chain_id, destination_chain_id, input_symbol, output_symbol, amount_range)
+GROUP BY ALL
+"""
