@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from relaylens import settings
 from relaylens.functions.columns import ROUTE, decade_start, half_day, output_band, safe_div
+from relaylens.operators.enrich import FACTS_SQL
 from relaylens.operators.routes import in_target_routes
 
 PERCENTILES = list(range(1, 100))
@@ -174,3 +175,20 @@ def priority_drilldown(
         F.col("priority_fee_ratio").desc_nulls_last(),
         "deposit_id",
     )
+
+
+# Reference SQL (DuckDB, landed tables as views under their names) for the
+# drill-down; the tests compare the Spark job with it.
+
+PRIORITY_DRILLDOWN_SQL = f"""
+WITH facts AS ({FACTS_SQL})
+SELECT deposit_id, relayer, input_amount_usd, output_amount_usd, gas_fee * 2700 AS gas_fee_usd, fill_block_time,
+  relay_time, priority_fee * 2700 AS priority,
+  CASE WHEN input_amount_usd - output_amount_usd = 0 THEN NULL
+       ELSE priority_fee * 2700 / (input_amount_usd - output_amount_usd) END AS priority_fee_ratio,
+  exclusive_relayer, transaction_hash
+FROM facts
+WHERE origin_chain_id = 8453 AND destination_chain_id = 1 AND input_symbol = 'WETH'
+  AND output_amount_usd > 20000 AND output_amount_usd < 100000
+ORDER BY CAST(timezone('UTC', fill_block_time) AS DATE) DESC, priority_fee_ratio DESC NULLS LAST, deposit_id
+"""

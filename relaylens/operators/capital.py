@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 
 from relaylens import settings
 from relaylens.functions.columns import ROUTE
-from relaylens.operators.enrich import profit
+from relaylens.operators.enrich import FACTS_SQL, profit
 
 MICROS = 1_000_000
 
@@ -271,3 +271,47 @@ def stream_state_columns(result: DataFrame) -> DataFrame:
         (F.col("balance_micro") / MICROS).alias("balance"),
         F.timestamp_micros("last_refill_us").alias("last_refill"),
     )
+
+
+# Reference SQL (DuckDB, landed tables as views under their names) for the
+# slice, bucket, peak and level steps of the study; the tests compare the
+# Spark jobs with it.
+
+_ROUTE_VALUES = ", ".join(f"({o}, {d}, '{s}')" for o, d, s in settings.BACKTEST_ROUTES)
+
+_SLICE_SQL = f"""
+SELECT f.* FROM facts f
+JOIN (VALUES {_ROUTE_VALUES}) AS r(o, d, s)
+  ON f.origin_chain_id = r.o AND f.destination_chain_id = r.d AND f.input_symbol = r.s AND f.output_symbol = r.s
+WHERE f.output_amount_usd BETWEEN 10000 AND 100000
+"""
+
+WINDOW_VOLUME_SQL = f"""
+WITH facts AS ({FACTS_SQL}), slice AS ({_SLICE_SQL})
+SELECT origin_chain_id, destination_chain_id, input_symbol, output_symbol,
+  to_timestamp(CAST(floor(epoch(fill_block_time) / 7200) AS BIGINT) * 7200) AS bucket_start,
+  sum(output_amount_usd) AS volume_usd, count(*) AS n
+FROM slice GROUP BY ALL
+"""
+
+PEAK_CAPITAL_SQL = f"""
+WITH v AS ({WINDOW_VOLUME_SQL}),
+paired AS (
+  SELECT *, volume_usd + coalesce(
+      lag(volume_usd) OVER (PARTITION BY origin_chain_id, destination_chain_id, input_symbol, output_symbol
+                            ORDER BY bucket_start),
+      last_value(volume_usd) OVER (PARTITION BY origin_chain_id, destination_chain_id, input_symbol, output_symbol
+                                   ORDER BY bucket_start ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)) AS pair
+  FROM v)
+SELECT origin_chain_id, destination_chain_id, input_symbol, output_symbol, max(pair) AS peak_usd, count(*) AS buckets
+FROM paired GROUP BY ALL
+"""
+
+FUND_LEVELS_SQL = f"""
+WITH p AS ({PEAK_CAPITAL_SQL}),
+levels AS (SELECT origin_chain_id, destination_chain_id, input_symbol, output_symbol, peak_usd,
+             unnest(range(20)) AS level FROM p)
+SELECT origin_chain_id, destination_chain_id, input_symbol, output_symbol, CAST(level AS INTEGER) AS level,
+  CAST(round(peak_usd * (20 - level) / 20 * 1000000) AS BIGINT) / 1000000 AS fund
+FROM levels
+"""

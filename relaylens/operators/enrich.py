@@ -415,3 +415,11 @@ SELECT origin_chain_id, destination_chain_id, deposit_id,
        THEN pow(10, floor(log10(input_amount_usd))) END AS decade_start
 FROM facts
 """
+
+PRICE_FANOUT_CHECK_SQL = f"""
+WITH facts AS ({FACTS_SQL}),
+n AS (SELECT lower(token_address) AS a, count(*) AS n FROM token_prices GROUP BY 1)
+SELECT f.origin_chain_id, f.destination_chain_id, f.deposit_id,
+  coalesce(ni.n, 0) AS n_in, coalesce(no.n, 0) AS n_out, coalesce(ni.n, 0) * coalesce(no.n, 0) AS copies
+FROM facts f LEFT JOIN n ni ON ni.a = f.input_token LEFT JOIN n no ON no.a = f.output_token
+"""

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from relaylens import settings
 from relaylens.functions.columns import ROUTE, RELAY_KEY, decimal_digits_exponent, power_of_ten_text, size_band
 from relaylens.operators.canonical import first_by, small_side
-from relaylens.operators.enrich import as_of_date, winning_fills
+from relaylens.operators.enrich import FACTS_SQL, as_of_date, winning_fills
 
 QUOTE_COLUMNS = [
     "timestamp",
@@ -192,3 +192,57 @@ def hourly_fee_levels(history: DataFrame) -> DataFrame:
             F.avg(F.col("total_relay_fee_pct").cast("double") / 1e18).alias("avg_total_fee_pct"),
         )
     )
+
+
+# Reference SQL (DuckDB, landed tables as views under their names); the tests
+# compare the Spark jobs with it.
+
+INGEST_RELAY_QUOTES_SQL = """
+SELECT timestamp, input_token, output_token, origin_chain_id, destination_chain_id, amount, total_relay_fee_pct,
+  relayer_capital_fee_pct, relayer_gas_fee_pct, lp_fee_pct, quote_block, min_deposit, max_deposit,
+  max_deposit_instant, max_deposit_short_delay, recommended_deposit_instant, deposit_id
+FROM (
+  SELECT * REPLACE (lower(input_token) AS input_token, lower(output_token) AS output_token),
+    row_number() OVER (PARTITION BY origin_chain_id, destination_chain_id, deposit_id
+                       ORDER BY timestamp DESC NULLS LAST, quote_block DESC NULLS LAST, lp_fee_pct NULLS LAST,
+                         lower(input_token) NULLS LAST, lower(output_token) NULLS LAST, amount NULLS LAST,
+                         total_relay_fee_pct NULLS LAST, relayer_capital_fee_pct NULLS LAST,
+                         relayer_gas_fee_pct NULLS LAST, min_deposit NULLS LAST, max_deposit NULLS LAST,
+                         max_deposit_instant NULLS LAST, max_deposit_short_delay NULLS LAST,
+                         recommended_deposit_instant NULLS LAST) AS rn
+  FROM relay_quotes
+  WHERE deposit_id IS NOT NULL AND origin_chain_id IS NOT NULL AND destination_chain_id IS NOT NULL
+    AND (lp_fee_pct IS NOT NULL OR total_relay_fee_pct IS NOT NULL))
+WHERE rn = 1
+"""
+
+HOURLY_FEE_LEVELS_SQL = """
+SELECT origin_chain_id, destination_chain_id, lower(input_token) AS input_token, lower(output_token) AS output_token,
+  date_trunc('hour', timezone('UTC', timestamp)) AS hour, count(*) AS n_probes,
+  avg(CAST(total_relay_fee_pct AS DOUBLE) / 1e18) AS avg_total_fee_pct
+FROM hourly_quotes
+WHERE timestamp IS NOT NULL AND origin_chain_id IS NOT NULL AND destination_chain_id IS NOT NULL
+  AND input_token IS NOT NULL AND output_token IS NOT NULL AND amount IS NOT NULL AND total_relay_fee_pct IS NOT NULL
+GROUP BY ALL
+"""
+
+QUOTE_PROBE_SIZES_SQL = f"""
+WITH facts AS ({FACTS_SQL}),
+raw AS (
+  SELECT origin_chain_id, chain_id AS destination_chain_id, deposit_id, output_amount AS raw_out FROM (
+    SELECT *, row_number() OVER (PARTITION BY origin_chain_id, chain_id, deposit_id
+                                 ORDER BY block_number, lower(transaction_hash), log_index, landed_at NULLS LAST) AS rn
+    FROM relay_fills) WHERE rn = 1),
+rows AS (
+  SELECT f.destination_chain_id, f.origin_chain_id, f.output_token, f.input_token,
+    CASE WHEN f.output_amount_usd < 1000 THEN '0-1k' WHEN f.output_amount_usd < 10000 THEN '1k-10k'
+         WHEN f.output_amount_usd < 100000 THEN '10k-100k' ELSE '100k+' END AS band,
+    length(CAST(r.raw_out AS VARCHAR)) - 1 AS e
+  FROM facts f JOIN raw r USING (origin_chain_id, destination_chain_id, deposit_id)
+  WHERE r.raw_out > 0),
+g AS (SELECT destination_chain_id, origin_chain_id, output_token, input_token, band,
+        CAST(floor(log10(avg(pow(10.0, e))) + 1e-9) AS INTEGER) AS k
+      FROM rows GROUP BY ALL)
+SELECT destination_chain_id, origin_chain_id, output_token, input_token, band, '1' || repeat('0', k) AS amount
+FROM g ORDER BY ALL
+"""

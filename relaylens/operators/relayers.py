@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from relaylens import settings
 from relaylens.functions.columns import COMBO, RELAY_KEY, safe_div
-from relaylens.operators.enrich import profit
-from relaylens.operators.routes import combo_totals, in_target_combos, recent_hours
+from relaylens.operators.enrich import FACTS_SQL, profit
+from relaylens.operators.routes import TARGETS_SQL, combo_totals, in_target_combos, recent_hours
 
 
 def relayer_leaderboard(
@@ -109,3 +109,28 @@ def relayer_leaderboard_all_time(
         )
         .orderBy(*COMBO, F.col("total_profit_usd").desc(), "relayer")
     )
+
+
+# Reference SQL (DuckDB, landed tables as views under their names) for the
+# all-time leaderboard; the tests compare the Spark job with it.
+
+LEADERBOARD_ALL_TIME_SQL = f"""
+WITH facts AS ({FACTS_SQL}), t AS ({TARGETS_SQL}),
+c AS (SELECT *, CASE WHEN input_amount_usd < 1000 THEN '0-1k' WHEN input_amount_usd < 10000 THEN '1k-10k'
+                     WHEN input_amount_usd < 100000 THEN '10k-100k' ELSE '100k+' END AS amount_range,
+        input_amount_usd - output_amount_usd - gas_fee * 2700 AS profit
+      FROM facts),
+m AS (SELECT * FROM c SEMI JOIN t USING (origin_chain_id, destination_chain_id, input_symbol, output_symbol, amount_range)),
+g AS (SELECT origin_chain_id, destination_chain_id, input_symbol, output_symbol, amount_range, relayer,
+        count(*) AS transaction_count, avg(profit) AS avg_profit_usd, sum(profit) AS total_profit_usd,
+        avg(output_amount_usd) AS avg_out, sum(output_amount_usd) AS sum_out
+      FROM m GROUP BY ALL),
+s AS (SELECT *, transaction_count * 100.0 / sum(transaction_count) OVER (
+        PARTITION BY origin_chain_id, destination_chain_id, input_symbol, output_symbol, amount_range)
+        AS transaction_percentage FROM g)
+SELECT origin_chain_id, destination_chain_id, input_symbol, output_symbol, amount_range, relayer,
+  transaction_count, transaction_percentage, avg_profit_usd, total_profit_usd,
+  avg_profit_usd / nullif(avg_out, 0) AS avg_profit_ratio, total_profit_usd / nullif(sum_out, 0) AS total_profit_ratio
+FROM s WHERE total_profit_usd > 300
+ORDER BY origin_chain_id, destination_chain_id, input_symbol, output_symbol, amount_range, total_profit_usd DESC
+"""

@@ -11,7 +11,8 @@ import os
 
 import pytest
 
-from relaylens.operators import canonical, collection as collection_ops, enrich, routes
+from relaylens.operators import bidding, canonical, capital, enrich, quotes, relayers, routes
+from relaylens.operators import collection as collection_ops
 from relaylens.plans import analysis, collection
 from tests.reference import assert_same
 
@@ -41,6 +42,15 @@ CASES = {
     "load_deposits": (collection.load_deposits, canonical.LOAD_DEPOSITS_SQL),
     "load_transactions": (collection.load_transactions, canonical.LOAD_TRANSACTIONS_SQL),
     "load_blocks": (collection.load_blocks, canonical.LOAD_BLOCKS_SQL),
+    "price_fanout_check": (analysis.price_fanout_check, enrich.PRICE_FANOUT_CHECK_SQL),
+    "window_volume": (analysis.window_volume, capital.WINDOW_VOLUME_SQL),
+    "peak_capital": (analysis.peak_capital, capital.PEAK_CAPITAL_SQL),
+    "fund_levels": (analysis.fund_levels, capital.FUND_LEVELS_SQL),
+    "ingest_relay_quotes": (collection.store_relay_quotes, quotes.INGEST_RELAY_QUOTES_SQL),
+    "append_hourly_quotes": (collection.append_hourly_quotes, quotes.HOURLY_FEE_LEVELS_SQL),
+    "quote_probe_sizes": (analysis.quote_probe_sizes, quotes.QUOTE_PROBE_SIZES_SQL),
+    "priority_drilldown": (analysis.priority_drilldown, bidding.PRIORITY_DRILLDOWN_SQL),
+    "relayer_leaderboard_all_time": (analysis.relayer_leaderboard_all_time, relayers.LEADERBOARD_ALL_TIME_SQL),
 }
 
 
