@@ -423,3 +423,84 @@ SELECT f.origin_chain_id, f.destination_chain_id, f.deposit_id,
   coalesce(ni.n, 0) AS n_in, coalesce(no.n, 0) AS n_out, coalesce(ni.n, 0) * coalesce(no.n, 0) AS copies
 FROM facts f LEFT JOIN n ni ON ni.a = f.input_token LEFT JOIN n no ON no.a = f.output_token
 """
+
+# The relay matches shared by the statements below: the winning fill per
+# relay key, the earliest deposit per (origin chain, deposit id), one gas row
+# per (chain, hash) and one header per block.
+_MATCH_CTES = """
+f AS (
+  SELECT *, lower(input_token) AS it, lower(output_token) AS ot, lower(transaction_hash) AS th,
+    row_number() OVER (PARTITION BY origin_chain_id, chain_id, deposit_id
+                       ORDER BY block_number, lower(transaction_hash), log_index, landed_at NULLS LAST) AS rn
+  FROM relay_fills),
+d AS (
+  SELECT chain_id, deposit_id, block_number, lower(recipient) AS recipient,
+    row_number() OVER (PARTITION BY chain_id, deposit_id
+                       ORDER BY block_number, lower(transaction_hash), log_index, landed_at NULLS LAST) AS rn
+  FROM relay_deposits),
+t AS (
+  SELECT chain_id, lower(transaction_hash) AS th, gas_used, gas_price, total_gas_fee,
+    row_number() OVER (PARTITION BY chain_id, lower(transaction_hash)
+                       ORDER BY event_type NULLS LAST, gas_used, gas_price, total_gas_fee) AS rn
+  FROM chain_txs),
+b AS (SELECT chain_id, block_number, min(block_timestamp) AS ts, min(base_fee_per_gas) AS base_fee
+      FROM chain_blocks GROUP BY chain_id, block_number),
+m AS (
+  SELECT f.*, d.recipient AS dep_recipient, t.gas_used AS tx_gas, t.gas_price, t.total_gas_fee,
+    fb.ts AS fill_block_time, fb.base_fee, db.ts AS deposit_block_time
+  FROM f
+  JOIN d ON d.rn = 1 AND d.chain_id = f.origin_chain_id AND d.deposit_id = f.deposit_id
+  JOIN t ON t.rn = 1 AND t.chain_id = f.chain_id AND t.th = f.th
+  JOIN b fb ON fb.chain_id = f.chain_id AND fb.block_number = f.block_number
+  JOIN b db ON db.chain_id = f.origin_chain_id AND db.block_number = d.block_number
+  WHERE f.rn = 1)"""
+
+RAW_EARNINGS_SQL = f"""
+WITH {_MATCH_CTES},
+p AS (
+  SELECT lower(token_address) AS a, CAST(price_usd AS DOUBLE) AS price,
+    row_number() OVER (PARTITION BY lower(token_address) ORDER BY price_date DESC, symbol NULLS LAST, price_usd) AS rn
+  FROM token_prices WHERE price_date <= DATE '2024-11-01'),
+x AS (
+  SELECT m.*, pi.price AS in_price, po.price AS out_price, coalesce(m.total_gas_fee, 0) AS gas,
+    CASE WHEN m.base_fee IS NULL THEN NULL ELSE greatest(0, m.gas_price - m.base_fee) END AS tip
+  FROM m JOIN p pi ON pi.rn = 1 AND pi.a = m.it JOIN p po ON po.rn = 1 AND po.a = m.ot)
+SELECT chain_id AS destination_chain_id, origin_chain_id, it AS input_token, ot AS output_token,
+  input_amount, output_amount, deposit_id, lower(relayer) AS relayer, lower(depositor) AS depositor,
+  dep_recipient AS recipient,
+  CAST(input_amount - output_amount - gas AS DECIMAL(38,0)) AS earned_amount,
+  CAST(gas AS DECIMAL(38,0)) AS gas_fee,
+  CAST(CAST(tip AS HUGEINT) * tx_gas AS DECIMAL(38,0)) AS priority_fee,
+  CAST(input_amount AS DOUBLE) * in_price AS input_amount_usd,
+  CAST(output_amount AS DOUBLE) * out_price AS output_amount_usd,
+  CAST(input_amount AS DOUBLE) * in_price - CAST(output_amount AS DOUBLE) * out_price - CAST(gas AS DOUBLE)
+    AS earned_amount_usd
+FROM x
+"""
+
+FACTS_ASOF_SQL = f"""
+WITH {_MATCH_CTES},
+allowed AS (SELECT DISTINCT lower(token_address) AS a FROM token_registry WHERE allowed),
+x AS (SELECT *, CAST(timezone('UTC', fill_block_time) AS DATE) AS fill_date FROM m
+      WHERE it IN (SELECT a FROM allowed) AND ot IN (SELECT a FROM allowed)),
+pr AS (SELECT lower(token_address) AS a, symbol, price_date, CAST(price_usd AS DOUBLE) AS price, price_usd FROM token_prices),
+pin AS (
+  SELECT x.origin_chain_id, x.chain_id, x.deposit_id, pr.symbol, pr.price, pr.price_date,
+    row_number() OVER (PARTITION BY x.origin_chain_id, x.chain_id, x.deposit_id
+                       ORDER BY pr.price_date DESC, pr.symbol NULLS LAST, pr.price_usd) AS rn
+  FROM x JOIN pr ON pr.a = x.it AND pr.price_date <= x.fill_date),
+pout AS (
+  SELECT x.origin_chain_id, x.chain_id, x.deposit_id, pr.symbol, pr.price, pr.price_date,
+    row_number() OVER (PARTITION BY x.origin_chain_id, x.chain_id, x.deposit_id
+                       ORDER BY pr.price_date DESC, pr.symbol NULLS LAST, pr.price_usd) AS rn
+  FROM x JOIN pr ON pr.a = x.ot AND pr.price_date <= x.fill_date)
+SELECT x.origin_chain_id, x.chain_id AS destination_chain_id, x.deposit_id,
+  pin.symbol AS input_symbol, pout.symbol AS output_symbol,
+  CAST(x.input_amount AS DOUBLE) / {TOKEN_SCALE_SQL.format(s="pin.symbol")} * pin.price AS input_amount_usd,
+  CAST(x.output_amount AS DOUBLE) / {TOKEN_SCALE_SQL.format(s="pout.symbol")} * pout.price AS output_amount_usd,
+  pin.price_date AS price_date_in, pout.price_date AS price_date_out
+FROM x
+JOIN pin ON pin.rn = 1 AND pin.origin_chain_id = x.origin_chain_id AND pin.chain_id = x.chain_id AND pin.deposit_id = x.deposit_id
+JOIN pout ON pout.rn = 1 AND pout.origin_chain_id = x.origin_chain_id AND pout.chain_id = x.chain_id
+  AND pout.deposit_id = x.deposit_id
+"""

@@ -19,6 +19,8 @@ from tests.reference import assert_same
 CASES = {
     "enrich_relays": (collection.store_facts, enrich.FACTS_SQL),
     "relay_profit": (analysis.relay_profit, enrich.RELAY_PROFIT_SQL),
+    "raw_earnings": (analysis.raw_earnings, enrich.RAW_EARNINGS_SQL),
+    "enrich_relays_asof": (analysis.enrich_relays_asof, enrich.FACTS_ASOF_SQL),
     "daily_combo_stats": (analysis.daily_combo_stats, routes.DAILY_COMBO_STATS_SQL),
     "combo_stats": (analysis.combo_stats, routes.COMBO_STATS_SQL),
     "route_performance": (analysis.route_performance, routes.ROUTE_PERFORMANCE_SQL),
