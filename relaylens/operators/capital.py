@@ -4,12 +4,14 @@ Fills of the backtest routes are bucketed into aligned two-hour windows; the
 peak of two consecutive non-empty buckets sizes the largest fund, and twenty
 levels from 100% down to 5% of it are replayed against the recorded fills.
 
-The replay is sequential by nature: a fund refills when a fill comes at least
-two hours after the last refill, and a fill is paid only if the remaining
-balance covers it.  It runs as one ordered pass per group over partitions
-sorted by (group, time, deposit id), carrying the balances of all twenty
-levels at once; state is constant per group and groups are spread over tasks.
-Money is compared in whole micro-dollars so that equal amounts compare equal.
+A fund refills when a fill comes at least two hours after the last refill,
+and a fill is paid only if the remaining balance covers it.  The refill times
+depend only on fill times, so they are found first from each group's distinct
+block times; every refill then starts an independent segment of at most two
+hours, and segments are replayed in parallel, carrying the balances of all
+twenty levels at once.  A route holding most fills therefore spreads over as
+many tasks as it has refill periods.  Money is compared in whole micro-dollars
+so that equal amounts compare equal.
 """
 
 from __future__ import annotations
@@ -26,6 +28,7 @@ from pyspark.sql import types as T
 
 from relaylens import settings
 from relaylens.functions.columns import ROUTE
+from relaylens.operators.canonical import small_side
 from relaylens.operators.enrich import FACTS_SQL, profit
 
 MICROS = 1_000_000
@@ -96,92 +99,186 @@ def fund_levels(peak: DataFrame, keys: list[str] = ROUTE, levels: int = settings
     )
 
 
-def _replay_schema(keys_schema: T.StructType) -> T.StructType:
+def _anchor_schema(keys_schema: T.StructType) -> T.StructType:
+    return T.StructType(list(keys_schema.fields) + [T.StructField("anchor_us", T.LongType())])
+
+
+def _group_starts(pdf: pd.DataFrame, keys: list[str]) -> np.ndarray:
+    """Row positions where a new group begins in a batch sorted by ``keys``."""
+    k = pdf[keys]
+    changed = (k != k.shift()).any(axis=1).to_numpy()
+    changed[0] = True
+    return np.flatnonzero(changed)
+
+
+def _walk_refills(batches: Iterator[pd.DataFrame], keys: list[str], refill_us: int) -> Iterator[pd.DataFrame]:
+    """Refill times of consecutive groups from their sorted distinct fill times.
+
+    The first time of a group is a refill; each next refill is the first time
+    at least ``refill_us`` after the previous one, found by binary search, so
+    the work per batch is one search per refill.  State carried across batches
+    is the current group and its last refill.
+    """
+    cur, last = None, None
+    for pdf in batches:
+        if pdf.empty:
+            continue
+        times = pdf["t_us"].to_numpy(dtype=np.int64)
+        starts = list(_group_starts(pdf, keys)) + [len(pdf)]
+        out_keys, out_t = [], []
+        for a, b in zip(starts[:-1], starts[1:]):
+            k = tuple(pdf[keys].iloc[a])
+            if k != cur:
+                cur, last = k, None
+            seg = times[a:b]
+            i = 0 if last is None else int(np.searchsorted(seg, last + refill_us, side="left"))
+            while i < len(seg):
+                last = int(seg[i])
+                out_keys.append(k)
+                out_t.append(last)
+                i = int(np.searchsorted(seg, last + refill_us, side="left"))
+        if out_t:
+            frame = pd.DataFrame(out_keys, columns=keys)
+            frame["anchor_us"] = np.asarray(out_t, dtype=np.int64)
+            yield frame
+
+
+def refill_anchors(rows: DataFrame, keys: list[str], refill_seconds: int = settings.REFILL_SECONDS) -> DataFrame:
+    """The refill times of each group: its first fill, then every first fill at
+    least ``refill_seconds`` after the previous refill.
+
+    The walk needs only distinct fill times.  Fill times are block times, so a
+    group has at most one per block whatever the volume; the distinct is taken
+    map-side before the shuffle, and the sequential part reads one long per
+    block.  The result holds at most one row per group and refill period.
+    """
+    times = rows.select(*keys, F.unix_micros("fill_block_time").alias("t_us")).distinct()
+    key_schema = T.StructType([times.schema[k] for k in keys])
+    refill_us = refill_seconds * MICROS
+    ordered = times.repartition(*keys).sortWithinPartitions(*keys, "t_us")
+    return ordered.mapInPandas(lambda it: _walk_refills(it, keys, refill_us), schema=_anchor_schema(key_schema))
+
+
+def with_refill_segment(rows: DataFrame, anchors: DataFrame, keys: list[str], refill_seconds: int) -> DataFrame:
+    """Tag each fill with the refill that starts its segment, and the refill's columns.
+
+    A segment runs from a refill at ``a`` to the next refill, and every fill of
+    it lies in [a, a + refill): the next refill is the first fill past that.
+    Refills are at least a period apart, so a fill's refill lies in its aligned
+    period or the one before; the join is an equi-join on (group, period)
+    with a range check, never a scan of a group.
+    """
+    refill_us = refill_seconds * MICROS
+    period = F.floor(F.col("anchor_us") / refill_us).cast("long")
+    spread = anchors.withColumn("_period", F.explode(F.array(period, period + 1)))
+    tagged = rows.withColumn("t_us", F.unix_micros("fill_block_time")).withColumn(
+        "_period", F.floor(F.col("t_us") / refill_us).cast("long")
+    )
+    return (
+        tagged.join(small_side(spread), [*keys, "_period"])
+        .filter((F.col("t_us") >= F.col("anchor_us")) & (F.col("t_us") < F.col("anchor_us") + refill_us))
+        .drop("_period")
+    )
+
+
+def _segment_schema(keys_schema: T.StructType) -> T.StructType:
     return T.StructType(
         list(keys_schema.fields)
         + [
+            T.StructField("anchor_us", T.LongType()),
             T.StructField("level", T.IntegerType()),
             T.StructField("fund_micro", T.LongType()),
             T.StructField("total_profit", T.DoubleType()),
             T.StructField("missed_orders", T.LongType()),
             T.StructField("missed_profit", T.DoubleType()),
             T.StructField("balance_micro", T.LongType()),
-            T.StructField("last_refill_us", T.LongType()),
         ]
     )
 
 
-def _replay_batches(batches: Iterator[pd.DataFrame], keys: list[str], refill_us: int) -> Iterator[pd.DataFrame]:
-    """Replay sorted fills of consecutive groups; emit one row per group and level."""
+def _replay_segments(batches: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[pd.DataFrame]:
+    """Replay sorted segments; each starts every level at its full fund.
+
+    Rows arrive sorted by (group, refill, time, deposit id); a segment may span
+    batches, so its balances are carried until the next segment begins.
+    """
+    seg_keys = keys + ["anchor_us"]
+    cols = seg_keys + ["level", "fund_micro", "total_profit", "missed_orders", "missed_profit", "balance_micro"]
     out: list[tuple] = []
     cur = None
-    funds = bal = kept = missed_p = None
-    missed_n = None
-    anchor = 0
+    funds = bal = kept = missed_p = missed_n = None
 
     def flush():
         for lvl in range(len(funds)):
-            out.append(
-                cur
-                + (lvl, int(funds[lvl]), float(kept[lvl]), int(missed_n[lvl]), float(missed_p[lvl]), int(bal[lvl]), int(anchor))
-            )
+            out.append(cur + (lvl, int(funds[lvl]), float(kept[lvl]), int(missed_n[lvl]), float(missed_p[lvl]), int(bal[lvl])))
 
     for pdf in batches:
-        key_rows = list(pdf[keys].itertuples(index=False, name=None))
-        times = pdf["t_us"].to_numpy(dtype=np.int64)
+        if pdf.empty:
+            continue
         amounts = pdf["amount_micro"].to_numpy(dtype=np.int64)
         profits = pdf["profit"].to_numpy(dtype=np.float64)
         fund_arrays = pdf["funds"].to_numpy()
-        for i, k in enumerate(key_rows):
+        starts = list(_group_starts(pdf, seg_keys)) + [len(pdf)]
+        for a, b in zip(starts[:-1], starts[1:]):
+            k = tuple(pdf[seg_keys].iloc[a])
             if k != cur:
                 if cur is not None:
                     flush()
                 cur = k
-                funds = np.asarray(fund_arrays[i], dtype=np.int64)
+                funds = np.asarray(fund_arrays[a], dtype=np.int64)
                 bal = funds.copy()
                 kept = np.zeros(len(funds))
                 missed_p = np.zeros(len(funds))
                 missed_n = np.zeros(len(funds), dtype=np.int64)
-                anchor = times[i]
-            t = times[i]
-            if t >= anchor + refill_us:
-                bal[:] = funds
-                anchor = t
-            pay = bal >= amounts[i]
-            bal -= np.where(pay, amounts[i], 0)
-            kept += np.where(pay, profits[i], 0.0)
-            missed_n += ~pay
-            missed_p += np.where(pay, 0.0, profits[i])
+            for i in range(a, b):
+                pay = bal >= amounts[i]
+                bal -= np.where(pay, amounts[i], 0)
+                kept += np.where(pay, profits[i], 0.0)
+                missed_n += ~pay
+                missed_p += np.where(pay, 0.0, profits[i])
         if len(out) >= 8192:
-            yield pd.DataFrame(out, columns=keys + ["level", "fund_micro", "total_profit", "missed_orders", "missed_profit", "balance_micro", "last_refill_us"])
+            yield pd.DataFrame(out, columns=cols)
             out = []
     if cur is not None:
         flush()
-    yield pd.DataFrame(out, columns=keys + ["level", "fund_micro", "total_profit", "missed_orders", "missed_profit", "balance_micro", "last_refill_us"])
+    yield pd.DataFrame(out, columns=cols)
 
 
 def replay(rows: DataFrame, funds: DataFrame, keys: list[str], refill_seconds: int = settings.REFILL_SECONDS) -> DataFrame:
     """Replay each group's fills, in (time, deposit id) order, against its fund levels.
 
     ``rows`` needs fill_block_time, deposit_id, output_amount_usd and profit;
-    ``funds`` has one row per group and level with fund_micro.
+    ``funds`` has one row per group and level with fund_micro.  A refill
+    resets every level to its fund, so the replay splits at refills: segments
+    are replayed in parallel, a hot group spreading over many tasks, and the
+    per-segment results are summed per group and level.  The balance and
+    refill time of the last segment are the group's current state.
     """
     fund_arrays = funds.groupBy(*keys).agg(
         F.transform(F.array_sort(F.collect_list(F.struct("level", "fund_micro"))), lambda s: s["fund_micro"]).alias("funds")
     )
-    prepared = rows.select(
+    # Both sides hold one row per group (and refill), so the fund levels ride
+    # along with the refills instead of joining the fills a second time.
+    anchors = refill_anchors(rows, keys, refill_seconds).join(fund_arrays, keys)
+    prepared = with_refill_segment(rows, anchors, keys, refill_seconds).select(
         *keys,
-        F.unix_micros("fill_block_time").alias("t_us"),
+        "anchor_us",
+        "t_us",
         "deposit_id",
         F.round(F.col("output_amount_usd") * MICROS).cast("long").alias("amount_micro"),
         "profit",
-    ).join(fund_arrays, keys)
-    key_schema = T.StructType([f for f in prepared.schema.fields if f.name in keys])
-    key_schema = T.StructType([key_schema[k] for k in keys])
-    refill_us = refill_seconds * MICROS
-    ordered = prepared.repartition(*keys).sortWithinPartitions(*keys, "t_us", "deposit_id")
-    return ordered.mapInPandas(
-        lambda it: _replay_batches(it, keys, refill_us), schema=_replay_schema(key_schema)
+        "funds",
+    )
+    key_schema = T.StructType([prepared.schema[k] for k in keys])
+    ordered = prepared.repartition(*keys, "anchor_us").sortWithinPartitions(*keys, "anchor_us", "t_us", "deposit_id")
+    segments = ordered.mapInPandas(lambda it: _replay_segments(it, keys), schema=_segment_schema(key_schema))
+    return segments.groupBy(*keys, "level").agg(
+        F.first("fund_micro").alias("fund_micro"),
+        F.sum("total_profit").alias("total_profit"),
+        F.sum("missed_orders").alias("missed_orders"),
+        F.sum("missed_profit").alias("missed_profit"),
+        F.max_by("balance_micro", "anchor_us").alias("balance_micro"),
+        F.max("anchor_us").alias("last_refill_us"),
     )
 
 
@@ -279,15 +376,16 @@ def stream_state_columns(result: DataFrame) -> DataFrame:
 
 _ROUTE_VALUES = ", ".join(f"({o}, {d}, '{s}')" for o, d, s in settings.BACKTEST_ROUTES)
 
-_SLICE_SQL = f"""
-SELECT f.* FROM facts f
+BACKTEST_SLICE_SQL = f"""
+WITH facts AS ({FACTS_SQL})
+SELECT f.*, f.input_amount_usd - f.output_amount_usd - f.gas_fee * 2700 AS profit FROM facts f
 JOIN (VALUES {_ROUTE_VALUES}) AS r(o, d, s)
   ON f.origin_chain_id = r.o AND f.destination_chain_id = r.d AND f.input_symbol = r.s AND f.output_symbol = r.s
 WHERE f.output_amount_usd BETWEEN 10000 AND 100000
 """
 
 WINDOW_VOLUME_SQL = f"""
-WITH facts AS ({FACTS_SQL}), slice AS ({_SLICE_SQL})
+WITH slice AS ({BACKTEST_SLICE_SQL})
 SELECT origin_chain_id, destination_chain_id, input_symbol, output_symbol,
   to_timestamp(CAST(floor(epoch(fill_block_time) / 7200) AS BIGINT) * 7200) AS bucket_start,
   sum(output_amount_usd) AS volume_usd, count(*) AS n

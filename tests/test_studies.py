@@ -242,3 +242,29 @@ def test_probe_size_is_magnitude_of_mean_magnitude(spark):
     ])
     out = quotes.quote_probe_sizes(facts_df, fills).collect()
     assert [(r.band, r.amount) for r in out] == [("0-1k", "10000000")]
+
+
+def test_backtest_matches_sequential_replay_on_sample(spark, data_dir):
+    """The split replay equals a plain sequential replay of the whole sample slice."""
+    import os
+
+    from relaylens.plans import analysis
+    from tests.reference import duckdb_rows
+
+    root = os.path.join(data_dir, "sf0.01")
+    _, rows = duckdb_rows(
+        root,
+        f"WITH slice AS ({capital.BACKTEST_SLICE_SQL}) SELECT origin_chain_id, destination_chain_id, input_symbol,"
+        " epoch(fill_block_time), deposit_id, output_amount_usd, profit FROM slice",
+    )
+    by_route = {}
+    for o, d, s, t, dep, out, p in sorted(rows, key=lambda r: (r[0], r[1], r[2], r[3], r[4])):
+        by_route.setdefault((o, d, s), []).append((t, round(out * 1e6), p))
+    curve = analysis.capital_backtest(spark, root).collect()
+    assert len(curve) == 20 * len(by_route)
+    for r in curve:
+        fund = round(r.fund * 1e6)
+        kept, missed_n, missed_p = brute_replay(by_route[(r.origin_chain_id, r.destination_chain_id, r.input_symbol)], fund)
+        assert r.missed_orders == missed_n
+        assert r.total_profit == pytest.approx(kept, rel=1e-9, abs=1e-6)
+        assert r.missed_profit == pytest.approx(missed_p, rel=1e-9, abs=1e-6)
