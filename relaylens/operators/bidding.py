@@ -21,6 +21,7 @@ from relaylens import settings
 from relaylens.functions.columns import ROUTE, decade_start, half_day, output_band, safe_div
 from relaylens.operators.enrich import FACTS_SQL
 from relaylens.operators.routes import in_target_routes
+from relaylens.operators.windows import exact_percentiles
 
 PERCENTILES = list(range(1, 100))
 
@@ -58,26 +59,27 @@ def _expected_profit(u: F.Column, q: F.Column) -> F.Column:
 
 
 def bid_curve(rows: DataFrame, approximate: bool = False, accuracy: int = 10000) -> DataFrame:
-    """Expected profit at percentiles 1..99 per target route and size decade."""
+    """Expected profit at percentiles 1..99 per target route and size decade.
+
+    Exact percentiles rank rows across tasks (``exact_percentiles``), so a
+    route holding most fills is not sorted in one task; the approximate form
+    keeps a bounded sketch per group instead.
+    """
     us = [p / 100 for p in PERCENTILES]
-    if approximate:
-        qs = F.percentile_approx("ratio", us, accuracy).cast("array<double>")
-    else:
-        qs = F.percentile("ratio", F.array(*[F.lit(u) for u in us]))
     keys = ROUTE + ["decade_start"]
-    g = (
-        rows.withColumn("decade_start", decade_start("input_amount_usd"))
-        .filter(F.col("decade_start").isNotNull())
-        .groupBy(*keys)
-        .agg(
-            qs.alias("qs"),
-            F.count(F.lit(1)).alias("n"),
-            F.sum("profit").alias("sum_profit"),
-            F.sum("spread").alias("sum_spread"),
-            F.sum("gas_usd").alias("sum_gas"),
-        )
+    banded = rows.withColumn("decade_start", decade_start("input_amount_usd")).filter(F.col("decade_start").isNotNull())
+    g = banded.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum("profit").alias("sum_profit"),
+        F.sum("spread").alias("sum_spread"),
+        F.sum("gas_usd").alias("sum_gas"),
     )
-    curve = g.select(*keys, "n", "sum_profit", "sum_spread", "sum_gas", F.posexplode("qs").alias("i", "priority_ratio"))
+    if approximate:
+        sketch = banded.groupBy(*keys).agg(F.percentile_approx("ratio", us, accuracy).cast("array<double>").alias("qs"))
+        qs = sketch.select(*keys, F.posexplode("qs").alias("i", "priority_ratio"))
+    else:
+        qs = exact_percentiles(banded, keys, "ratio", us).withColumnRenamed("q", "priority_ratio")
+    curve = g.join(qs, keys)
     u = (F.col("i") + 1) / 100.0
     return curve.select(
         *keys,
@@ -104,10 +106,8 @@ def optimal_bid(curve: DataFrame) -> DataFrame:
 
 def bid_summary(rows: DataFrame) -> DataFrame:
     """Per target route: usable ratios and min(1, their 99th percentile)."""
-    return rows.groupBy(*ROUTE).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.least(F.lit(1.0), F.percentile("ratio", F.lit(0.99))).alias("p99_capped"),
-    )
+    p99 = exact_percentiles(rows, ROUTE, "ratio", [0.99]).select(*ROUTE, F.least(F.lit(1.0), F.col("q")).alias("p99_capped"))
+    return rows.groupBy(*ROUTE).agg(F.count(F.lit(1)).alias("n")).join(p99, ROUTE)
 
 
 def bid_report(best: DataFrame, summary: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from relaylens.functions.columns import COMBO
 from relaylens.operators.canonical import small_side
 from relaylens.operators.routes import with_combo
+from relaylens.operators.windows import exact_percentiles
 
 LEADER_KEY = COMBO + ["relayer"]
 
@@ -28,17 +29,25 @@ def daily_latency(rows: DataFrame) -> DataFrame:
 def latency_fences(rows: DataFrame, approximate: bool = False, accuracy: int = 10000) -> DataFrame:
     """Quartiles of relay time per pair and the 1.5 IQR fences around them.
 
-    Exact quartiles interpolate linearly at position p (n - 1), as NumPy does;
-    the approximate form keeps a bounded sketch per pair (rank error 1/accuracy).
+    Exact quartiles interpolate linearly at position p (n - 1), as NumPy does,
+    from ranks computed across tasks, so a relayer with most fills is not
+    sorted in one task; the approximate form keeps a bounded sketch per pair
+    (rank error 1/accuracy).
     """
+    n = rows.groupBy(*LEADER_KEY).agg(F.count(F.lit(1)).alias("n"))
     if approximate:
-        q = F.percentile_approx("relay_time", [0.25, 0.75], accuracy).cast("array<double>")
+        q = rows.groupBy(*LEADER_KEY).agg(
+            F.percentile_approx("relay_time", [0.25, 0.75], accuracy).cast("array<double>").alias("q")
+        )
+        quartiles = q.select(*LEADER_KEY, F.col("q")[0].alias("q1"), F.col("q")[1].alias("q3"))
     else:
-        q = F.percentile("relay_time", F.array(F.lit(0.25), F.lit(0.75)))
-    f = rows.groupBy(*LEADER_KEY).agg(q.alias("q"), F.count(F.lit(1)).alias("n"))
+        q = exact_percentiles(rows, LEADER_KEY, "relay_time", [0.25, 0.75])
+        quartiles = q.groupBy(*LEADER_KEY).agg(
+            F.max(F.when(F.col("i") == 0, F.col("q"))).alias("q1"), F.max(F.when(F.col("i") == 1, F.col("q"))).alias("q3")
+        )
     iqr = F.col("q3") - F.col("q1")
     return (
-        f.select(*LEADER_KEY, F.col("q")[0].alias("q1"), F.col("q")[1].alias("q3"), "n")
+        quartiles.join(n, LEADER_KEY)
         .withColumn("lo", F.col("q1") - 1.5 * iqr)
         .withColumn("hi", F.col("q3") + 1.5 * iqr)
     )

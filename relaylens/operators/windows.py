@@ -54,3 +54,39 @@ def running_sum(
         .withColumn(out, F.col("_local") + F.col("_offset"))
         .drop("_local", "_offset", "_slice")
     )
+
+
+def exact_percentiles(df: DataFrame, keys: list[str], value: str, probs: list[float], slices: int = 64) -> DataFrame:
+    """Exact percentiles of ``value`` per group, interpolated linearly between
+    the two nearest ranks at position p (n - 1), as ``percentile`` does.
+
+    ``percentile`` keeps a group's values in one aggregation buffer.  Here each
+    row's rank comes from a sliced running count instead, so a large group is
+    ranked across many tasks; only the at most two rows per percentile that
+    the interpolation needs are then looked up.  Returns one row per group and
+    percentile index ``i`` (position in ``probs``) with the value ``q``.
+    """
+    v = df.select(*keys, F.col(value).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
+    ranked = running_sum(v.withColumn("_one", F.lit(1)), keys, ["_v"], "_one", "_rank").withColumn(
+        "_rank", F.col("_rank").cast("long")
+    )
+    counts = v.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    pos = F.col("_u") * (F.col("_n") - 1)
+    wanted = (
+        counts.select(*keys, "_n", F.posexplode(F.array(*[F.lit(float(p)) for p in probs])).alias("i", "_u"))
+        .withColumn("_pos", pos)
+        .withColumn("_lo", F.floor("_pos").cast("long"))
+        .withColumn("_hi", F.ceil("_pos").cast("long"))
+    )
+    ranks = wanted.select(*keys, F.explode(F.array(F.col("_lo") + 1, F.col("_hi") + 1)).alias("_rank")).distinct()
+    at = ranked.join(small_side(ranks), [*keys, "_rank"], "left_semi").select(*keys, "_rank", "_v")
+    lo = at.select(*keys, (F.col("_rank") - 1).alias("_lo"), F.col("_v").alias("_vlo"))
+    hi = at.select(*keys, (F.col("_rank") - 1).alias("_hi"), F.col("_v").alias("_vhi"))
+    q = F.when(F.col("_lo") == F.col("_hi"), F.col("_vlo")).otherwise(
+        (F.col("_hi") - F.col("_pos")) * F.col("_vlo") + (F.col("_pos") - F.col("_lo")) * F.col("_vhi")
+    )
+    return (
+        wanted.join(lo, [*keys, "_lo"])
+        .join(hi, [*keys, "_hi"])
+        .select(*keys, F.col("i").cast("int").alias("i"), q.alias("q"))
+    )
