@@ -244,15 +244,15 @@ def _replay_segments(batches: Iterator[pd.DataFrame], keys: list[str]) -> Iterat
     yield pd.DataFrame(out, columns=cols)
 
 
-def replay(rows: DataFrame, funds: DataFrame, keys: list[str], refill_seconds: int = settings.REFILL_SECONDS) -> DataFrame:
-    """Replay each group's fills, in (time, deposit id) order, against its fund levels.
+def replay_segments(
+    rows: DataFrame, funds: DataFrame, keys: list[str], refill_seconds: int = settings.REFILL_SECONDS
+) -> DataFrame:
+    """Replay each group's fills, split at refills, one result row per segment and level.
 
     ``rows`` needs fill_block_time, deposit_id, output_amount_usd and profit;
     ``funds`` has one row per group and level with fund_micro.  A refill
-    resets every level to its fund, so the replay splits at refills: segments
-    are replayed in parallel, a hot group spreading over many tasks, and the
-    per-segment results are summed per group and level.  The balance and
-    refill time of the last segment are the group's current state.
+    resets every level to its fund, so segments are independent: they are
+    replayed in parallel, a hot group spreading over many tasks.
     """
     fund_arrays = funds.groupBy(*keys).agg(
         F.transform(F.array_sort(F.collect_list(F.struct("level", "fund_micro"))), lambda s: s["fund_micro"]).alias("funds")
@@ -271,7 +271,12 @@ def replay(rows: DataFrame, funds: DataFrame, keys: list[str], refill_seconds: i
     )
     key_schema = T.StructType([prepared.schema[k] for k in keys])
     ordered = prepared.repartition(*keys, "anchor_us").sortWithinPartitions(*keys, "anchor_us", "t_us", "deposit_id")
-    segments = ordered.mapInPandas(lambda it: _replay_segments(it, keys), schema=_segment_schema(key_schema))
+    return ordered.mapInPandas(lambda it: _replay_segments(it, keys), schema=_segment_schema(key_schema))
+
+
+def combine_segments(segments: DataFrame, keys: list[str]) -> DataFrame:
+    """Per group and level: segment results summed; the balance and refill
+    time of the last segment are the group's current state."""
     return segments.groupBy(*keys, "level").agg(
         F.first("fund_micro").alias("fund_micro"),
         F.sum("total_profit").alias("total_profit"),
@@ -282,6 +287,11 @@ def replay(rows: DataFrame, funds: DataFrame, keys: list[str], refill_seconds: i
     )
 
 
+def replay(rows: DataFrame, funds: DataFrame, keys: list[str], refill_seconds: int = settings.REFILL_SECONDS) -> DataFrame:
+    """Replay each group's fills, in (time, deposit id) order, against its fund levels."""
+    return combine_segments(replay_segments(rows, funds, keys, refill_seconds), keys)
+
+
 def _curve_columns(result: DataFrame) -> DataFrame:
     fund = F.col("fund_micro") / MICROS
     return (

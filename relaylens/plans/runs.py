@@ -45,8 +45,16 @@ def landing_batches(*tables: DataFrame, unit: str = "hour") -> list[dt.datetime]
     return [r.h for r in periods.distinct().orderBy("h").collect()]
 
 
+_UNIT_SPAN = {"minute": dt.timedelta(minutes=1), "hour": dt.timedelta(hours=1), "day": dt.timedelta(days=1), "week": dt.timedelta(days=7)}
+
+
 def landed_in(df: DataFrame, period: dt.datetime, unit: str = "hour") -> DataFrame:
-    return df.filter(F.date_trunc(unit, "landed_at") == F.lit(period))
+    """Rows landed in one period.  The range bounds reach the parquet scan as
+    pushed filters, so a run reads only the row groups of its period."""
+    rows = df.filter(F.col("landed_at") >= F.lit(period))
+    if unit in _UNIT_SPAN:
+        rows = rows.filter(F.col("landed_at") < F.lit(period + _UNIT_SPAN[unit]))
+    return rows.filter(F.date_trunc(unit, "landed_at") == F.lit(period))
 
 
 # ---------------------------------------------------------------- incremental facts
