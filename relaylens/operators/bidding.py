@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from relaylens import settings
 from relaylens.functions.columns import ROUTE, decade_start, half_day, output_band, safe_div
 from relaylens.operators.enrich import FACTS_SQL
-from relaylens.operators.routes import in_target_routes
+from relaylens.operators.routes import TARGETS_SQL, in_target_routes
 from relaylens.operators.windows import exact_percentiles
 
 PERCENTILES = list(range(1, 100))
@@ -192,3 +192,20 @@ WHERE origin_chain_id = 8453 AND destination_chain_id = 1 AND input_symbol = 'WE
   AND output_amount_usd > 20000 AND output_amount_usd < 100000
 ORDER BY CAST(timezone('UTC', fill_block_time) AS DATE) DESC, priority_fee_ratio DESC NULLS LAST, deposit_id
 """
+
+FEE_INTENSITY_SQL = f"""
+WITH facts AS ({FACTS_SQL}), t AS ({TARGETS_SQL}),
+r AS (
+  SELECT *, CASE WHEN input_amount_usd - output_amount_usd = 0 THEN NULL
+                 ELSE priority_fee * 2700 / (input_amount_usd - output_amount_usd) END AS ratio
+  FROM facts SEMI JOIN t USING (origin_chain_id, destination_chain_id, input_symbol, output_symbol))
+SELECT origin_chain_id, destination_chain_id, input_symbol, output_symbol,
+  CASE WHEN output_amount_usd < 1000 THEN '0-1000' WHEN output_amount_usd < 10000 THEN '1000-10000'
+       WHEN output_amount_usd < 100000 THEN '10000-100000' WHEN output_amount_usd < 1000000 THEN '100000-1000000'
+       ELSE '1000000+' END AS output_band,
+  CAST(timezone('UTC', fill_block_time) AS DATE) AS fill_date,
+  CASE WHEN hour(timezone('UTC', fill_block_time)) < 12 THEN 'AM' ELSE 'PM' END AS half_day,
+  avg(ratio) AS avg_priority_fee_ratio, count(*) AS n
+FROM r WHERE ratio < 1
+GROUP BY ALL ORDER BY ALL
+"""

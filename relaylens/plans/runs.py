@@ -287,3 +287,33 @@ def capital_study(spark: SparkSession, root: str) -> DataFrame:
         F.col("profit").alias("total_profit"),
     )
     return allocation.allocate_capital(options)
+
+
+# Reference SQL (DuckDB, landed tables as views under their names): the state
+# after the last run, stated without runs.
+
+INCREMENTAL_FACTS_SQL = (
+    "SELECT deposit_id, destination_chain_id, origin_chain_id, relayer, input_amount_usd, output_amount_usd, "
+    f"gas_fee, relay_time, fill_block_time FROM ({enrich.FACTS_SQL})"
+)
+
+HOURLY_COLLECTION_SQL = f"""
+WITH fills AS ({canonical.LOAD_FILLS_SQL}), deposits AS ({canonical.LOAD_DEPOSITS_SQL}),
+cur AS (SELECT chain_id, max(block_number) AS last_synced_block FROM fills GROUP BY chain_id
+        UNION ALL
+        SELECT chain_id, last_synced_block FROM sync_cursors WHERE chain_id NOT IN (SELECT chain_id FROM fills)),
+mb AS (SELECT chain_id, count(*) AS n
+       FROM (SELECT chain_id, block_number FROM fills UNION SELECT chain_id, block_number FROM deposits) r
+       WHERE NOT EXISTS (SELECT 1 FROM chain_blocks b WHERE b.chain_id = r.chain_id AND b.block_number = r.block_number)
+       GROUP BY chain_id),
+mt AS (SELECT chain_id, count(*) AS n
+       FROM (SELECT chain_id, transaction_hash, 'fill' AS kind FROM fills
+             UNION SELECT chain_id, transaction_hash, 'deposit' AS kind FROM deposits) c
+       WHERE NOT EXISTS (SELECT 1 FROM chain_txs t
+                         WHERE t.chain_id = c.chain_id AND lower(t.transaction_hash) = c.transaction_hash)
+       GROUP BY chain_id),
+chains AS (SELECT chain_id FROM cur UNION SELECT chain_id FROM fills)
+SELECT c.chain_id, cur.last_synced_block, coalesce(mb.n, 0) AS missing_blocks, coalesce(mt.n, 0) AS missing_transactions
+FROM chains c LEFT JOIN cur ON cur.chain_id = c.chain_id LEFT JOIN mb ON mb.chain_id = c.chain_id
+LEFT JOIN mt ON mt.chain_id = c.chain_id
+"""

@@ -13,7 +13,7 @@ import pytest
 
 from relaylens.operators import bidding, canonical, capital, enrich, quotes, relayers, routes
 from relaylens.operators import collection as collection_ops
-from relaylens.plans import analysis, collection
+from relaylens.plans import analysis, collection, runs, streams
 from tests.reference import assert_same
 
 CASES = {
@@ -65,3 +65,25 @@ def sample(request, data_dir) -> str:
 def test_job_matches_reference_sql(spark, sample, name):
     job, sql = CASES[name]
     assert_same(job(spark, sample), sample, sql)
+
+
+# Jobs that run a sequence of loads or a stream: their final tables equal the
+# batch statements.  Checked on the smaller sample only, as each runs many jobs.
+RUN_CASES = {
+    "fee_intensity": (analysis.fee_intensity, bidding.FEE_INTENSITY_SQL),
+    "enrich_relays_incremental": (runs.enrich_relays_incremental, runs.INCREMENTAL_FACTS_SQL),
+    "hourly_collection": (runs.hourly_collection, runs.HOURLY_COLLECTION_SQL),
+    "stream_load_fills": (streams.stream_load_fills, streams.STREAM_LOAD_FILLS_SQL),
+    "stream_load_deposits": (streams.stream_load_deposits, streams.STREAM_LOAD_DEPOSITS_SQL),
+    "stream_dedup_fills": (streams.stream_dedup_fills, streams.STREAM_DEDUP_FILLS_SQL),
+    "stream_enrich": (streams.stream_enrich, streams.STREAM_ENRICH_SQL),
+    "stream_window_volume": (streams.stream_window_volume, streams.STREAM_WINDOW_VOLUME_SQL),
+    "stream_daily_stats": (streams.stream_daily_stats, streams.STREAM_DAILY_STATS_SQL),
+}
+
+
+@pytest.mark.parametrize("name", sorted(RUN_CASES))
+def test_run_matches_reference_sql(spark, data_dir, name):
+    job, sql = RUN_CASES[name]
+    root = os.path.join(data_dir, "sf0.01")
+    assert_same(job(spark, root), root, sql)
