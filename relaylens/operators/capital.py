@@ -103,12 +103,15 @@ def _anchor_schema(keys_schema: T.StructType) -> T.StructType:
     return T.StructType(list(keys_schema.fields) + [T.StructField("anchor_us", T.LongType())])
 
 
-def _group_starts(pdf: pd.DataFrame, keys: list[str]) -> np.ndarray:
-    """Row positions where a new group begins in a batch sorted by ``keys``."""
+def _group_starts(pdf: pd.DataFrame, keys: list[str]) -> tuple[list[int], list[tuple]]:
+    """Row positions where a new group begins in a batch sorted by ``keys``,
+    with each group's key, plus the batch length as the last position."""
     k = pdf[keys]
     changed = (k != k.shift()).any(axis=1).to_numpy()
     changed[0] = True
-    return np.flatnonzero(changed)
+    starts = np.flatnonzero(changed)
+    columns = [pdf[c].to_numpy()[starts].tolist() for c in keys]
+    return list(starts) + [len(pdf)], list(zip(*columns))
 
 
 def _walk_refills(batches: Iterator[pd.DataFrame], keys: list[str], refill_us: int) -> Iterator[pd.DataFrame]:
@@ -124,10 +127,9 @@ def _walk_refills(batches: Iterator[pd.DataFrame], keys: list[str], refill_us: i
         if pdf.empty:
             continue
         times = pdf["t_us"].to_numpy(dtype=np.int64)
-        starts = list(_group_starts(pdf, keys)) + [len(pdf)]
+        starts, group_keys = _group_starts(pdf, keys)
         out_keys, out_t = [], []
-        for a, b in zip(starts[:-1], starts[1:]):
-            k = tuple(pdf[keys].iloc[a])
+        for a, b, k in zip(starts[:-1], starts[1:], group_keys):
             if k != cur:
                 cur, last = k, None
             seg = times[a:b]
@@ -218,9 +220,8 @@ def _replay_segments(batches: Iterator[pd.DataFrame], keys: list[str]) -> Iterat
         amounts = pdf["amount_micro"].to_numpy(dtype=np.int64)
         profits = pdf["profit"].to_numpy(dtype=np.float64)
         fund_arrays = pdf["funds"].to_numpy()
-        starts = list(_group_starts(pdf, seg_keys)) + [len(pdf)]
-        for a, b in zip(starts[:-1], starts[1:]):
-            k = tuple(pdf[seg_keys].iloc[a])
+        starts, segment_keys = _group_starts(pdf, seg_keys)
+        for a, b, k in zip(starts[:-1], starts[1:], segment_keys):
             if k != cur:
                 if cur is not None:
                     flush()

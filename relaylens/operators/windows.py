@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from relaylens.operators.canonical import small_side
+from relaylens.operators.canonical import BROADCAST_MAX_ROWS, small_side
 
 
 def value_slices(df: DataFrame, column: str, slices: int, rel_error: float = 0.001) -> list[float]:
@@ -32,10 +32,13 @@ def running_sum(
     value: str,
     out: str,
     slices: int = 64,
+    groups: int | None = None,
 ) -> DataFrame:
     """Running sum of ``value`` per ``keys`` in ``order``, current row included.
 
     ``order[0]`` must be numeric; the remaining order columns break ties.
+    ``groups``, when the caller has counted the groups, bounds the offsets
+    table (at most groups x slices rows) without another size check.
     """
     cuts = value_slices(df, order[0], slices)
     arr = F.array(*[F.lit(c) for c in cuts]) if cuts else F.array().cast("array<double>")
@@ -49,8 +52,9 @@ def running_sum(
     totals = sliced.groupBy(*keys, "_slice").agg(F.sum(value).alias("_total"))
     before = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.withColumn("_offset", F.coalesce(F.sum("_total").over(before), F.lit(0.0))).drop("_total")
+    side = F.broadcast(offsets) if groups is not None and groups * slices <= BROADCAST_MAX_ROWS else small_side(offsets)
     return (
-        local.join(small_side(offsets), keys + ["_slice"])
+        local.join(side, keys + ["_slice"])
         .withColumn(out, F.col("_local") + F.col("_offset"))
         .drop("_local", "_offset", "_slice")
     )
@@ -67,10 +71,12 @@ def exact_percentiles(df: DataFrame, keys: list[str], value: str, probs: list[fl
     percentile index ``i`` (position in ``probs``) with the value ``q``.
     """
     v = df.select(*keys, F.col(value).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
-    ranked = running_sum(v.withColumn("_one", F.lit(1)), keys, ["_v"], "_one", "_rank").withColumn(
+    counts = v.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    # One count of the groups bounds every side table below.
+    groups = counts.count()
+    ranked = running_sum(v.withColumn("_one", F.lit(1)), keys, ["_v"], "_one", "_rank", slices, groups).withColumn(
         "_rank", F.col("_rank").cast("long")
     )
-    counts = v.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
     pos = F.col("_u") * (F.col("_n") - 1)
     wanted = (
         counts.select(*keys, "_n", F.posexplode(F.array(*[F.lit(float(p)) for p in probs])).alias("i", "_u"))
@@ -79,7 +85,8 @@ def exact_percentiles(df: DataFrame, keys: list[str], value: str, probs: list[fl
         .withColumn("_hi", F.ceil("_pos").cast("long"))
     )
     ranks = wanted.select(*keys, F.explode(F.array(F.col("_lo") + 1, F.col("_hi") + 1)).alias("_rank")).distinct()
-    at = ranked.join(small_side(ranks), [*keys, "_rank"], "left_semi").select(*keys, "_rank", "_v")
+    rank_side = F.broadcast(ranks) if groups * 2 * len(probs) <= BROADCAST_MAX_ROWS else ranks
+    at = ranked.join(rank_side, [*keys, "_rank"], "left_semi").select(*keys, "_rank", "_v")
     lo = at.select(*keys, (F.col("_rank") - 1).alias("_lo"), F.col("_v").alias("_vlo"))
     hi = at.select(*keys, (F.col("_rank") - 1).alias("_hi"), F.col("_v").alias("_vhi"))
     q = F.when(F.col("_lo") == F.col("_hi"), F.col("_vlo")).otherwise(

@@ -76,19 +76,19 @@ def select_targets_all_time(spark: SparkSession, root: str) -> DataFrame:
 
 
 def target_routes(spark: SparkSession, root: str) -> DataFrame:
-    return routes.target_routes(routes.select_targets(RelayTables(spark, root).facts()))
+    return routes.target_routes(RelayTables(spark, root).targets())
 
 
 def combo_totals(spark: SparkSession, root: str) -> DataFrame:
-    facts = RelayTables(spark, root).facts()
-    return routes.combo_totals(facts, routes.select_targets(facts))
+    t = RelayTables(spark, root)
+    return routes.combo_totals(t.facts(), t.targets())
 
 
 # ---------------------------------------------------------------- quotes and relayers
 
 
 def _targets(t: RelayTables) -> DataFrame:
-    return routes.select_targets(t.facts())
+    return t.targets()
 
 
 def quote_requests(spark: SparkSession, root: str) -> DataFrame:
@@ -118,7 +118,7 @@ def quote_probe_sizes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _leaders(t: RelayTables) -> DataFrame:
-    return relayers.relayer_leaderboard(t.facts(), _targets(t), quotes.ingest_relay_quotes(t.relay_quotes))
+    return t.leaders()
 
 
 def relayer_leaderboard(spark: SparkSession, root: str) -> DataFrame:

@@ -242,7 +242,7 @@ def relayer_leaderboard(spark: SparkSession, root: str) -> DataFrame:
     t = RelayTables(spark, root)
     store = TableStore(spark, run_dir(spark, "leaders"))
     facts = t.facts()
-    leaders = relayers.relayer_leaderboard(facts, routes.select_targets(facts), quotes.ingest_relay_quotes(t.relay_quotes))
+    leaders = relayers.relayer_leaderboard(facts, t.targets(), quotes.ingest_relay_quotes(t.relay_quotes))
     stored = store.replace("leaders", leaders)
     return stored.orderBy(*COMBO, F.col("total_net_profit_usd").desc(), "relayer")
 

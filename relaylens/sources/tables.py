@@ -128,7 +128,7 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 FACT_INPUTS = ("relay_fills", "relay_deposits", "chain_txs", "chain_blocks", "token_prices", "token_registry")
 
-# Stored fact tables of this process, by application, folder and input version.
+# Stored tables of this process, by application, input version and table name.
 _STORED_FACTS: dict[tuple, str] = {}
 
 
@@ -149,6 +149,8 @@ class RelayTables:
         self.spark = spark
         self.root = root
         self._facts: DataFrame | None = None
+        self._targets: DataFrame | None = None
+        self._leaders: DataFrame | None = None
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in SCHEMAS:
@@ -168,11 +170,11 @@ class RelayTables:
             self.token_registry,
         )
 
-    def _input_version(self) -> tuple:
+    def _input_version(self, inputs: tuple[str, ...] = FACT_INPUTS) -> tuple:
         jvm = self.spark.sparkContext._jvm
         conf = self.spark.sparkContext._jsc.hadoopConfiguration()
         version = []
-        for name in FACT_INPUTS:
+        for name in inputs:
             path = jvm.org.apache.hadoop.fs.Path(table_path(self.root, name))
             fs = path.getFileSystem(conf)
             summary = fs.getContentSummary(path)
@@ -180,15 +182,44 @@ class RelayTables:
             version.append((str(fs.makeQualified(path)), summary.getLength(), status.getModificationTime()))
         return tuple(version)
 
+    def _stored(self, name: str, build, inputs: tuple[str, ...] = FACT_INPUTS) -> DataFrame:
+        """``build()`` written once per application and input version, read back."""
+        from relaylens.session import run_dir
+
+        key = (self.spark.sparkContext.applicationId, self._input_version(inputs), name)
+        path = _STORED_FACTS.get(key)
+        if path is None:
+            path = run_dir(self.spark, name)
+            build().write.mode("errorifexists").parquet(path)
+            _STORED_FACTS[key] = path
+        return self.spark.read.parquet(path)
+
     def facts(self) -> DataFrame:
         if self._facts is None:
-            from relaylens.session import run_dir
-
-            key = (self.spark.sparkContext.applicationId, self._input_version())
-            path = _STORED_FACTS.get(key)
-            if path is None:
-                path = run_dir(self.spark, "facts")
-                self.build_facts().write.mode("errorifexists").parquet(path)
-                _STORED_FACTS[key] = path
-            self._facts = self.spark.read.parquet(path)
+            self._facts = self._stored("facts", self.build_facts)
         return self._facts
+
+    def targets(self) -> DataFrame:
+        """The selected target combinations, stored like the facts.
+
+        A handful of rows that many reports join against: stored, their size
+        check and broadcast read a tiny file instead of re-running the
+        selection over all facts.
+        """
+        if self._targets is None:
+            from relaylens.operators.routes import select_targets
+
+            self._targets = self._stored("targets", lambda: select_targets(self.facts()))
+        return self._targets
+
+    def leaders(self) -> DataFrame:
+        """The relayer leaderboard on the targets, over stored quotes, stored like the targets."""
+        if self._leaders is None:
+            from relaylens.operators.quotes import ingest_relay_quotes
+            from relaylens.operators.relayers import relayer_leaderboard
+
+            def build() -> DataFrame:
+                return relayer_leaderboard(self.facts(), self.targets(), ingest_relay_quotes(self.relay_quotes))
+
+            self._leaders = self._stored("leaders", build, FACT_INPUTS + ("relay_quotes",))
+        return self._leaders
