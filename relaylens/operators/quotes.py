@@ -218,7 +218,7 @@ WHERE rn = 1
 
 HOURLY_FEE_LEVELS_SQL = """
 SELECT origin_chain_id, destination_chain_id, lower(input_token) AS input_token, lower(output_token) AS output_token,
-  date_trunc('hour', timezone('UTC', timestamp)) AS hour, count(*) AS n_probes,
+  timezone('UTC', date_trunc('hour', timezone('UTC', timestamp))) AS hour, count(*) AS n_probes,
   avg(CAST(total_relay_fee_pct AS DOUBLE) / 1e18) AS avg_total_fee_pct
 FROM hourly_quotes
 WHERE timestamp IS NOT NULL AND origin_chain_id IS NOT NULL AND destination_chain_id IS NOT NULL
