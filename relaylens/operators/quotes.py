@@ -143,25 +143,31 @@ def quote_probe_sizes(facts: DataFrame, fills: DataFrame) -> DataFrame:
 
     The amount is the magnitude of the mean magnitude of the relays' output in
     base units.  Base units are the winning fill's raw output amount, so the
-    magnitudes are exact digit counts, and the mean is taken relative to the
-    group's largest magnitude to stay exact at 10^38.
+    magnitudes are exact digit counts.  Each group is first reduced, map-side,
+    to a histogram of digit counts (at most 39 entries), and the mean is taken
+    from it relative to the group's largest magnitude, which keeps it exact at
+    10^38 and keeps a busy token pair out of any join.
     """
     raw = winning_fills(fills).select(*RELAY_KEY, F.col("output_amount").alias("raw_out"))
     keys = ["destination_chain_id", "origin_chain_id", "output_token", "input_token", "band"]
-    rows = (
+    hist = (
         facts.join(raw, RELAY_KEY)
         .filter(F.col("raw_out") > 0)
         .withColumn("band", size_band("output_amount_usd"))
         .withColumn("e", decimal_digits_exponent("raw_out"))
+        .groupBy(*keys, "e")
+        .agg(F.count(F.lit(1)).alias("c"))
     )
-    top = rows.groupBy(*keys).agg(F.max("e").alias("e_max"))
-    mean_rel = (
-        rows.join(top, keys)
-        .groupBy(*keys, "e_max")
-        .agg(F.avg(F.pow(F.lit(10.0), F.col("e") - F.col("e_max"))).alias("rel"))
+    groups = hist.groupBy(*keys).agg(
+        F.max("e").alias("e_max"),
+        F.sum("c").alias("n"),
+        F.collect_list(F.struct("e", "c")).alias("h"),
     )
-    exponent = F.col("e_max") + F.floor(F.log10("rel") + F.lit(1e-12))
-    return mean_rel.select(*keys, power_of_ten_text(exponent).alias("amount")).orderBy(*keys)
+    weighted = F.aggregate(
+        "h", F.lit(0.0), lambda acc, x: acc + x["c"] * F.pow(F.lit(10.0), x["e"] - F.col("e_max"))
+    )
+    exponent = F.col("e_max") + F.floor(F.log10(weighted / F.col("n")) + F.lit(1e-12))
+    return groups.select(*keys, power_of_ten_text(exponent).alias("amount")).orderBy(*keys)
 
 
 def valid_probes(probes: DataFrame) -> DataFrame:
