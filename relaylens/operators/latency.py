@@ -54,8 +54,14 @@ def latency_fences(rows: DataFrame, approximate: bool = False, accuracy: int = 1
 
 
 def flag_inliers(rows: DataFrame, fences: DataFrame) -> DataFrame:
+    """Each fill with its pair's fences and whether it lies inside them.
+
+    Fences hold one row per leading pair; broadcast after a size check, they
+    reach every task, so a relayer with a large share of the fills is not
+    gathered into one partition by the join.
+    """
     inside = (F.col("relay_time") >= F.col("lo")) & (F.col("relay_time") <= F.col("hi"))
-    return rows.join(fences.drop("n"), LEADER_KEY).withColumn("inlier", inside)
+    return rows.join(small_side(fences.drop("n")), LEADER_KEY).withColumn("inlier", inside)
 
 
 def latency_inliers(rows: DataFrame) -> DataFrame:
