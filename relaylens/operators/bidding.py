@@ -209,3 +209,47 @@ SELECT origin_chain_id, destination_chain_id, input_symbol, output_symbol,
 FROM r WHERE ratio < 1
 GROUP BY ALL ORDER BY ALL
 """
+
+_RATIO_ROWS_SQL = f"""
+WITH facts AS ({FACTS_SQL}), t AS ({TARGETS_SQL})
+SELECT * FROM (
+  SELECT *, input_amount_usd - output_amount_usd AS spread, gas_fee * 2700 AS gas_usd,
+    input_amount_usd - output_amount_usd - gas_fee * 2700 AS profit,
+    CASE WHEN input_amount_usd - output_amount_usd = 0 THEN NULL
+         ELSE priority_fee * 2700 / (input_amount_usd - output_amount_usd) END AS ratio,
+    CASE WHEN input_amount_usd >= 1 AND input_amount_usd < 1e6
+         THEN pow(10, floor(log10(input_amount_usd))) END AS decade_start
+  FROM facts SEMI JOIN t USING (origin_chain_id, destination_chain_id, input_symbol, output_symbol))
+WHERE ratio < 1
+"""
+
+# The curve written out as the model states it, the mean over rows of
+# (profit - q spread)(1 - u) - gas u, not through group sums.
+BID_CURVE_SQL = f"""
+WITH r AS (SELECT * FROM ({_RATIO_ROWS_SQL}) WHERE decade_start IS NOT NULL),
+q AS (SELECT origin_chain_id, destination_chain_id, input_symbol, output_symbol, decade_start, count(*) AS n,
+        quantile_cont(ratio, [{", ".join(str(p / 100) for p in range(1, 100))}]) AS qs
+      FROM r GROUP BY ALL),
+p AS (SELECT *, unnest(range(1, 100)) AS percentile FROM q),
+pq AS (SELECT *, qs[percentile] AS priority_ratio, percentile / 100.0 AS u FROM p)
+SELECT pq.origin_chain_id, pq.destination_chain_id, pq.input_symbol, pq.output_symbol, pq.decade_start,
+  CAST(pq.percentile AS INTEGER) AS percentile, pq.priority_ratio,
+  avg((r.profit - pq.priority_ratio * r.spread) * (1 - pq.u) - r.gas_usd * pq.u) AS expected_profit, pq.n
+FROM pq JOIN r USING (origin_chain_id, destination_chain_id, input_symbol, output_symbol, decade_start)
+GROUP BY ALL
+"""
+
+OPTIMAL_BID_SQL = f"""
+WITH c AS ({BID_CURVE_SQL})
+SELECT origin_chain_id, destination_chain_id, input_symbol, output_symbol, decade_start, percentile, priority_ratio,
+  expected_profit, n FROM (
+  SELECT *, row_number() OVER (PARTITION BY origin_chain_id, destination_chain_id, input_symbol, output_symbol, decade_start
+                               ORDER BY expected_profit DESC, percentile) AS rn FROM c)
+WHERE rn = 1
+"""
+
+BID_SUMMARY_SQL = f"""
+SELECT origin_chain_id, destination_chain_id, input_symbol, output_symbol, count(*) AS n,
+  least(1.0, quantile_cont(ratio, 0.99)) AS p99_capped
+FROM ({_RATIO_ROWS_SQL}) GROUP BY ALL
+"""

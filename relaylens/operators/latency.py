@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from relaylens.functions.columns import COMBO
 from relaylens.operators.canonical import small_side
+from relaylens.operators.enrich import FACTS_SQL
+from relaylens.operators.relayers import LEADERBOARD_SQL
 from relaylens.operators.routes import with_combo
 from relaylens.operators.windows import exact_percentiles
 
@@ -92,3 +94,45 @@ def approx_latency_fences(rows: DataFrame, accuracy: int = 10000) -> DataFrame:
     fences = latency_fences(rows, approximate=True, accuracy=accuracy)
     inliers = flag_inliers(rows, fences).groupBy(*LEADER_KEY).agg(F.count_if("inlier").alias("n_inliers"))
     return fences.join(inliers, LEADER_KEY).select(*LEADER_KEY, "q1", "q3", "lo", "hi", "n", "n_inliers")
+
+
+# Reference SQL (DuckDB, landed tables as views under their names); the tests
+# compare the Spark jobs with it.
+
+_LEADER_FILLS_SQL = f"""
+WITH facts AS ({FACTS_SQL}), leaders AS ({LEADERBOARD_SQL})
+SELECT *, CAST(timezone('UTC', fill_block_time) AS DATE) AS fill_date FROM (
+  SELECT *, CASE WHEN input_amount_usd < 1000 THEN '0-1k' WHEN input_amount_usd < 10000 THEN '1k-10k'
+                 WHEN input_amount_usd < 100000 THEN '10k-100k' ELSE '100k+' END AS amount_range
+  FROM facts)
+SEMI JOIN leaders USING (origin_chain_id, destination_chain_id, input_symbol, output_symbol, amount_range, relayer)
+"""
+
+_FENCED_SQL = f"""
+WITH rows AS ({_LEADER_FILLS_SQL}),
+q AS (SELECT origin_chain_id, destination_chain_id, input_symbol, output_symbol, amount_range, relayer,
+        quantile_cont(relay_time, 0.25) AS q1, quantile_cont(relay_time, 0.75) AS q3
+      FROM rows GROUP BY ALL)
+SELECT rows.*, q.q1, q.q3,
+  relay_time >= q.q1 - 1.5 * (q.q3 - q.q1) AND relay_time <= q.q3 + 1.5 * (q.q3 - q.q1) AS inlier
+FROM rows JOIN q USING (origin_chain_id, destination_chain_id, input_symbol, output_symbol, amount_range, relayer)
+"""
+
+DAILY_LATENCY_SQL = f"""
+SELECT origin_chain_id, destination_chain_id, input_symbol, output_symbol, amount_range, relayer, fill_date,
+  avg(relay_time) AS avg_relay_time, count(*) AS n
+FROM ({_LEADER_FILLS_SQL}) GROUP BY ALL
+"""
+
+LATENCY_INLIERS_SQL = f"""
+SELECT origin_chain_id, destination_chain_id, input_symbol, output_symbol, amount_range, relayer, deposit_id,
+  fill_block_time, relay_time, q1, q3
+FROM ({_FENCED_SQL}) WHERE inlier
+"""
+
+DAILY_LATENCY_INLIERS_SQL = f"""
+SELECT origin_chain_id, destination_chain_id, input_symbol, output_symbol, amount_range, relayer, fill_date,
+  avg(relay_time) AS avg_relay_time, count(*) AS n,
+  avg(CASE WHEN inlier THEN relay_time END) AS avg_inlier_time, count(*) FILTER (WHERE inlier) AS n_inliers
+FROM ({_FENCED_SQL}) GROUP BY ALL
+"""

@@ -13,6 +13,7 @@ from relaylens import settings
 from relaylens.functions.columns import ROUTE, RELAY_KEY, decimal_digits_exponent, power_of_ten_text, size_band
 from relaylens.operators.canonical import first_by, small_side
 from relaylens.operators.enrich import FACTS_SQL, as_of_date, winning_fills
+from relaylens.operators.routes import TARGETS_SQL
 
 QUOTE_COLUMNS = [
     "timestamp",
@@ -252,3 +253,53 @@ g AS (SELECT destination_chain_id, origin_chain_id, output_token, input_token, b
 SELECT destination_chain_id, origin_chain_id, output_token, input_token, band, '1' || repeat('0', k) AS amount
 FROM g ORDER BY ALL
 """
+
+_WINNING_OUTPUT_SQL = """
+SELECT origin_chain_id, chain_id AS destination_chain_id, deposit_id, output_amount AS amount FROM (
+  SELECT *, row_number() OVER (PARTITION BY origin_chain_id, chain_id, deposit_id
+                               ORDER BY block_number, lower(transaction_hash), log_index, landed_at NULLS LAST) AS rn
+  FROM relay_fills) WHERE rn = 1
+"""
+
+_REQUESTED_SQL = f"""
+WITH facts AS ({FACTS_SQL}), t AS ({TARGETS_SQL}),
+bands AS (SELECT DISTINCT origin_chain_id, destination_chain_id, input_symbol, output_symbol, amount_range
+          FROM t WHERE amount_range IN ('1k-10k', '10k-100k')),
+recent AS (SELECT * FROM facts WHERE CAST(timezone('UTC', fill_block_time) AS DATE) >= DATE '2024-10-25'),
+kept AS (SELECT DISTINCT r.origin_chain_id, r.destination_chain_id, r.deposit_id
+         FROM recent r JOIN bands b USING (origin_chain_id, destination_chain_id, input_symbol, output_symbol)
+         WHERE (b.amount_range = '1k-10k' AND r.output_amount_usd > 1000 AND r.output_amount_usd < 10000)
+            OR (b.amount_range = '10k-100k' AND r.output_amount_usd > 10000 AND r.output_amount_usd < 100000)),
+raw AS ({_WINNING_OUTPUT_SQL})
+SELECT r.input_token, r.output_token, r.origin_chain_id, r.destination_chain_id, raw.amount,
+  CAST(epoch(r.deposit_block_time) AS BIGINT) AS timestamp, r.deposit_id, r.input_symbol, r.output_symbol,
+  r.output_amount_usd
+FROM recent r SEMI JOIN kept USING (origin_chain_id, destination_chain_id, deposit_id)
+JOIN raw USING (origin_chain_id, destination_chain_id, deposit_id)
+"""
+
+QUOTE_REQUESTS_SQL = f"""
+SELECT input_token, output_token, origin_chain_id, destination_chain_id, amount, timestamp, deposit_id
+FROM ({_REQUESTED_SQL})
+"""
+
+QUOTE_REQUEST_KEYS_SQL = f"""
+WITH r AS (
+  SELECT origin_chain_id, destination_chain_id, deposit_id,
+    'inputToken=' || lower(input_token) || '&outputToken=' || lower(output_token)
+    || '&destinationChainId=' || CAST(destination_chain_id AS VARCHAR) || '&originChainId=' || CAST(origin_chain_id AS VARCHAR)
+    || '&amount=' || CAST(amount AS VARCHAR) || '&quoteTimestamp=' || CAST(timestamp AS VARCHAR)
+    || '&skipAmountLimit=true' AS request
+  FROM ({QUOTE_REQUESTS_SQL}))
+SELECT origin_chain_id, destination_chain_id, deposit_id, request, count(*) OVER (PARTITION BY request) AS n_deposits FROM r
+"""
+
+QUOTE_COVERAGE_SQL = f"""
+WITH r AS ({_REQUESTED_SQL}), q AS ({INGEST_RELAY_QUOTES_SQL})
+SELECT r.origin_chain_id, r.destination_chain_id, r.input_symbol, r.output_symbol,
+  CASE WHEN r.output_amount_usd < 10000 THEN '1k-10k' ELSE '10k-100k' END AS band,
+  count(*) AS requested, count(q.deposit_id) AS quoted, avg(CAST(q.lp_fee_pct AS DOUBLE) / 1e18) AS mean_lp_fee_pct
+FROM r LEFT JOIN q ON q.origin_chain_id = r.origin_chain_id AND q.destination_chain_id = r.destination_chain_id
+  AND q.deposit_id = r.deposit_id
+GROUP BY ALL
+"""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from relaylens import settings
 from relaylens.functions.columns import COMBO, RELAY_KEY, safe_div
 from relaylens.operators.enrich import FACTS_SQL, profit
+from relaylens.operators.quotes import INGEST_RELAY_QUOTES_SQL
 from relaylens.operators.routes import TARGETS_SQL, combo_totals, in_target_combos, recent_hours
 
 
@@ -134,3 +135,32 @@ SELECT origin_chain_id, destination_chain_id, input_symbol, output_symbol, amoun
 FROM s WHERE total_profit_usd > 300
 ORDER BY origin_chain_id, destination_chain_id, input_symbol, output_symbol, amount_range, total_profit_usd DESC
 """
+
+LEADERBOARD_SQL = f"""
+WITH facts AS ({FACTS_SQL}), t AS ({TARGETS_SQL}), q AS ({INGEST_RELAY_QUOTES_SQL}),
+c AS (SELECT *, CASE WHEN input_amount_usd < 1000 THEN '0-1k' WHEN input_amount_usd < 10000 THEN '1k-10k'
+                     WHEN input_amount_usd < 100000 THEN '10k-100k' ELSE '100k+' END AS amount_range,
+        input_amount_usd - output_amount_usd - gas_fee * 2700 AS profit
+      FROM facts WHERE fill_block_time >= TIMESTAMPTZ '2024-10-25 00:00:00+00'),
+m AS (SELECT * FROM c SEMI JOIN t USING (origin_chain_id, destination_chain_id, input_symbol, output_symbol, amount_range)),
+totals AS (SELECT origin_chain_id, destination_chain_id, input_symbol, output_symbol, amount_range,
+             sum(output_amount_usd) AS total_volume_usd, count(*) AS total_count FROM m GROUP BY ALL),
+j AS (SELECT m.*, m.profit - m.output_amount_usd * CAST(q.lp_fee_pct AS DOUBLE) / 1e18 AS net
+      FROM m JOIN q ON q.deposit_id = m.deposit_id AND q.origin_chain_id = m.origin_chain_id
+        AND q.destination_chain_id = m.destination_chain_id),
+g AS (SELECT origin_chain_id, destination_chain_id, input_symbol, output_symbol, amount_range, relayer,
+        count(*) AS transaction_count, avg(profit) AS avg_profit_usd, sum(profit) AS total_profit_usd,
+        avg(output_amount_usd) AS avg_out, sum(output_amount_usd) AS sum_out,
+        avg(net) AS avg_net_profit_usd, sum(net) AS total_net_profit_usd,
+        avg(relay_time) AS avg_relay_time, avg(priority_fee * 2700) AS avg_priority_fee
+      FROM j GROUP BY ALL)
+SELECT origin_chain_id, destination_chain_id, input_symbol, output_symbol, amount_range, relayer, transaction_count,
+  transaction_count * 100.0 / total_count AS transaction_percentage, total_volume_usd, total_volume_usd / 7 AS daily_volume_usd,
+  avg_profit_usd, total_profit_usd, avg_profit_usd / nullif(avg_out, 0) AS avg_profit_ratio,
+  total_profit_usd / nullif(sum_out, 0) AS total_profit_ratio, avg_net_profit_usd, total_net_profit_usd,
+  avg_net_profit_usd / nullif(avg_out, 0) AS avg_net_profit_ratio, total_net_profit_usd / nullif(sum_out, 0) AS total_net_profit_ratio,
+  avg_relay_time, avg_priority_fee
+FROM g JOIN totals USING (origin_chain_id, destination_chain_id, input_symbol, output_symbol, amount_range)
+WHERE total_profit_usd > 30
+ORDER BY origin_chain_id, destination_chain_id, input_symbol, output_symbol, amount_range, total_net_profit_usd DESC
+"""

@@ -79,3 +79,33 @@ def assert_same(spark_df, root: str, sql: str) -> int:
     bad = [(g, w) for g, w in zip(got, want) if not close(g, w)]
     assert not bad, bad[:3]
     return len(got)
+
+
+def write_busy_sample(source: str, target: str, price_factor: int = 3) -> str:
+    """A copy of a sample folder in which the target screen selects lanes.
+
+    Every block time is folded into the week before the analysis date and
+    every price is multiplied by ``price_factor``, so daily volumes pass the
+    screen and the reports built on targets have rows.  All other tables are
+    copied unchanged.
+    """
+    os.makedirs(target, exist_ok=True)
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for t in TABLES:
+        src = os.path.join(source, f"{t}.parquet")
+        if t == "chain_blocks":
+            query = (
+                "SELECT chain_id, block_number, to_timestamp(epoch(TIMESTAMPTZ '2024-10-25 00:00:00+00')"
+                " + (CAST(epoch(block_timestamp) AS BIGINT) % 604800)) AS block_timestamp,"
+                f" gas_used, gas_limit, base_fee_per_gas FROM read_parquet('{src}')"
+            )
+        elif t == "token_prices":
+            query = (
+                "SELECT token_address, symbol, price_date,"
+                f" CAST(price_usd * {price_factor} AS DECIMAL(30,18)) AS price_usd FROM read_parquet('{src}')"
+            )
+        else:
+            query = f"SELECT * FROM read_parquet('{src}')"
+        con.execute(f"COPY ({query}) TO '{os.path.join(target, t + '.parquet')}' (FORMAT PARQUET)")
+    return target

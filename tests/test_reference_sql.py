@@ -8,13 +8,14 @@ rows and repeated keys are both checked.
 from __future__ import annotations
 
 import os
+import tempfile
 
 import pytest
 
-from relaylens.operators import bidding, canonical, capital, enrich, quotes, relayers, routes
+from relaylens.operators import bidding, canonical, capital, curves, enrich, latency, quotes, relayers, routes
 from relaylens.operators import collection as collection_ops
 from relaylens.plans import analysis, collection, runs, streams
-from tests.reference import assert_same
+from tests.reference import assert_same, write_busy_sample
 
 CASES = {
     "enrich_relays": (collection.store_facts, enrich.FACTS_SQL),
@@ -87,3 +88,37 @@ def test_run_matches_reference_sql(spark, data_dir, name):
     job, sql = RUN_CASES[name]
     root = os.path.join(data_dir, "sf0.01")
     assert_same(job(spark, root), root, sql)
+
+
+# Reports built on the selected targets, on a copy of the sample where the
+# target screen selects lanes (see write_busy_sample); the given samples
+# select none.  Each case must produce rows, or the comparison proves little.
+BUSY_CASES = {
+    "select_targets": (analysis.select_targets_report, routes.TARGETS_SQL),
+    "target_routes": (analysis.target_routes, routes.TARGET_ROUTES_SQL),
+    "combo_totals": (analysis.combo_totals, routes.COMBO_TOTALS_SQL),
+    "route_performance": (analysis.route_performance, routes.ROUTE_PERFORMANCE_SQL),
+    "relayer_leaderboard": (runs.relayer_leaderboard, relayers.LEADERBOARD_SQL),
+    "quote_requests": (analysis.quote_requests, quotes.QUOTE_REQUESTS_SQL),
+    "quote_request_keys": (analysis.quote_request_keys, quotes.QUOTE_REQUEST_KEYS_SQL),
+    "quote_coverage": (analysis.quote_coverage, quotes.QUOTE_COVERAGE_SQL),
+    "fee_intensity": (analysis.fee_intensity, bidding.FEE_INTENSITY_SQL),
+    "bid_curve": (analysis.bid_curve, bidding.BID_CURVE_SQL),
+    "optimal_bid": (analysis.optimal_bid, bidding.OPTIMAL_BID_SQL),
+    "bid_summary": (analysis.bid_summary, bidding.BID_SUMMARY_SQL),
+    "marginal_profit_curve": (analysis.marginal_profit_curve, curves.MARGINAL_PROFIT_CURVE_SQL),
+    "daily_latency": (analysis.daily_latency, latency.DAILY_LATENCY_SQL),
+    "latency_inliers": (analysis.latency_inliers, latency.LATENCY_INLIERS_SQL),
+    "daily_latency_inliers": (analysis.daily_latency_inliers, latency.DAILY_LATENCY_INLIERS_SQL),
+}
+
+
+@pytest.fixture(scope="module")
+def busy_sample(data_dir) -> str:
+    return write_busy_sample(os.path.join(data_dir, "sf0.01"), tempfile.mkdtemp(prefix="relaylens-busy-"))
+
+
+@pytest.mark.parametrize("name", sorted(BUSY_CASES))
+def test_target_report_matches_reference_sql(spark, busy_sample, name):
+    job, sql = BUSY_CASES[name]
+    assert assert_same(job(spark, busy_sample), busy_sample, sql) > 0
