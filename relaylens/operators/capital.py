@@ -424,3 +424,99 @@ SELECT origin_chain_id, destination_chain_id, input_symbol, output_symbol, CAST(
   CAST(round(peak_usd * (20 - level) / 20 * 1000000) AS BIGINT) / 1000000 AS fund
 FROM levels
 """
+
+_ROUTE_COLS = "origin_chain_id, destination_chain_id, input_symbol, output_symbol"
+
+
+def _backtest_sql(keys: str, slice_sql: str) -> str:
+    """The fund replay as a recursive statement: each group's fills in
+    (time, deposit id) order, one step per fill, carrying the twenty balances
+    and tallies as lists.  Written row by row, with no segments, it checks the
+    segmented replay independently."""
+    cols = keys.split(", ")
+    on = " AND ".join(f"o.{k} = r.{k}" for k in cols)
+    fund_on = " AND ".join(f"f.{k} = o.{k}" for k in cols)
+    return f"""
+WITH RECURSIVE slice AS ({slice_sql}),
+buckets AS (SELECT {keys}, to_timestamp(CAST(floor(epoch(fill_block_time) / 7200) AS BIGINT) * 7200) AS b,
+              sum(output_amount_usd) AS v FROM slice GROUP BY ALL),
+paired AS (SELECT {keys}, v + coalesce(lag(v) OVER (PARTITION BY {keys} ORDER BY b),
+             last_value(v) OVER (PARTITION BY {keys} ORDER BY b ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING))
+             AS pair FROM buckets),
+funds AS (SELECT {keys}, max(pair) AS peak FROM paired GROUP BY ALL),
+fund_lists AS (SELECT {keys}, list_transform(range(20), lambda i: CAST(round(peak * (20 - i) / 20 * 1000000) AS BIGINT)) AS fl
+               FROM funds),
+o AS (SELECT {keys}, row_number() OVER (PARTITION BY {keys} ORDER BY fill_block_time, deposit_id) AS i,
+        epoch_us(fill_block_time) AS t, CAST(round(output_amount_usd * 1000000) AS BIGINT) AS amt, profit FROM slice),
+r AS (
+  SELECT {", ".join(f"o.{k}" for k in cols)}, o.i, o.t AS anchor, f.fl,
+    list_transform(f.fl, lambda b: CASE WHEN b >= o.amt THEN b - o.amt ELSE b END) AS bal,
+    list_transform(f.fl, lambda b: CASE WHEN b >= o.amt THEN o.profit ELSE 0.0 END) AS kept,
+    list_transform(f.fl, lambda b: CASE WHEN b >= o.amt THEN 0 ELSE 1 END) AS mn,
+    list_transform(f.fl, lambda b: CASE WHEN b >= o.amt THEN 0.0 ELSE o.profit END) AS mp
+  FROM o JOIN fund_lists f ON {fund_on} WHERE o.i = 1
+  UNION ALL
+  SELECT {", ".join(f"r.{k}" for k in cols)}, o.i, x.anchor, r.fl,
+    list_transform(x.base, lambda b: CASE WHEN b >= o.amt THEN b - o.amt ELSE b END),
+    list_transform(range(20), lambda j: r.kept[j + 1] + CASE WHEN x.base[j + 1] >= o.amt THEN o.profit ELSE 0.0 END),
+    list_transform(range(20), lambda j: r.mn[j + 1] + CASE WHEN x.base[j + 1] >= o.amt THEN 0 ELSE 1 END),
+    list_transform(range(20), lambda j: r.mp[j + 1] + CASE WHEN x.base[j + 1] >= o.amt THEN 0.0 ELSE o.profit END)
+  FROM r JOIN o ON {on} AND o.i = r.i + 1,
+  LATERAL (SELECT CASE WHEN o.t >= r.anchor + 7200000000 THEN o.t ELSE r.anchor END AS anchor,
+                  CASE WHEN o.t >= r.anchor + 7200000000 THEN r.fl ELSE r.bal END AS base) x),
+last AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY {keys} ORDER BY i DESC) AS rk FROM r) WHERE rk = 1),
+levels AS (SELECT {keys}, fl, kept, mn, mp, unnest(range(20)) AS level FROM last)
+SELECT {keys}, CAST(level AS INTEGER) AS level, fl[level + 1] / 1000000 AS fund, kept[level + 1] AS total_profit,
+  CAST(mn[level + 1] AS BIGINT) AS missed_orders, mp[level + 1] AS missed_profit,
+  CASE WHEN fl[level + 1] > 0 THEN kept[level + 1] / (fl[level + 1] / 1000000) ELSE 0 END AS profit_to_allocation_ratio,
+  CASE WHEN kept[level + 1] + mp[level + 1] > 0 THEN mp[level + 1] * 100.0 / (kept[level + 1] + mp[level + 1]) ELSE 0 END
+    AS profit_loss_percentage
+FROM levels
+"""
+
+
+_BACKTEST_CURVE_SQL = _backtest_sql(_ROUTE_COLS, BACKTEST_SLICE_SQL)
+
+CAPITAL_BACKTEST_SQL = f"""
+SELECT {_ROUTE_COLS}, level, CAST(10000 AS DOUBLE) AS min_amount, CAST(100000 AS DOUBLE) AS max_amount, fund, total_profit, missed_orders,
+  missed_profit, profit_to_allocation_ratio, profit_loss_percentage
+FROM ({_BACKTEST_CURVE_SQL})
+"""
+
+RELAYER_SLICE_SQL = f"""
+WITH facts AS ({FACTS_SQL})
+SELECT f.*, f.input_amount_usd - f.output_amount_usd - f.gas_fee * 2700 AS profit FROM facts f
+JOIN (VALUES {_ROUTE_VALUES}) AS r(o, d, s)
+  ON f.origin_chain_id = r.o AND f.destination_chain_id = r.d AND f.input_symbol = r.s AND f.output_symbol = r.s
+"""
+
+RELAYER_BACKTEST_SQL = f"""
+SELECT relayer, {_ROUTE_COLS}, level, fund, total_profit, missed_orders, missed_profit, profit_to_allocation_ratio
+FROM ({_backtest_sql("relayer, " + _ROUTE_COLS, RELAYER_SLICE_SQL)})
+"""
+
+BEST_FUND_SQL = f"""
+SELECT {_ROUTE_COLS}, level, fund, total_profit, missed_orders, profit_to_allocation_ratio FROM (
+  SELECT *, row_number() OVER (PARTITION BY {_ROUTE_COLS} ORDER BY profit_to_allocation_ratio DESC, level) AS rk
+  FROM ({CAPITAL_BACKTEST_SQL}))
+WHERE rk = 1
+"""
+
+FULL_FUND_RETURN_SQL = f"""
+WITH c AS ({RELAYER_BACKTEST_SQL}),
+best AS (SELECT * FROM (
+  SELECT *, row_number() OVER (PARTITION BY relayer, {_ROUTE_COLS} ORDER BY profit_to_allocation_ratio DESC, level) AS rk
+  FROM c) WHERE rk = 1)
+SELECT c.relayer, c.origin_chain_id, c.destination_chain_id, c.input_symbol, c.output_symbol,
+  c.fund AS full_fund, c.profit_to_allocation_ratio AS full_ratio, b.level AS best_level, b.fund AS best_fund,
+  b.profit_to_allocation_ratio AS best_ratio
+FROM c JOIN best b USING (relayer, origin_chain_id, destination_chain_id, input_symbol, output_symbol)
+WHERE c.level = 0
+"""
+
+ALLOCATION_OPTIONS_SQL = f"""
+WITH o AS (SELECT {_ROUTE_COLS}, total_profit, CAST(ceil(fund / 5000) AS INTEGER) AS steps
+           FROM ({CAPITAL_BACKTEST_SQL}) WHERE total_profit > 0),
+k AS (SELECT {_ROUTE_COLS}, total_profit, unnest(range(steps, 201)) AS k_steps FROM o WHERE steps <= 200)
+SELECT {_ROUTE_COLS}, CAST(k_steps AS INTEGER) AS steps, max(total_profit) AS best_profit FROM k GROUP BY ALL
+"""

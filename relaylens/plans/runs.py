@@ -317,3 +317,8 @@ SELECT c.chain_id, cur.last_synced_block, coalesce(mb.n, 0) AS missing_blocks, c
 FROM chains c LEFT JOIN cur ON cur.chain_id = c.chain_id LEFT JOIN mb ON mb.chain_id = c.chain_id
 LEFT JOIN mt ON mt.chain_id = c.chain_id
 """
+
+ANALYSIS_REFRESH_SQL = (
+    "SELECT origin_chain_id, destination_chain_id, input_symbol, output_symbol, amount_range, relayer, "
+    f"transaction_count, total_profit_usd, total_net_profit_usd FROM ({relayers.LEADERBOARD_SQL})"
+)

@@ -49,6 +49,11 @@ CASES = {
     "window_volume": (analysis.window_volume, capital.WINDOW_VOLUME_SQL),
     "peak_capital": (analysis.peak_capital, capital.PEAK_CAPITAL_SQL),
     "fund_levels": (analysis.fund_levels, capital.FUND_LEVELS_SQL),
+    "capital_backtest": (runs.capital_backtest, capital.CAPITAL_BACKTEST_SQL),
+    "relayer_backtest": (analysis.relayer_backtest, capital.RELAYER_BACKTEST_SQL),
+    "best_fund": (analysis.best_fund, capital.BEST_FUND_SQL),
+    "full_fund_return": (analysis.full_fund_return, capital.FULL_FUND_RETURN_SQL),
+    "allocation_options": (analysis.allocation_options, capital.ALLOCATION_OPTIONS_SQL),
     "ingest_relay_quotes": (collection.store_relay_quotes, quotes.INGEST_RELAY_QUOTES_SQL),
     "append_hourly_quotes": (collection.append_hourly_quotes, quotes.HOURLY_FEE_LEVELS_SQL),
     "quote_probe_sizes": (analysis.quote_probe_sizes, quotes.QUOTE_PROBE_SIZES_SQL),
@@ -99,6 +104,7 @@ BUSY_CASES = {
     "combo_totals": (analysis.combo_totals, routes.COMBO_TOTALS_SQL),
     "route_performance": (analysis.route_performance, routes.ROUTE_PERFORMANCE_SQL),
     "relayer_leaderboard": (runs.relayer_leaderboard, relayers.LEADERBOARD_SQL),
+    "analysis_refresh": (runs.analysis_refresh, runs.ANALYSIS_REFRESH_SQL),
     "quote_requests": (analysis.quote_requests, quotes.QUOTE_REQUESTS_SQL),
     "quote_request_keys": (analysis.quote_request_keys, quotes.QUOTE_REQUEST_KEYS_SQL),
     "quote_coverage": (analysis.quote_coverage, quotes.QUOTE_COVERAGE_SQL),
