@@ -428,12 +428,17 @@ FROM levels
 _ROUTE_COLS = "origin_chain_id, destination_chain_id, input_symbol, output_symbol"
 
 
-def _backtest_sql(keys: str, slice_sql: str) -> str:
+def _backtest_sql(keys: str, slice_sql: str, fund_lists_sql: str | None = None) -> str:
     """The fund replay as a recursive statement: each group's fills in
     (time, deposit id) order, one step per fill, carrying the twenty balances
     and tallies as lists.  Written row by row, with no segments, it checks the
     segmented replay independently."""
     cols = keys.split(", ")
+    if fund_lists_sql is None:
+        # Twenty levels from the wrap-around two-bucket peak of each group.
+        fund_lists_sql = f"""
+SELECT {keys}, list_transform(range(20), lambda i: CAST(round(peak * (20 - i) / 20 * 1000000) AS BIGINT)) AS fl
+FROM (SELECT {keys}, max(pair) AS peak FROM paired GROUP BY ALL)"""
     on = " AND ".join(f"o.{k} = r.{k}" for k in cols)
     fund_on = " AND ".join(f"f.{k} = o.{k}" for k in cols)
     return f"""
@@ -443,9 +448,7 @@ buckets AS (SELECT {keys}, to_timestamp(CAST(floor(epoch(fill_block_time) / 7200
 paired AS (SELECT {keys}, v + coalesce(lag(v) OVER (PARTITION BY {keys} ORDER BY b),
              last_value(v) OVER (PARTITION BY {keys} ORDER BY b ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING))
              AS pair FROM buckets),
-funds AS (SELECT {keys}, max(pair) AS peak FROM paired GROUP BY ALL),
-fund_lists AS (SELECT {keys}, list_transform(range(20), lambda i: CAST(round(peak * (20 - i) / 20 * 1000000) AS BIGINT)) AS fl
-               FROM funds),
+fund_lists AS ({fund_lists_sql}),
 o AS (SELECT {keys}, row_number() OVER (PARTITION BY {keys} ORDER BY fill_block_time, deposit_id) AS i,
         epoch_us(fill_block_time) AS t, CAST(round(output_amount_usd * 1000000) AS BIGINT) AS amt, profit FROM slice),
 r AS (
@@ -465,12 +468,13 @@ r AS (
   LATERAL (SELECT CASE WHEN o.t >= r.anchor + 7200000000 THEN o.t ELSE r.anchor END AS anchor,
                   CASE WHEN o.t >= r.anchor + 7200000000 THEN r.fl ELSE r.bal END AS base) x),
 last AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY {keys} ORDER BY i DESC) AS rk FROM r) WHERE rk = 1),
-levels AS (SELECT {keys}, fl, kept, mn, mp, unnest(range(20)) AS level FROM last)
+levels AS (SELECT {keys}, fl, kept, mn, mp, bal, anchor, unnest(range(len(fl))) AS level FROM last)
 SELECT {keys}, CAST(level AS INTEGER) AS level, fl[level + 1] / 1000000 AS fund, kept[level + 1] AS total_profit,
   CAST(mn[level + 1] AS BIGINT) AS missed_orders, mp[level + 1] AS missed_profit,
   CASE WHEN fl[level + 1] > 0 THEN kept[level + 1] / (fl[level + 1] / 1000000) ELSE 0 END AS profit_to_allocation_ratio,
   CASE WHEN kept[level + 1] + mp[level + 1] > 0 THEN mp[level + 1] * 100.0 / (kept[level + 1] + mp[level + 1]) ELSE 0 END
-    AS profit_loss_percentage
+    AS profit_loss_percentage,
+  bal[level + 1] / 1000000 AS balance, make_timestamptz(anchor) AS last_refill
 FROM levels
 """
 
@@ -520,3 +524,11 @@ WITH o AS (SELECT {_ROUTE_COLS}, total_profit, CAST(ceil(fund / 5000) AS INTEGER
 k AS (SELECT {_ROUTE_COLS}, total_profit, unnest(range(steps, 201)) AS k_steps FROM o WHERE steps <= 200)
 SELECT {_ROUTE_COLS}, CAST(k_steps AS INTEGER) AS steps, max(total_profit) AS best_profit FROM k GROUP BY ALL
 """
+
+# The live capital view equals a batch replay of the whole slice at one fund
+# of 100,000 USD per route.
+STREAM_CAPITAL_SQL = f"""
+SELECT {_ROUTE_COLS}, fund, total_profit, missed_orders, missed_profit, balance, last_refill
+FROM ({_backtest_sql(_ROUTE_COLS, BACKTEST_SLICE_SQL,
+                     f"SELECT DISTINCT {_ROUTE_COLS}, [CAST(100000000000 AS BIGINT)] AS fl FROM slice")})
+"""

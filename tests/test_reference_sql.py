@@ -85,6 +85,7 @@ RUN_CASES = {
     "stream_enrich": (streams.stream_enrich, streams.STREAM_ENRICH_SQL),
     "stream_window_volume": (streams.stream_window_volume, streams.STREAM_WINDOW_VOLUME_SQL),
     "stream_daily_stats": (streams.stream_daily_stats, streams.STREAM_DAILY_STATS_SQL),
+    "stream_capital": (streams.stream_capital, streams.STREAM_CAPITAL_SQL),
 }
 
 
