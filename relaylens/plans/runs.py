@@ -1,8 +1,8 @@
 """End-to-end runs that keep stored tables between steps.
 
 * ``enrich_relays_incremental``: after each landing hour, append facts for
-  relay keys not yet enriched; unmatched fills wait in a durable pending table
-  and are retried every run.
+  relay keys not yet enriched; unmatched fill rows wait in a durable pending
+  table and are retried every run.
 * ``hourly_collection``: per landing hour, store new logs, list missing blocks
   and transactions, move the cursors.
 * ``analysis_refresh``: enrich new fills, replace targets and leaders, export
@@ -62,50 +62,45 @@ def landed_in(df: DataFrame, period: dt.datetime, unit: str = "hour") -> DataFra
 
 def enrich_pending(
     store: TableStore,
-    new_keys: DataFrame | None,
+    new_fills: DataFrame | None,
     txs: DataFrame,
     blocks: DataFrame,
     prices: DataFrame,
     registry: DataFrame,
     as_of=settings.AS_OF,
 ) -> int:
-    """One incremental run over the stored fills and deposits.
-
-    Candidates are the relay keys of newly stored fills plus the durable
-    pending set, minus keys that already have a fact.  Candidates whose inputs
-    are all present become facts (appended once per key); the rest are written
-    back as the pending set and retried on the next run, with no expiry.
-    Fills of tokens off the allow-list never become pending.  Only candidate
-    keys are re-joined, so a run costs what is new or waiting, not the history.
+    """One incremental run: enrich what became complete, keep the rest waiting.
+
+    Candidates are the valid fill rows of this batch plus the stored pending
+    fill rows, one row per log key, minus relay keys that already have a
+    fact.  Candidates whose inputs are all present become facts (appended once
+    per key); the rest are written back as the pending set and retried on the
+    next run, with no expiry.  Fills of tokens off the allow-list never become
+    pending.  A run reads what is new or waiting, never the whole fill table.
     """
-    fills, deposits = store.read("fills"), store.read("deposit_matches")
-    if fills is None or deposits is None:
+    deposits = store.read("deposit_matches")
+    parts = [p for p in (new_fills, store.read("pending_fills")) if p is not None]
+    if deposits is None or not parts:
         return 0
-    facts_now = store.read("facts")
-    pending = store.read("pending")
-    keys = [k for k in (new_keys, pending) if k is not None]
-    if not keys:
-        return 0
-    cand = keys[0] if len(keys) == 1 else keys[0].unionByName(keys[1])
-    cand = cand.select(*RELAY_KEY).distinct()
-    if facts_now is not None:
-        cand = cand.join(facts_now.select(*RELAY_KEY), RELAY_KEY, "left_anti")
+    cand = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
     allowed = canonical.small_side(canonical.allowed_tokens(registry))
-    todo = (
-        fills.withColumn("destination_chain_id", F.col("chain_id"))
-        .join(cand, RELAY_KEY, "left_semi")
+    cand = (
+        canonical.dedup_logs(cand)
         .join(allowed.withColumnRenamed("token_address", "input_token"), "input_token", "left_semi")
         .join(allowed.withColumnRenamed("token_address", "output_token"), "output_token", "left_semi")
-        .drop("destination_chain_id")
+        .withColumn("destination_chain_id", F.col("chain_id"))
     )
-    added = store.append_new("facts", enrich.enrich_relays(todo, deposits, txs, blocks, prices, registry, as_of), RELAY_KEY)
+    facts_now = store.read("facts")
+    if facts_now is not None:
+        cand = cand.join(facts_now.select(*RELAY_KEY), RELAY_KEY, "left_anti")
+    cand = cand.drop("destination_chain_id")
+    added = store.append_new("facts", enrich.enrich_relays(cand, deposits, txs, blocks, prices, registry, as_of), RELAY_KEY)
     waiting = (
-        todo.withColumn("destination_chain_id", F.col("chain_id"))
-        .select(*RELAY_KEY)
-        .distinct()
+        cand.withColumn("destination_chain_id", F.col("chain_id"))
         .join(store.read("facts").select(*RELAY_KEY), RELAY_KEY, "left_anti")
+        .drop("destination_chain_id")
     )
-    store.replace("pending", waiting)
+    store.replace("pending_fills", waiting)
     return added
 
 
@@ -119,16 +114,12 @@ def store_deposit_matches(store: TableStore, deposits: DataFrame) -> int:
     return store.append_new("deposit_matches", logs, LOG_KEY)
 
 
-def fill_keys(fills: DataFrame) -> DataFrame:
-    return fills.select("origin_chain_id", F.col("chain_id").alias("destination_chain_id"), "deposit_id").distinct()
-
-
 def incremental_run(store: TableStore, t: RelayTables, fills: DataFrame, deposits: DataFrame, as_of=settings.AS_OF) -> int:
     """Store one landed batch of fills and deposits, then enrich what became complete."""
     ingest.store_fills(store, fills)
     ingest.store_deposits(store, deposits)
     store_deposit_matches(store, deposits)
-    return enrich_pending(store, fill_keys(fills), t.chain_txs, t.chain_blocks, t.token_prices, t.token_registry, as_of)
+    return enrich_pending(store, canonical.load_fills(fills), t.chain_txs, t.chain_blocks, t.token_prices, t.token_registry, as_of)
 
 
 def enrich_relays_incremental(spark: SparkSession, root: str, unit: str = "week") -> DataFrame:
