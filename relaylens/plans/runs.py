@@ -150,13 +150,39 @@ def enrich_relays_incremental(spark: SparkSession, root: str, unit: str = "week"
 
 
 def collect_hour(store: TableStore, fills: DataFrame, deposits: DataFrame, blocks: DataFrame, txs: DataFrame) -> None:
-    """One collection run over one landed batch."""
+    """One collection run over one landed batch.
+
+    The block and transaction stores only grow, so what stored logs still
+    miss is what was missing after the last run plus what this batch
+    references, less what the stores now hold.  Likewise the highest stored
+    fill block per chain is the running maximum over batches.  A run therefore
+    reads its batch and the small missing lists, never the whole log tables.
+    """
     ingest.store_fills(store, fills)
     ingest.store_deposits(store, deposits)
-    stored_fills, stored_deposits = store.read("fills"), store.read("deposits")
-    store.replace("missing_blocks", collection.pending_blocks(stored_fills, stored_deposits, blocks))
-    store.replace("missing_transactions", collection.pending_transactions(stored_fills, stored_deposits, txs))
-    ingest.store_cursors(store, collection.update_sync_cursors(stored_fills, store.read("cursors")))
+    new_fills, new_deposits = canonical.load_fills(fills), canonical.load_deposits(deposits)
+
+    refs = new_fills.select("chain_id", "block_number").unionByName(new_deposits.select("chain_id", "block_number"))
+    before = store.read("missing_blocks")
+    if before is not None:
+        refs = refs.unionByName(before)
+    store.replace("missing_blocks", refs.distinct().join(blocks.select("chain_id", "block_number"), ["chain_id", "block_number"], "left_anti"))
+
+    kinds = new_fills.select("chain_id", "transaction_hash", F.lit("fill").alias("event_type")).unionByName(
+        new_deposits.select("chain_id", "transaction_hash", F.lit("deposit").alias("event_type"))
+    )
+    before = store.read("missing_transactions")
+    if before is not None:
+        kinds = kinds.unionByName(before)
+    stored_txs = txs.select("chain_id", F.lower("transaction_hash").alias("transaction_hash"))
+    store.replace("missing_transactions", kinds.distinct().join(stored_txs, ["chain_id", "transaction_hash"], "left_anti"))
+
+    heads = new_fills.groupBy("chain_id").agg(F.max("block_number").alias("last_synced_block"))
+    before = store.read("fill_heads")
+    if before is not None:
+        heads = heads.unionByName(before).groupBy("chain_id").agg(F.max("last_synced_block").alias("last_synced_block"))
+    heads = store.replace("fill_heads", heads)
+    ingest.store_cursors(store, heads)
 
 
 def hourly_collection(spark: SparkSession, root: str, unit: str = "week") -> DataFrame:
