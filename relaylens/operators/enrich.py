@@ -58,8 +58,18 @@ def as_of_date(as_of: dt.datetime | dt.date) -> dt.date:
 
 
 def winning_fills(fills: DataFrame) -> DataFrame:
-    """One fill per relay key: lowest (block, hash, log index) after lower-casing."""
-    f = canonical_fills(fills).withColumn("destination_chain_id", F.col("chain_id"))
+    """One fill per relay key: lowest (block, hash, log index) after lower-casing.
+
+    Fills are hash-partitioned by (origin chain, deposit id), a subset of the
+    relay key: that clusters each relay for the choice and is already the
+    partitioning the deposit join needs, so the largest table is shuffled once
+    for both.  Deposit ids are unique per origin chain, so no key is hot.
+    """
+    f = (
+        canonical_fills(fills)
+        .withColumn("destination_chain_id", F.col("chain_id"))
+        .repartition("origin_chain_id", "deposit_id")
+    )
     return first_by(
         f,
         RELAY_KEY,
