@@ -75,7 +75,8 @@ class TableStore:
             new, path, mode = batch, self._next_path(name), "errorifexists"
         else:
             stored = self.spark.read.parquet(current).select(*key)
-            new, path, mode = batch.join(stored, key, "left_anti"), current, "append"
+            # The anti-join moves key columns first; appended files keep the table's column order.
+            new, path, mode = batch.join(stored, key, "left_anti").select(*batch.columns), current, "append"
         seen = Observation(f"inserted_{name}_{uuid.uuid4().hex[:8]}")
         new.observe(seen, F.count(F.lit(1)).alias("n")).write.mode(mode).parquet(path)
         return int(seen.get.get("n", 0))
@@ -85,7 +86,7 @@ class TableStore:
         old = self.read(name)
         if old is None:
             return self.replace(name, batch)
-        merged = old.join(batch.select(*key), key, "left_anti").unionByName(batch)
+        merged = old.join(batch.select(*key), key, "left_anti").select(*old.columns).unionByName(batch)
         return self.replace(name, merged)
 
     def append(self, name: str, batch: DataFrame) -> DataFrame:
