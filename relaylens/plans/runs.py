@@ -21,11 +21,10 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from relaylens import settings
-from relaylens.functions.columns import COMBO, RELAY_KEY, ROUTE
-from relaylens.operators import allocation, canonical, capital, collection, enrich, ingest, quotes, relayers, routes
+from relaylens.functions.columns import COMBO, RELAY_KEY
+from relaylens.operators import allocation, canonical, capital, enrich, ingest, quotes, relayers, routes
 from relaylens.operators.canonical import LOG_KEY
 from relaylens.session import run_dir
 from relaylens.sources.files import export_csv, read_curve, reject_inconsistent_curve
