@@ -122,7 +122,12 @@ def _leaders(t: RelayTables) -> DataFrame:
 
 
 def relayer_leaderboard(spark: SparkSession, root: str) -> DataFrame:
-    return _leaders(RelayTables(spark, root))
+    """The stored leaderboard in report order: combination, then net profit descending."""
+    from pyspark.sql import functions as F
+
+    from relaylens.functions.columns import COMBO
+
+    return _leaders(RelayTables(spark, root)).orderBy(*COMBO, F.col("total_net_profit_usd").desc(), "relayer")
 
 
 def relayer_leaderboard_all_time(spark: SparkSession, root: str) -> DataFrame:
