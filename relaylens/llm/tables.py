@@ -7,6 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from relaylens.session import run_dir
 
@@ -61,3 +62,9 @@ def runs(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
                 held = []
     if held:
         yield pa.Table.from_batches(held)
+
+
+def joinable(frame: DataFrame, name: str, most: int = 500_000) -> DataFrame:
+    """``frame`` stored, and marked for broadcast only if it has ``most`` rows or fewer; a larger one joins by shuffle."""
+    frame = written(frame, name)
+    return F.broadcast(frame) if frame.limit(most + 1).count() <= most else frame
