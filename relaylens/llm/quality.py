@@ -153,7 +153,7 @@ def fit(texts: DataFrame, sample: int = SAMPLE) -> np.ndarray:
         if rows:
             yield pa.RecordBatch.from_pydict({"weights": [_descend(np.concatenate(rows), np.array(labels, np.float32)).tolist()]})
 
-    weights = chosen.select("text").coalesce(1).mapInArrow(train, "weights array<double>").first()
+    weights = chosen.select("text").repartition(1).mapInArrow(train, "weights array<double>").first()
     return np.array(weights[0], np.float32)
 
 

@@ -158,7 +158,12 @@ def similar_documents(documents: DataFrame, size: int = NGRAM, similarity: float
     banded = own.select("node", "size", F.explode("bands").alias("band"))
     buckets = banded.groupBy("band").agg(F.count("*").alias("members")).where("members > 1")
     shared = written(banded.join(buckets, "band"), "shared_bands")
-    home = shared.groupBy("node").agg(F.max(F.struct("members", "band")).alias("home"), F.first("size").alias("size")).select("node", "size", F.col("home.band").alias("home"))
+    home = shared.groupBy("node").agg(F.max(F.struct("members", "band")).alias("home")).select("node", F.col("home.band").alias("home"))
+    # Near copies that miss the band of most others join them through any other band, so a group fills few blocks.
+    homes = home.join(home.groupBy("home").agg(F.count("*").alias("size")), "home").select("node", F.struct("size", "home").alias("home"))
+    common = shared.select("node", "band").join(homes, "node").groupBy("band").agg(F.max("home").alias("home"))
+    home = shared.select("node", "band", "size").join(common, "band").groupBy("node").agg(F.max("home").alias("home"), F.first("size").alias("size"))
+    home = home.select("node", "size", F.col("home.home").alias("home"))
     blocks = home.groupBy("home").agg(F.ceil(F.sum(F.col("size") + _LEAST) / _BLOCK).alias("blocks"))
     placed = home.join(blocks, "home").select("node", F.xxhash64("home", F.pmod(F.xxhash64("node"), "blocks")).alias("block"))
     placed = written(placed, "blocks")
