@@ -3,7 +3,7 @@
 A count-min sketch of all word windows comes first: each task sketches its texts,
 the sketches are merged cell by cell, and one bit a cell tells whether two windows
 or more fell into it.  Windows that hit such cells in both rows of the sketch may be
-repeated; only these are grouped exactly, by 128 bits of hash.  The sketch counts too
+repeated; only these are grouped exactly, by 96 bits of hash.  The sketch counts too
 much at worst, so no repeated window is lost.  Its width is fixed, which bounds what is
 broadcast (``2 ** CELL_BITS / 4`` bytes for both rows): on very large inputs more single
 windows reach the exact step, and the result stays the same.
@@ -124,20 +124,22 @@ def _suspects(size: int, repeated):
         new[1:] = (a[1:] != a[:-1]) | (b[1:] != b[:-1])
         least = doc[new][np.cumsum(new) - 1]
         known = least < doc
+        # In the order of the texts, rows compress well.
+        order = np.lexsort((at, text, doc))
+        a, b, doc, text, at, least, known = (x[order] for x in (a, b, doc, text, at, least, known))
         row = [x[~known] for x in (a, b, doc, text, at)]
-        settled = np.lexsort((at[known], text[known], doc[known]))
-        doc, text, at, least = (x[known][settled] for x in (doc, text, at, least))
+        doc, text, at, least = (x[known] for x in (doc, text, at, least))
         begins = np.ones(len(at), bool)
         begins[1:] = (doc[1:] != doc[:-1]) | (text[1:] != text[:-1]) | (at[1:] > at[:-1] + 1)
         starts = np.flatnonzero(begins)
         ends = np.append(starts[1:], len(at))[: len(starts)] - 1
-        run = [text[starts].view(np.uint64), at[starts].astype(np.uint64), doc[starts], text[starts], at[starts]]
+        run = [text[starts].view(np.uint64), at[starts].astype(np.uint64) << np.uint64(32), doc[starts], text[starts], at[starts]]
         columns = [np.concatenate(x) for x in zip(row, run, strict=True)]
         last = np.concatenate([row[4], at[ends]])
         seen = np.concatenate([row[2], least[starts]])
         names = ("a", "b", "doc", "text_key", "first_window", "last_window", "seen_in")
-        columns = [columns[0].view(np.int64), columns[1].view(np.int64), *columns[2:], last, seen]
-        kinds = [pa.int64()] * 4 + [pa.int32()] * 2 + [pa.int64()]
+        columns = [columns[0].view(np.int64), (columns[1] >> np.uint64(32)).astype(np.uint32).view(np.int32), *columns[2:], last, seen]
+        kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int64()]
         return pa.RecordBatch.from_arrays([pa.array(x, k) for x, k in zip(columns, kinds, strict=True)], names=list(names))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -205,11 +207,11 @@ def remove_repeated_passages(documents: DataFrame, size: int = WINDOW) -> DataFr
     """
     texts = documents.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc"), F.xxhash64("text").alias("text_key"), "text")
     repeated = documents.sparkSession.sparkContext.broadcast(repeated_cells(texts, size))
-    kind = "a long, b long, doc long, text_key long, first_window int, last_window int, seen_in long"
+    kind = "a long, b int, doc long, text_key long, first_window int, last_window int, seen_in long"
     seen = F.min("seen_in").over(Window.partitionBy("a", "b"))
     found = texts.mapInArrow(_suspects(size, repeated), kind).withColumn("seen_in", seen).where("seen_in < doc")
     spans = found.groupBy(F.col("doc").alias("doc_key"), "text_key").agg(F.collect_list(F.expr("shiftleft(cast(first_window as long), 32) + last_window")).alias("spans"))
-    rows = documents.select(F.struct("*").alias("row"), "text", F.col("doc_id").alias("doc"), F.xxhash64("text").alias("own_key"))
+    rows = documents.select(F.struct(F.lit(0).alias("_"), *[F.col(c) for c in documents.columns if c != "text"]).alias("row"), "text", F.col("doc_id").alias("doc"), F.xxhash64("text").alias("own_key"))
     rows = rows.join(spans, (F.col("doc") == F.col("doc_key")) & (F.col("own_key") == F.col("text_key")), "left").select("row", "text", "spans")
     schema = T.StructType([rows.schema["row"], T.StructField("text", T.StringType()), T.StructField("n_words", T.LongType()), T.StructField("n_removed", T.LongType())])
     added = ("n_words", "n_removed")
