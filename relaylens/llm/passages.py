@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from relaylens.llm.tables import slices
+from relaylens.llm.tables import joinable, slices
 from relaylens.llm.words import Words, window_hashes, windows
 
 WINDOW = 13
@@ -133,13 +133,13 @@ def _suspects(size: int, repeated):
         begins[1:] = (doc[1:] != doc[:-1]) | (text[1:] != text[:-1]) | (at[1:] > at[:-1] + 1)
         starts = np.flatnonzero(begins)
         ends = np.append(starts[1:], len(at))[: len(starts)] - 1
-        run = [text[starts].view(np.uint64), at[starts].astype(np.uint64) << np.uint64(32), doc[starts], text[starts], at[starts]]
+        run = [text[starts].astype(np.int64).view(np.uint64), at[starts].astype(np.uint64) << np.uint64(32), doc[starts], text[starts], at[starts]]
         columns = [np.concatenate(x) for x in zip(row, run, strict=True)]
-        last = np.concatenate([row[4], at[ends]])
-        seen = np.concatenate([row[2], least[starts]])
-        names = ("a", "b", "doc", "text_key", "first_window", "last_window", "seen_in")
-        columns = [columns[0].view(np.int64), (columns[1] >> np.uint64(32)).astype(np.uint32).view(np.int32), *columns[2:], last, seen]
-        kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int64()]
+        more = np.concatenate([np.zeros(len(row[4]), np.int32), at[ends] - at[starts]])
+        earlier = np.concatenate([np.zeros(len(row[2]), np.int64), doc[starts] - least[starts]])
+        names = ("a", "b", "doc", "text_key", "at", "more", "earlier")
+        columns = [columns[0].view(np.int64), (columns[1] >> np.uint64(32)).astype(np.uint32).view(np.int32), *columns[2:], more, earlier]
+        kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.int64()]
         return pa.RecordBatch.from_arrays([pa.array(x, k) for x, k in zip(columns, kinds, strict=True)], names=list(names))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -172,9 +172,11 @@ def _cut(size: int):
             flat = spans.flatten()
             text = np.repeat(np.arange(len(spans)), spans.value_lengths().fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64))
             flat = flat.to_numpy(zero_copy_only=False).astype(np.int64)
+            begin, end = flat >> 32, np.minimum(flat & 0xFFFFFFFF, np.diff(words.first)[text] - size)
+            text, begin, end = (x[begin <= end] for x in (text, begin, end))
             change = np.zeros(len(words.start) + 1, np.int64)
-            np.add.at(change, words.first[text] + (flat >> 32), 1)
-            np.add.at(change, words.first[text] + (flat & 0xFFFFFFFF) + size, -1)
+            np.add.at(change, words.first[text] + begin, 1)
+            np.add.at(change, words.first[text] + end + size, -1)
             gone = np.cumsum(change)[:-1] > 0
             total = np.concatenate([[0], np.cumsum(gone)])
             removed = total[words.first[1:]] - total[words.first[:-1]]
@@ -205,13 +207,24 @@ def remove_repeated_passages(documents: DataFrame, size: int = WINDOW) -> DataFr
     Texts shorter than a window stay whole.  Rows that repeat a ``doc_id`` are not
     earlier than each other; rows without a ``doc_id`` stay whole and remove nothing.
     """
-    texts = documents.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc"), F.xxhash64("text").alias("text_key"), "text")
+    key = F.hash("text").alias("text_key")  # tells texts under one doc_id apart
+    texts = documents.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("long").alias("doc"), key, "text")
+    # Copies of whole texts repeat all windows of the first one, so their windows need no search.
+    first = texts.select("doc", "text_key", F.xxhash64("text").alias("wide_key")).groupBy("wide_key", "text_key")
+    first = first.agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last")
+    copies = texts.select("doc", "text_key", F.xxhash64("text").alias("wide_key")).join(first, ["wide_key", "text_key"]).where("doc > first")
+    copies = joinable(copies.select("doc", "text_key").distinct(), "copied_texts")
+    texts = texts.join(copies, ["doc", "text_key"], "left_anti")
+
     repeated = documents.sparkSession.sparkContext.broadcast(repeated_cells(texts, size))
-    kind = "a long, b int, doc long, text_key long, first_window int, last_window int, seen_in long"
-    seen = F.min("seen_in").over(Window.partitionBy("a", "b"))
-    found = texts.mapInArrow(_suspects(size, repeated), kind).withColumn("seen_in", seen).where("seen_in < doc")
-    spans = found.groupBy(F.col("doc").alias("doc_key"), "text_key").agg(F.collect_list(F.expr("shiftleft(cast(first_window as long), 32) + last_window")).alias("spans"))
-    rows = documents.select(F.struct(F.lit(0).alias("_"), *[F.col(c) for c in documents.columns if c != "text"]).alias("row"), "text", F.col("doc_id").alias("doc"), F.xxhash64("text").alias("own_key"))
+    kind = "a long, b int, doc long, text_key int, at int, more int, earlier long"
+    found = texts.select("doc", "text_key", "text").mapInArrow(_suspects(size, repeated), kind)
+    found = found.withColumn("seen_in", F.min(F.col("doc") - F.col("earlier")).over(Window.partitionBy("a", "b"))).where("seen_in < doc")
+    found = found.select("doc", "text_key", F.expr("shiftleft(cast(at as long), 32) + at + more").alias("span"))
+    found = found.union(copies.select("doc", "text_key", F.lit((1 << 31) - 1).cast("long")))
+    spans = found.groupBy(F.col("doc").alias("doc_key"), "text_key").agg(F.collect_list("span").alias("spans"))
+    rest = [F.col(c) for c in documents.columns if c != "text"]
+    rows = documents.select(F.struct(F.lit(0).alias("_"), *rest).alias("row"), "text", F.col("doc_id").alias("doc"), F.hash("text").alias("own_key"))
     rows = rows.join(spans, (F.col("doc") == F.col("doc_key")) & (F.col("own_key") == F.col("text_key")), "left").select("row", "text", "spans")
     schema = T.StructType([rows.schema["row"], T.StructField("text", T.StringType()), T.StructField("n_words", T.LongType()), T.StructField("n_removed", T.LongType())])
     added = ("n_words", "n_removed")
