@@ -24,8 +24,8 @@ from relaylens.llm.tables import joinable, slices
 from relaylens.llm.words import Words, window_hashes, windows
 
 WINDOW = 13
-CELL_BITS = 28
-_SLICE_BITS = 22
+CELL_BITS = 29
+_SLICE_BITS = 23
 _ROWS = 2
 _HELD = 6_000_000  # windows a task holds before it hands them on
 
