@@ -2,15 +2,16 @@
 
 A count-min sketch of all word windows comes first: each task sketches its texts,
 the sketches are merged cell by cell, and one bit a cell tells whether two windows
-or more fell into it.  Windows that hit such cells in both rows of the sketch may be
+or more fell into it.  Windows that hit such cells in all rows of the sketch may be
 repeated; only these are grouped exactly, by 96 bits of hash.  The sketch counts too
 much at worst, so no repeated window is lost.  Its width is fixed, which bounds what is
-broadcast (``2 ** CELL_BITS / 4`` bytes for both rows): on very large inputs more single
+broadcast (96 MB for all rows, before compression): on very large inputs more single
 windows reach the exact step, and the result stays the same.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,14 +25,15 @@ from relaylens.llm.tables import joinable, slices
 from relaylens.llm.words import Words, window_hashes, windows
 
 WINDOW = 13
-CELL_BITS = 29
-_SLICE_BITS = 23
-_ROWS = 2
+CELL_BITS = 28
+_SLICE_BITS = 22
+_ROWS = 3
 _HELD = 6_000_000  # windows a task holds before it hands them on
 
 
-def _cells(hashes: np.ndarray) -> np.ndarray:
-    return (hashes >> np.uint64(64 - CELL_BITS)).astype(np.uint32)
+def _cells(a: np.ndarray, b: np.ndarray, row: int) -> np.ndarray:
+    """The cell of each window in a row of the sketch."""
+    return ((a, b, a << np.uint64(CELL_BITS))[row] >> np.uint64(64 - CELL_BITS)).astype(np.uint32)
 
 
 def _keys(words: Words, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -73,8 +75,9 @@ def _sketch(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[list[np.ndarray]] = [[] for _ in range(_ROWS)]
         for batch in slices(batches, "text"):
-            for row, hashes in enumerate(_keys(Words.of(batch.column("text")), size)[:_ROWS]):
-                held[row].append(_cells(hashes))
+            a, b, _, _ = _keys(Words.of(batch.column("text")), size)
+            for row in range(_ROWS):
+                held[row].append(_cells(a, b, row))
             if sum(map(len, held[0])) > _HELD:
                 yield handed_on(held)
                 held = [[] for _ in range(_ROWS)]
@@ -143,12 +146,14 @@ def _suspects(size: int, repeated):
         return pa.RecordBatch.from_arrays([pa.array(x, k) for x, k in zip(columns, kinds, strict=True)], names=list(names))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits, held, n = repeated.value, [], 0
+        if "bits" not in repeated.value:  # once a worker
+            repeated.value["bits"] = np.frombuffer(zlib.decompress(repeated.value["packed"]), np.uint8).reshape(_ROWS, -1)
+        bits, held, n = repeated.value["bits"], [], 0
         for batch in slices(batches, "text"):
             words = Words.of(batch.column("text"))
             a, b, at, text = _keys(words, size)
             for row in range(_ROWS):
-                cells = _cells((a, b)[row])
+                cells = _cells(a, b, row)
                 maybe = np.flatnonzero(bits[row][cells >> 3] >> (cells & 7).astype(np.uint8) & 1)
                 a, b, at, text = a[maybe], b[maybe], at[maybe], text[maybe]
             held.append((a, b, batch.column("doc").to_numpy()[text], batch.column("text_key").to_numpy()[text], (at - words.first[text]).astype(np.int32)))
@@ -216,7 +221,7 @@ def remove_repeated_passages(documents: DataFrame, size: int = WINDOW) -> DataFr
     copies = joinable(copies.select("doc", "text_key").distinct(), "copied_texts")
     texts = texts.join(copies, ["doc", "text_key"], "left_anti")
 
-    repeated = documents.sparkSession.sparkContext.broadcast(repeated_cells(texts, size))
+    repeated = documents.sparkSession.sparkContext.broadcast({"packed": zlib.compress(repeated_cells(texts, size), 1)})
     kind = "a long, b int, doc long, text_key int, at int, more int, earlier long"
     found = texts.select("doc", "text_key", "text").mapInArrow(_suspects(size, repeated), kind)
     found = found.withColumn("seen_in", F.min(F.col("doc") - F.col("earlier")).over(Window.partitionBy("a", "b"))).where("seen_in < doc")

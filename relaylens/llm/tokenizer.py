@@ -302,15 +302,15 @@ def load(path: str) -> Automaton:
 
 def _codec(frame: DataFrame, path: str):
     """Compile once on the driver; tasks get the tables, whose size the vocabulary bounds."""
-    return frame.sparkSession.sparkContext.broadcast(load(path))
+    return frame.sparkSession.sparkContext.broadcast(vars(load(path)))
 
 
 def _shared(automaton) -> Codec:
     """The codec of this worker process; it keeps the words it knows from task to task."""
-    value = automaton.value
-    if not hasattr(value, "codec"):
-        value.codec = Codec(value)
-    return value.codec
+    held = automaton.value
+    if "codec" not in held:
+        held["codec"] = Codec(Automaton(**held))
+    return held["codec"]
 
 
 def _lists(ids: np.ndarray, at: np.ndarray) -> pa.Array:
