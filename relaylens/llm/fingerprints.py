@@ -36,7 +36,10 @@ def _paragraph_sums(paragraphs: Column) -> Column:
         low = _sum(F.transform(hashes, lambda h: h.bitwiseAND(F.lit(_LOW))))
         return F.shiftleft(_sum(F.transform(hashes, lambda h: F.shiftrightunsigned(h, 32))), 32).bitwiseOR(low)
 
-    return F.array(*[_once(F.transform(paragraphs, lambda p, i=i: F.xxhash64(F.lit(i), p)), both) for i in range(_WORDS)])
+    def hashed(seed: int) -> Column:
+        return F.transform(paragraphs, lambda p: F.xxhash64(F.lit(seed), p))
+
+    return F.array(*[_once(hashed(seed), both) for seed in range(_WORDS)])
 
 
 def _bit_counts(hashes: Column) -> Column:
