@@ -244,6 +244,8 @@ def enrich_relays_asof(
     horizon=settings.AS_OF,
 ) -> DataFrame:
     """Facts valued at each token's newest price on or before the fill date."""
+    newest = blocks.agg(F.max(F.to_date("block_timestamp"))).first()[0]  # the last price holds to the last fill
+    horizon = max(as_of_date(horizon), newest or as_of_date(horizon))
     cal = small_side(daily_price_calendar(prices, horizon), max_rows=2_000_000)
     x = matched_relays(fills, deposits, txs, blocks, registry).withColumn("fill_date", F.to_date("fill_block_time"))
 

@@ -8,6 +8,7 @@ replaced in full, and hourly probes are appended as they come.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -17,30 +18,37 @@ from relaylens.operators.canonical import LOG_KEY, first_by
 from relaylens.sources.store import TableStore
 
 PRICE_KEY = ["token_address", "symbol", "price_date"]
+REJECT_KEY = [*LOG_KEY, "landed_at", "reason"]
 
 
 def price_batch(prices: DataFrame) -> DataFrame:
     """One row per (token, symbol, day) of a landed price batch; later rows win.
 
     Rows without a symbol or a price are skipped; addresses are lower-cased.
-    Input order is the scan order of the batch.
+    Input order is that of file names, then of rows in a file; for rows that
+    come from no file it is the order of partitions.
     """
+    try:
+        position = F.struct("_metadata.file_path", "_metadata.row_index")
+        prices.select(position)
+    except AnalysisException:
+        position = F.monotonically_increasing_id()
     p = (
         prices.filter(F.col("symbol").isNotNull() & F.col("price_usd").isNotNull())
         .withColumn("token_address", F.lower("token_address"))
-        .withColumn("_pos", F.monotonically_increasing_id())
+        .withColumn("_pos", position)
     )
     return first_by(p, PRICE_KEY, [F.col("_pos").desc()]).drop("_pos").select(*prices.columns)
 
 
 def store_fills(store: TableStore, landed: DataFrame) -> int:
     """Append a landed fill batch: rejects kept apart, new logs stored once."""
-    store.append("fill_rejects", canonical.fill_rejects(landed))
+    store.append_new("fill_rejects", canonical.fill_rejects(landed), REJECT_KEY)
     return store.append_new("fills", canonical.load_fills(landed), LOG_KEY)
 
 
 def store_deposits(store: TableStore, landed: DataFrame) -> int:
-    store.append("deposit_rejects", canonical.deposit_rejects(landed))
+    store.append_new("deposit_rejects", canonical.deposit_rejects(landed), REJECT_KEY)
     return store.append_new("deposits", canonical.load_deposits(landed), LOG_KEY)
 
 
@@ -143,7 +151,8 @@ def word_to_decimal(word: F.Column) -> F.Column:
 
 
 def word_to_long(word: F.Column) -> F.Column:
-    return F.conv(F.substring(word, 49, 16), 16, 10).cast("long")
+    """The number of a word, or NULL where it does not fit a long."""
+    return F.when(word.rlike("^0{48}[0-7]"), F.conv(F.substring(word, 49, 16), 16, 10).cast("long"))
 
 
 def word_to_address(word: F.Column) -> F.Column:

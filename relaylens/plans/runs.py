@@ -27,7 +27,7 @@ from relaylens.functions.columns import COMBO, RELAY_KEY
 from relaylens.operators import allocation, canonical, capital, enrich, ingest, quotes, relayers, routes
 from relaylens.operators.canonical import LOG_KEY
 from relaylens.session import run_dir
-from relaylens.sources.files import export_csv, read_curve, reject_inconsistent_curve
+from relaylens.sources.files import CURVE_SCHEMA, export_csv, read_curve, reject_inconsistent_curve
 from relaylens.sources.store import TableStore
 from relaylens.sources.tables import RelayTables
 
@@ -292,8 +292,9 @@ def capital_study(spark: SparkSession, root: str) -> DataFrame:
     t = RelayTables(spark, root)
     base = run_dir(spark, "capital_study")
     curve = capital.capital_backtest(t.facts(), capital.backtest_routes(spark))
-    export_csv(curve_file_columns(curve), f"{base}/curve")
-    good, _bad = reject_inconsistent_curve(read_curve(spark, f"{base}/curve"))
+    stored = export_csv(curve_file_columns(curve), f"{base}/curve")
+    rows = read_curve(spark, f"{base}/curve") if stored else spark.createDataFrame([], CURVE_SCHEMA)
+    good, _bad = reject_inconsistent_curve(rows)
     options = good.select(
         F.col("origin_chain").alias("origin_chain_id"),
         F.col("destination_chain").alias("destination_chain_id"),

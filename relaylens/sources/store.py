@@ -10,6 +10,8 @@ half-written table.  One writer per table is assumed.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -74,9 +76,9 @@ class TableStore:
         if current is None:
             new, path, mode = batch, self._next_path(name), "errorifexists"
         else:
-            stored = self.spark.read.parquet(current).select(*key)
-            # The anti-join moves key columns first; appended files keep the table's column order.
-            new, path, mode = batch.join(stored, key, "left_anti").select(*batch.columns), current, "append"
+            stored = self.spark.read.parquet(current).select(*[F.col(k).alias(f"_stored_{k}") for k in key])
+            same = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_stored_{k}")) for k in key])
+            new, path, mode = batch.join(stored, same, "left_anti"), current, "append"
         seen = Observation(f"inserted_{name}_{uuid.uuid4().hex[:8]}")
         new.observe(seen, F.count(F.lit(1)).alias("n")).write.mode(mode).parquet(path)
         return int(seen.get.get("n", 0))
