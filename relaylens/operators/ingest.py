@@ -1,4 +1,4 @@
-"""Landed payloads into tables: prices, quotes and the stored-table loads.
+"""Landed batches into stored tables.
 
 The loads validate, canonicalise and de-duplicate a landed batch and apply it
 to a stored table with the table's write rule: logs and blocks keep the stored
@@ -74,139 +74,3 @@ def read_evolved(spark: SparkSession, paths: list[str], schema: T.StructType) ->
     Columns a file lacks read as NULL; nothing is inferred from the files.
     """
     return spark.read.schema(schema).parquet(*paths)
-
-
-# ---------------------------------------------------------------- API payloads
-
-PRICE_RESPONSE = T.StructType(
-    [
-        T.StructField(
-            "data",
-            T.MapType(
-                T.StringType(),
-                T.ArrayType(
-                    T.StructType(
-                        [
-                            T.StructField(
-                                "quote",
-                                T.StructType(
-                                    [T.StructField("USD", T.StructType([T.StructField("price", T.StringType())]))]
-                                ),
-                            )
-                        ]
-                    )
-                ),
-            ),
-        )
-    ]
-)
-
-
-def ingest_price_payloads(tokens: DataFrame, responses: DataFrame) -> DataFrame:
-    """Daily USD prices from landed price responses.
-
-    ``tokens``: token_address, symbol.  ``responses``: price_date and body, the
-    JSON text of one response mapping each symbol to its listings.  The first
-    listing of a symbol gives its price; tokens with no symbol, listing or
-    parsable price are skipped.  Numbers are read as text, then cast.
-    """
-    parsed = responses.select("price_date", F.from_json("body", PRICE_RESPONSE).alias("r"))
-    listings = parsed.select("price_date", F.explode("r.data").alias("symbol", "listings"))
-    first = listings.select(
-        "price_date",
-        "symbol",
-        F.try_element_at("listings", F.lit(1))["quote"]["USD"]["price"].alias("price_text"),
-    )
-    priced = first.select(
-        "price_date", "symbol", F.expr("try_cast(price_text AS decimal(30,18))").alias("price_usd")
-    ).filter(F.col("price_usd").isNotNull())
-    return (
-        tokens.filter(F.col("symbol").isNotNull())
-        .select(F.lower("token_address").alias("token_address"), "symbol")
-        .distinct()
-        .join(priced, "symbol")
-        .select("token_address", "symbol", "price_date", "price_usd")
-    )
-
-
-# ---------------------------------------------------------------- raw chain logs
-
-
-def _word(data: F.Column, i: int) -> F.Column:
-    """The i-th 32-byte word of a 0x-hex data field, as 64 hex digits."""
-    return F.substring(data, 3 + 64 * i, 64)
-
-
-def word_to_decimal(word: F.Column) -> F.Column:
-    """An unsigned 256-bit hex word as decimal(38,0); NULL when it does not fit.
-
-    The word is folded 8 hex digits (32 bits) at a time with overflow-checked
-    arithmetic, so values up to 10^38 - 1 are exact.
-    """
-    acc = F.lit(0).cast("decimal(38,0)")
-    for k in range(8):
-        limb = F.conv(F.substring(word, 1 + 8 * k, 8), 16, 10).cast("decimal(38,0)")
-        acc = F.try_add(F.try_multiply(acc, F.lit(4294967296).cast("decimal(38,0)")), limb)
-    return acc.cast("decimal(38,0)")
-
-
-def word_to_long(word: F.Column) -> F.Column:
-    """The number of a word, or NULL where it does not fit a long."""
-    return F.when(word.rlike("^0{48}[0-7]"), F.conv(F.substring(word, 49, 16), 16, 10).cast("long"))
-
-
-def word_to_address(word: F.Column) -> F.Column:
-    return F.concat(F.lit("0x"), F.lower(F.substring(word, 25, 40)))
-
-
-FILL_LAYOUT = (
-    ("input_token", "address"),
-    ("output_token", "address"),
-    ("input_amount", "uint"),
-    ("output_amount", "uint"),
-    ("repayment_chain_id", "long"),
-    ("fill_deadline", "time"),
-    ("exclusivity_deadline", "time"),
-    ("exclusive_relayer", "address"),
-    ("depositor", "address"),
-    ("recipient", "address"),
-)
-FILL_TOPICS = (("origin_chain_id", "long"), ("deposit_id", "long"), ("relayer", "address"))
-
-
-def _decode(word: F.Column, kind: str) -> F.Column:
-    if kind == "address":
-        return word_to_address(word)
-    if kind == "uint":
-        return word_to_decimal(word)
-    if kind == "time":
-        return F.timestamp_seconds(word_to_long(word))
-    return word_to_long(word)
-
-
-def decode_event_logs(
-    logs: DataFrame,
-    contract: str,
-    topic0: str,
-    layout=FILL_LAYOUT,
-    indexed=FILL_TOPICS,
-) -> DataFrame:
-    """Select one contract's logs of one event and decode their arguments.
-
-    ``logs``: chain_id, address, topics (array of 0x-hex words), data (0x-hex),
-    transactionHash, blockNumber, logIndex.  ``layout`` lists the data words in
-    order; ``indexed`` the topics after topic 0.  Decoding is column
-    arithmetic on hex text: no per-row Python.
-    """
-    sel = logs.filter((F.lower("address") == contract.lower()) & (F.lower(F.col("topics")[0]) == topic0.lower()))
-    cols = [
-        F.col("chain_id"),
-        F.lower("transactionHash").alias("transaction_hash"),
-        F.col("blockNumber").cast("long").alias("block_number"),
-        F.col("logIndex").cast("long").alias("log_index"),
-    ]
-    for i, (name, kind) in enumerate(indexed):
-        cols.append(_decode(F.substring(F.col("topics")[i + 1], 3, 64), kind).alias(name))
-    for i, (name, kind) in enumerate(layout):
-        cols.append(_decode(_word(F.col("data"), i), kind).alias(name))
-    return sel.select(*cols)

@@ -109,13 +109,19 @@ def request_string() -> F.Column:
         F.lit("&originChainId="),
         F.col("origin_chain_id").cast("string"),
         F.lit("&amount="),
-        F.col("amount").cast("decimal(38,0)").cast("string"),
+        F.col("amount").cast("string"),
         F.lit("&quoteTimestamp="),
         F.col("timestamp").cast("string"),
         F.lit("&skipAmountLimit=true"),
     )
 
 
+def hourly_probe_requests(probes: DataFrame, run_time=settings.AS_OF) -> DataFrame:
+    """The request string of each probe of ``quote_probe_sizes``, asked at ``run_time``."""
+    asked = probes.withColumn("timestamp", F.lit(int(run_time.timestamp())))
+    return asked.select("destination_chain_id", "origin_chain_id", "output_token", "input_token", "band", request_string().alias("request"))
+
+
 def quote_request_keys(requests: DataFrame) -> DataFrame:
     """Each request's exact query string and how many relays share it."""
     r = requests.select(*RELAY_KEY, request_string().alias("request"))
@@ -303,3 +309,10 @@ FROM r LEFT JOIN q ON q.origin_chain_id = r.origin_chain_id AND q.destination_ch
   AND q.deposit_id = r.deposit_id
 GROUP BY ALL
 """
+
+HOURLY_PROBE_REQUESTS_SQL = f"""
+SELECT destination_chain_id, origin_chain_id, output_token, input_token, band,
+  'inputToken=' || lower(input_token) || '&outputToken=' || lower(output_token) || '&destinationChainId=' || destination_chain_id
+  || '&originChainId=' || origin_chain_id || '&amount=' || amount || '&quoteTimestamp=1730419200&skipAmountLimit=true' AS request
+FROM ({QUOTE_PROBE_SIZES_SQL})
+"""

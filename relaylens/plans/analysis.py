@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from relaylens.operators import allocation, bidding, capital, curves, enrich, latency, quotes, relayers, routes
+from relaylens.operators import allocation, bidding, capital, curves, enrich, inventory, latency, quotes, relayers, routes
 from relaylens.sources.tables import RelayTables
 
 
@@ -117,6 +117,10 @@ def quote_probe_sizes(spark: SparkSession, root: str) -> DataFrame:
     return quotes.quote_probe_sizes(t.facts(), t.relay_fills)
 
 
+def hourly_probe_requests(spark: SparkSession, root: str) -> DataFrame:
+    return quotes.hourly_probe_requests(quote_probe_sizes(spark, root))
+
+
 def _leaders(t: RelayTables) -> DataFrame:
     return t.leaders()
 
@@ -253,3 +257,16 @@ def allocate_capital(spark: SparkSession, root: str) -> DataFrame:
 
 def allocate_capital_by_relayer(spark: SparkSession, root: str) -> DataFrame:
     return allocation.allocate_capital(_relayer_curve(RelayTables(spark, root)), portfolio=["relayer"])
+
+
+# ---------------------------------------------------------------- supply and demand
+
+
+def relayer_inventory(spark: SparkSession, root: str) -> DataFrame:
+    t = RelayTables(spark, root)
+    return inventory.relayer_inventory(t.facts(), t.relay_fills)
+
+
+def unserved_demand(spark: SparkSession, root: str) -> DataFrame:
+    t = RelayTables(spark, root)
+    return inventory.unserved_demand(t.relay_deposits, t.relay_fills, t.token_prices, t.token_registry)

@@ -11,6 +11,11 @@ import datetime as dt
 # The analysis date: "now" for every look-back window.
 AS_OF = dt.datetime(2024, 11, 1, 0, 0, 0, tzinfo=dt.timezone.utc)
 
+# The bridge's contract, the same on every chain, and the first topics of its events.
+BRIDGE_CONTRACT = "0x" + "b1" * 20
+FILL_KIND = "0x" + "f1" * 32
+DEPOSIT_KIND = "0x" + "d0" * 32
+
 # USD price of the gas token, applied to gas and priority fees on every chain.
 GAS_TOKEN_USD = 2700.0
 

@@ -114,6 +114,19 @@ SCHEMAS: dict[str, T.StructType] = {
     "sync_cursors": _schema(("chain_id", L), ("last_synced_block", L)),
     "relay_quotes": _schema(*QUOTE_FIELDS, ("deposit_id", L)),
     "hourly_quotes": _schema(*QUOTE_FIELDS),
+    "raw_logs": _schema(
+        ("chain_id", L),
+        ("contract_address", S),
+        ("topics", T.ArrayType(S)),
+        ("data", S),
+        ("transaction_hash", S),
+        ("block_number", L),
+        ("log_index", L),
+        ("landed_at", TS),
+    ),
+    "node_replies": _schema(("chain_id", L), ("kind", S), ("body", S), ("landed_at", TS)),
+    "fee_replies": _schema(("request", S), ("deposit_id", L), ("status", T.IntegerType()), ("body", S), ("landed_at", TS)),
+    "price_replies": _schema(("symbol", S), ("body", S), ("landed_at", TS)),
 }
 
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 import random
 
-import pytest
 from pyspark.sql import functions as F
 
 from relaylens.operators import canonical, collection, ingest
@@ -124,22 +123,3 @@ def test_cursor_upsert_keeps_chains_without_fills(spark):
     cursors = spark.createDataFrame([(1, 999), (137, 7)], "chain_id long, last_synced_block long")
     got = sorted((r.chain_id, r.last_synced_block) for r in collection.update_sync_cursors(fills, cursors).collect())
     assert got == [(1, 101), (137, 7)]
-
-
-def test_decode_words(spark):
-    # made-up log words for the test
-    word = "0" * 40 + "de0b6b3a7640000"[-15:].rjust(24, "0")
-    big = "f" * 64
-    df = spark.createDataFrame([(word, big)], "w string, b string")
-    r = df.select(ingest.word_to_decimal(F.col("w")).alias("x"), ingest.word_to_decimal(F.col("b")).alias("y")).first()
-    assert int(r.x) == int(word, 16)
-    assert r.y is None
-
-
-def test_price_payloads_take_first_listing(spark):
-    # a made-up price response for the test
-    body = '{"data": {"USDC": [{"quote": {"USD": {"price": "0.9991"}}}, {"quote": {"USD": {"price": "5"}}}], "DAI": []}}'
-    responses = spark.createDataFrame([(dt.date(2024, 10, 1), body)], "price_date date, body string")
-    tokens = spark.createDataFrame([(addr(1), "USDC"), (addr(2), "DAI"), (addr(3), None)], "token_address string, symbol string")
-    got = [(r.token_address, float(r.price_usd)) for r in ingest.ingest_price_payloads(tokens, responses).collect()]
-    assert got == [(addr(1), pytest.approx(0.9991))]

@@ -12,7 +12,7 @@ import tempfile
 
 import pytest
 
-from relaylens.operators import bidding, canonical, capital, curves, enrich, latency, quotes, relayers, routes
+from relaylens.operators import bidding, canonical, capital, curves, enrich, inventory, latency, quotes, relayers, routes
 from relaylens.operators import collection as collection_ops
 from relaylens.plans import analysis, collection, runs, streams
 from tests.reference import assert_same, write_busy_sample
@@ -58,6 +58,9 @@ CASES = {
     "append_hourly_quotes": (collection.append_hourly_quotes, quotes.HOURLY_FEE_LEVELS_SQL),
     "quote_probe_sizes": (analysis.quote_probe_sizes, quotes.QUOTE_PROBE_SIZES_SQL),
     "priority_drilldown": (analysis.priority_drilldown, bidding.PRIORITY_DRILLDOWN_SQL),
+    "hourly_probe_requests": (analysis.hourly_probe_requests, quotes.HOURLY_PROBE_REQUESTS_SQL),
+    "relayer_inventory": (analysis.relayer_inventory, inventory.RELAYER_INVENTORY_SQL),
+    "unserved_demand": (analysis.unserved_demand, inventory.UNSERVED_DEMAND_SQL),
     "relayer_leaderboard_all_time": (analysis.relayer_leaderboard_all_time, relayers.LEADERBOARD_ALL_TIME_SQL),
 }
 
