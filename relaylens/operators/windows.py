@@ -64,19 +64,19 @@ def exact_percentiles(df: DataFrame, keys: list[str], value: str, probs: list[fl
     """Exact percentiles of ``value`` per group, interpolated linearly between
     the two nearest ranks at position p (n - 1), as ``percentile`` does.
 
-    ``percentile`` keeps a group's values in one aggregation buffer.  Here each
-    row's rank comes from a sliced running count instead, so a large group is
-    ranked across many tasks; only the at most two rows per percentile that
-    the interpolation needs are then looked up.  Returns one row per group and
+    ``percentile`` keeps a group's values in one aggregation buffer.  Here equal
+    values are counted first, before any shuffle, and the ranks that a value holds
+    come from a sliced running sum of these counts, so a large group is ranked
+    across many tasks and a frequent value is one row.  Only the at most two values
+    per percentile that the interpolation needs are then looked up.  Returns one row per group and
     percentile index ``i`` (position in ``probs``) with the value ``q``.
     """
     v = df.select(*keys, F.col(value).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
-    counts = v.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    v = v.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c"))
+    counts = v.groupBy(*keys).agg(F.sum("_c").alias("_n"))
     # One count of the groups bounds every side table below.
     groups = counts.count()
-    ranked = running_sum(v.withColumn("_one", F.lit(1)), keys, ["_v"], "_one", "_rank", slices, groups).withColumn(
-        "_rank", F.col("_rank").cast("long")
-    )
+    ranked = running_sum(v, keys, ["_v"], "_c", "_last", slices, groups)
     pos = F.col("_u") * (F.col("_n") - 1)
     wanted = (
         counts.select(*keys, "_n", F.posexplode(F.array(*[F.lit(float(p)) for p in probs])).alias("i", "_u"))
@@ -86,7 +86,8 @@ def exact_percentiles(df: DataFrame, keys: list[str], value: str, probs: list[fl
     )
     ranks = wanted.select(*keys, F.explode(F.array(F.col("_lo") + 1, F.col("_hi") + 1)).alias("_rank")).distinct()
     rank_side = F.broadcast(ranks) if groups * 2 * len(probs) <= BROADCAST_MAX_ROWS else ranks
-    at = ranked.join(rank_side, [*keys, "_rank"], "left_semi").select(*keys, "_rank", "_v")
+    holds = (F.col("_rank") <= F.col("_last")) & (F.col("_rank") > F.col("_last") - F.col("_c"))
+    at = ranked.join(rank_side, keys).where(holds).select(*keys, "_rank", "_v")
     lo = at.select(*keys, (F.col("_rank") - 1).alias("_lo"), F.col("_v").alias("_vlo"))
     hi = at.select(*keys, (F.col("_rank") - 1).alias("_hi"), F.col("_v").alias("_vhi"))
     q = F.when(F.col("_lo") == F.col("_hi"), F.col("_vlo")).otherwise(

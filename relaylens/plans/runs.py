@@ -1,7 +1,7 @@
 """End-to-end runs that keep stored tables between steps.
 
-* ``enrich_relays_incremental``: after each landing hour, append facts for
-  relay keys not yet enriched; unmatched fill rows wait in a durable pending
+* ``enrich_relays_incremental``: after each landing period, add or revise the
+  facts of the relays it touches; those lacking an input wait in a durable
   table and are retried every run.
 * ``hourly_collection``: per landing hour, store new logs, list missing blocks
   and transactions, move the cursors.
@@ -18,6 +18,7 @@ so far.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,47 +60,49 @@ def landed_in(df: DataFrame, period: dt.datetime, unit: str = "hour") -> DataFra
 # ---------------------------------------------------------------- incremental facts
 
 
-def enrich_pending(
+# A deposit, and with it every fill that claims it.
+DEPOSIT_KEY = ["origin_chain_id", "deposit_id"]
+
+
+def enrich_landed(
     store: TableStore,
     new_fills: DataFrame | None,
+    new_deposits: DataFrame | None,
     txs: DataFrame,
     blocks: DataFrame,
     prices: DataFrame,
     registry: DataFrame,
     as_of=settings.AS_OF,
 ) -> int:
-    """One incremental run: enrich what became complete, keep the rest waiting.
-
-    Candidates are the valid fill rows of this batch plus the stored pending
-    fill rows, one row per log key, minus relay keys that already have a
-    fact.  Candidates whose inputs are all present become facts (appended once
-    per key); the rest are written back as the pending set and retried on the
-    next run, with no expiry.  Fills of tokens off the allow-list never become
-    pending.  A run reads what is new or waiting, never the whole fill table.
+    """Bring the facts of all relays that a landed batch touches up to date; returns how many were added.
+
+    The batch must be stored already.  It touches the relays of its fills and deposits; those
+    still waiting for an input are tried again, without expiry.  Their fills and deposits are
+    chosen anew from all that landed so far, so a lower log that lands late replaces or
+    withdraws the stored fact.  Winning fills of allowed tokens without a fact keep waiting.
     """
-    deposits = store.read("deposit_matches")
-    parts = [p for p in (new_fills, store.read("pending_fills")) if p is not None]
-    if deposits is None or not parts:
+    fills, deposits = store.read("fills"), store.read("deposit_matches")
+    if fills is None or deposits is None:
         return 0
-    cand = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    touched = [t.select(*DEPOSIT_KEY) for t in (new_fills, store.read("waiting_relays")) if t is not None]
+    if new_deposits is not None:
+        touched.append(new_deposits.select(F.col("chain_id").alias("origin_chain_id"), "deposit_id"))
+    touched = store.replace("touched_relays", reduce(DataFrame.union, touched).distinct())
+
+    fills = fills.join(touched, DEPOSIT_KEY, "left_semi")
+    deposits = deposits.join(touched.withColumnRenamed("origin_chain_id", "chain_id"), ["chain_id", "deposit_id"], "left_semi")
+    found = store.replace("touched_facts", enrich.enrich_relays(fills, deposits, txs, blocks, prices, registry, as_of))
+    stored = store.read("facts", found.schema)
+    revised = stored.join(touched, DEPOSIT_KEY, "left_semi").subtract(found).select(*RELAY_KEY)
+    if not revised.isEmpty():
+        store.replace("facts", stored.join(revised, RELAY_KEY, "left_anti").select(*found.columns))
+    added = store.append_new("facts", found, RELAY_KEY)
+
+    waiting = enrich.winning_fills(fills).join(found, RELAY_KEY, "left_anti")
     allowed = canonical.small_side(canonical.allowed_tokens(registry))
-    cand = (
-        canonical.dedup_logs(cand)
-        .join(allowed.withColumnRenamed("token_address", "input_token"), "input_token", "left_semi")
-        .join(allowed.withColumnRenamed("token_address", "output_token"), "output_token", "left_semi")
-        .withColumn("destination_chain_id", F.col("chain_id"))
-    )
-    facts_now = store.read("facts")
-    if facts_now is not None:
-        cand = cand.join(facts_now.select(*RELAY_KEY), RELAY_KEY, "left_anti")
-    cand = cand.drop("destination_chain_id")
-    added = store.append_new("facts", enrich.enrich_relays(cand, deposits, txs, blocks, prices, registry, as_of), RELAY_KEY)
-    waiting = (
-        cand.withColumn("destination_chain_id", F.col("chain_id"))
-        .join(store.read("facts").select(*RELAY_KEY), RELAY_KEY, "left_anti")
-        .drop("destination_chain_id")
-    )
-    store.replace("pending_fills", waiting)
+    for side in ("input_token", "output_token"):
+        waiting = waiting.join(allowed.withColumnRenamed("token_address", side), side, "left_semi")
+    store.replace("waiting_relays", waiting.select(*DEPOSIT_KEY).distinct())
     return added
 
 
@@ -114,11 +117,11 @@ def store_deposit_matches(store: TableStore, deposits: DataFrame) -> int:
 
 
 def incremental_run(store: TableStore, t: RelayTables, fills: DataFrame, deposits: DataFrame, as_of=settings.AS_OF) -> int:
-    """Store one landed batch of fills and deposits, then enrich what became complete."""
+    """Store one landed batch of fills and deposits, then bring the facts it touches up to date."""
     ingest.store_fills(store, fills)
     ingest.store_deposits(store, deposits)
     store_deposit_matches(store, deposits)
-    return enrich_pending(store, canonical.load_fills(fills), t.chain_txs, t.chain_blocks, t.token_prices, t.token_registry, as_of)
+    return enrich_landed(store, fills, deposits, t.chain_txs, t.chain_blocks, t.token_prices, t.token_registry, as_of)
 
 
 def enrich_relays_incremental(spark: SparkSession, root: str, unit: str = "week") -> DataFrame:
@@ -216,14 +219,15 @@ def hourly_collection(spark: SparkSession, root: str, unit: str = "week") -> Dat
 
 
 def refresh(store: TableStore, t: RelayTables, report_dir: str, as_of=settings.AS_OF) -> DataFrame:
-    """One analysis run: new facts, targets, leaders on stored quotes, CSV reports."""
+    """One analysis run: new facts, targets, leaders on stored quotes, and CSV reports in a folder of their own."""
     incremental_run(store, t, t.relay_fills, t.relay_deposits, as_of)
     facts = store.read("facts")
     targets = store.replace("targets", routes.select_targets(facts, as_of))
     stored_quotes = store.read("relay_quotes")
     leaders = store.replace("leaders", relayers.relayer_leaderboard(facts, targets, stored_quotes, as_of))
-    export_csv(targets, f"{report_dir}/targets")
-    export_csv(leaders.orderBy(*COMBO, F.col("total_net_profit_usd").desc(), "relayer"), f"{report_dir}/leaders")
+    run = store.current_path("leaders").rsplit("/", 1)[-1]
+    export_csv(targets, f"{report_dir}/{run}/targets")
+    export_csv(leaders.orderBy(*COMBO, F.col("total_net_profit_usd").desc(), "relayer"), f"{report_dir}/{run}/leaders")
     return leaders
 
 

@@ -99,6 +99,12 @@ def test_run_matches_reference_sql(spark, data_dir, name):
     assert_same(job(spark, root), root, sql)
 
 
+def test_facts_are_revised_to_the_batch_result(spark, data_dir):
+    """The sample with repeated keys holds relays whose lower deposit lands late."""
+    root = os.path.join(data_dir, "odd")
+    assert_same(runs.enrich_relays_incremental(spark, root), root, runs.INCREMENTAL_FACTS_SQL)
+
+
 # Reports built on the selected targets, on a copy of the sample where the
 # target screen selects lanes (see write_busy_sample); the given samples
 # select none.  Each case must produce rows, or the comparison proves little.
