@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from relaylens.llm.tables import joinable, slices
+from relaylens.llm.tables import joinable, slices, written
 from relaylens.llm.words import Words, window_hashes, windows
 
 WINDOW = 13
@@ -97,18 +97,26 @@ def _merge(key: tuple, parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             twice[cells[once[cells]]] = True
             once[cells] = True
     if twice.any():
-        yield pd.DataFrame({"slice": [key[0]], "bits": [np.packbits(twice, bitorder="little").tobytes()]})
+        yield pd.DataFrame({"slice": [key[0]], "bits": [zlib.compress(np.packbits(twice, bitorder="little"), 1)]})
 
 
-def repeated_cells(texts: DataFrame, size: int = WINDOW) -> np.ndarray:
-    """For each row of the merged sketch, one bit a cell: whether it counts two windows or more."""
+def repeated_cells(texts: DataFrame, size: int = WINDOW) -> dict[int, bytes]:
+    """By slice of the merged sketch, one bit a cell: whether it counts two windows or more.
+
+    The slices stay compressed on the driver; ``_unfolded`` lays them out in a task.
+    """
     parts = texts.select("text").mapInArrow(_sketch(size), "slice int, cells binary")
     merged = parts.groupBy("slice").applyInPandas(_merge, "slice int, bits binary")
+    return {found["slice"]: bytes(found["bits"]) for found in merged.toLocalIterator()}
+
+
+def _unfolded(repeated: dict[int, bytes]) -> np.ndarray:
+    """The bits of every row of the sketch."""
     bits = np.zeros((_ROWS, 1 << CELL_BITS - 3), np.uint8)
     width = 1 << _SLICE_BITS - 3
-    for found in merged.toLocalIterator():
-        row, i = found["slice"] >> 16, found["slice"] & 0xFFFF
-        bits[row, i * width : (i + 1) * width] = np.frombuffer(found["bits"], np.uint8)
+    for place, packed in repeated.items():
+        row, i = place >> 16, place & 0xFFFF
+        bits[row, i * width : (i + 1) * width] = np.frombuffer(zlib.decompress(packed), np.uint8)
     return bits
 
 
@@ -147,7 +155,7 @@ def _suspects(size: int, repeated):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if "bits" not in repeated.value:  # once a worker
-            repeated.value["bits"] = np.frombuffer(zlib.decompress(repeated.value["packed"]), np.uint8).reshape(_ROWS, -1)
+            repeated.value["bits"] = _unfolded(repeated.value.pop("slices"))
         bits, held, n = repeated.value["bits"], [], 0
         for batch in slices(batches, "text"):
             words = Words.of(batch.column("text"))
@@ -221,11 +229,13 @@ def remove_repeated_passages(documents: DataFrame, size: int = WINDOW) -> DataFr
     copies = joinable(copies.select("doc", "text_key").distinct(), "copied_texts")
     texts = texts.join(copies, ["doc", "text_key"], "left_anti")
 
-    repeated = documents.sparkSession.sparkContext.broadcast({"packed": zlib.compress(repeated_cells(texts, size), 1)})
+    repeated = documents.sparkSession.sparkContext.broadcast({"slices": repeated_cells(texts, size)})
     kind = "a long, b int, doc long, text_key int, at int, more int, earlier long"
     found = texts.select("doc", "text_key", "text").mapInArrow(_suspects(size, repeated), kind)
     found = found.withColumn("seen_in", F.min(F.col("doc") - F.col("earlier")).over(Window.partitionBy("a", "b"))).where("seen_in < doc")
     found = found.select("doc", "text_key", F.expr("shiftleft(cast(at as long), 32) + at + more").alias("span"))
+    found = written(found, "repeated_windows")
+    repeated.destroy()  # only the table just written needed it
     found = found.union(copies.select("doc", "text_key", F.lit((1 << 31) - 1).cast("long")))
     spans = found.groupBy(F.col("doc").alias("doc_key"), "text_key").agg(F.collect_list("span").alias("spans"))
     rest = [F.col(c) for c in documents.columns if c != "text"]
