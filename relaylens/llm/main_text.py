@@ -2,7 +2,7 @@
 
 A site repeats its menus, footers and notices as equal subtrees of elements on many
 pages.  The first pass hashes every subtree outside the article and counts, by host, the
-pages that have it; the second deletes subtrees that recur.  Elements
+pages that have it, copies of a page once; the second deletes subtrees that recur.  Elements
 that never hold the main text by what they are (scripts, menus, forms, adverts, comments) go
 on every page, as a site may have few pages.
 """
@@ -10,7 +10,6 @@ on every page, as a site may have few pages.
 from __future__ import annotations
 
 import re
-from collections import Counter
 from collections.abc import Iterator
 from hashlib import blake2b
 from html import unescape
@@ -19,10 +18,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from relaylens.llm.tables import joinable
+from relaylens.llm.tables import joinable, slices
 
-LEAST_PAGES = 5  # of a host that must share a subtree
-LEAST_SHARE = 0.2  # of a host's pages that must share it
+LEAST_PAGES = 5  # of a host, with different texts, that must share a subtree
+LEAST_SHARE = 0.2  # of a host's different pages that must share it
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -106,11 +105,15 @@ def parse(html: str) -> tuple[list[_Element], list[tuple[_Element | None, str |
     return elements, pieces
 
 
-def _subtree(html: str, element: _Element) -> int:
-    text = " ".join(html[element.start : element.end].split())
+def _hash(text: str) -> int:
+    text = " ".join(text.split())
     return int.from_bytes(blake2b(text.encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True)
 
 
+def _subtree(html: str, element: _Element) -> int:
+    return _hash(html[element.start : element.end])
+
+
 def _uncertain(elements: list[_Element]) -> list[_Element]:
     """Elements that the site's template may hold: all but the page itself and what is in or around an article."""
     around = set()
@@ -144,23 +147,26 @@ def main_text(html: str, template: frozenset[int] = frozenset()) -> str:
 
 
 def _host_subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """By host, on how many pages of a batch each subtree is; the count of pages stands under a null subtree."""
-    for batch in batches:
-        pages: Counter = Counter()
+    """The subtrees of each page with a hash of the page's text; the page itself stands under a null subtree."""
+    for batch in slices(batches, "html"):
+        found = set()
         for host, html in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist(), strict=True):
-            pages[host, None] += 1
-            pages.update({(host, _subtree(html, x)) for x in _uncertain(parse(html)[0])})
-        host, subtree = zip(*pages, strict=True) if pages else ((), ())
-        yield pa.RecordBatch.from_pydict({"host": pa.array(host, pa.string()), "subtree": pa.array(subtree, pa.int64()), "pages": pa.array(pages.values(), pa.int64())})
+            elements, pieces = parse(html)
+            contents = _hash("".join(text or " " for element, text in pieces if element is None or not element.beside))
+            found.add((host, None, contents))
+            found.update((host, _subtree(html, x), contents) for x in _uncertain(elements))
+        host, subtree, contents = zip(*found, strict=True)
+        yield pa.RecordBatch.from_pydict({"host": pa.array(host, pa.string()), "subtree": pa.array(subtree, pa.int64()), "contents": pa.array(contents, pa.int64())})
 
 
 def site_templates(pages: DataFrame) -> DataFrame:
     """``host`` and ``template``, the subtrees that recur on many of its pages.
 
+    Pages with equal text count once, so copies of a page do not make its text a template.
     An average page can hold few subtrees that a fifth of all pages share, which bounds each list.
     """
-    counts = pages.mapInArrow(_host_subtrees, "host string, subtree long, pages long").groupBy("host", "subtree").agg(F.sum("pages").alias("pages"))
-    counts = counts.where(F.col("pages") >= LEAST_PAGES)
+    found = pages.mapInArrow(_host_subtrees, "host string, subtree long, contents long").distinct()
+    counts = found.groupBy("host", "subtree").agg(F.count("*").alias("pages")).where(F.col("pages") >= LEAST_PAGES)
     totals = counts.where("subtree is null").select("host", F.col("pages").alias("total"))
     recurring = counts.where("subtree is not null").join(totals, "host").where(F.col("pages") >= LEAST_SHARE * F.col("total"))
     return recurring.groupBy("host").agg(F.collect_list("subtree").alias("template"))

@@ -173,6 +173,17 @@ def test_main_text_without_site_template(spark):
     assert found[3] == "Text & 3\n\nmore words 3" and found[10] == "" and found[11].startswith("T\n\na b")
 
 
+def page_texts(spark, pages: list[str]) -> list[str]:
+    """The main texts of pages of one site."""
+    rows = spark.createDataFrame([(i, "http://a.example/x", html) for i, html in enumerate(pages)], "page_id long, url string, html string")
+    return [r.text for r in main_text.extract_main_text(rows).orderBy("page_id").collect()]
+
+
+def test_copies_of_a_page_keep_their_text(spark):
+    pages = [f"<body><div>Made-up shop</div><p>Text {i}</p></body>" for i in [*range(8), *[99] * 8]]
+    assert page_texts(spark, pages) == [f"Text {i}" for i in [*range(8), *[99] * 8]]
+
+
 def test_archives_read_back(spark):
     big = "<p>é" * 400
     rows = [(1, "u", big), (2, "u", big), (3, None, big), (4, "u", "small"), (5, "u", "small"), (6, "u", None)]
