@@ -1,8 +1,9 @@
 """Extract the main text of web pages, without the template of their site.
 
 A site repeats its menus, footers and notices as equal subtrees of elements on many
-pages.  The first pass hashes every subtree outside the article and counts, by host, the
-pages that have it, copies of a page once; the second deletes subtrees that recur.  Elements
+pages.  The first pass hashes the subtrees and counts, by host, the pages that have each, copies
+of a page once; the second deletes subtrees that recur.  Within articles it counts articles
+instead of pages, so an article shown on many pages stays.  Elements
 that never hold the main text by what they are (scripts, menus, forms, adverts, comments) go
 on every page, as a site may have few pages.
 """
@@ -36,6 +37,10 @@ _INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i im
 _BLOCKS = frozenset("address article aside blockquote body dd div dl dt fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr li main nav ol p pre section table ul".split())
 _NEVER = frozenset("nav footer aside form button dialog menu head".split())
 _CONTENT = frozenset(["article", "main"])
+# What a template may add to an article: blocks that stand for themselves.  A recurring word, heading, list item or table cell belongs to the text around it.
+_WHOLE = frozenset("address blockquote center details div dl fieldset figure ol p section table ul".split())
+_WHOLE_IN_PARTS = frozenset("article dl main ol table ul".split())
+_PARTS = frozenset("caption dd dt figcaption h1 h2 h3 h4 h5 h6 li pre summary tbody td tfoot th thead tr".split()) | _INLINE
 # Words in class names and ids, and roles, of elements beside the main text.
 _BESIDE = frozenset(
     "ad ads advert adverts advertisement advertising banner sponsor sponsored promo breadcrumb breadcrumbs comment comments respond disqus cookie cookies consent notice "
@@ -45,12 +50,13 @@ _BESIDE = frozenset(
 
 
 class _Element:
-    __slots__ = ("tag", "start", "end", "up", "beside", "content")
+    __slots__ = ("tag", "start", "end", "up", "beside", "content", "part")
 
     def __init__(self, tag: str, start: int, up: _Element | None, beside: bool) -> None:
         self.tag, self.start, self.end, self.up = tag, start, -1, up
         self.content = tag in _CONTENT or (up is not None and up.content)
         self.beside = beside or (up is not None and up.beside)
+        self.part = tag in _PARTS or (up is not None and up.part and tag not in _WHOLE_IN_PARTS)
 
 
 def _beside(tag: str, attributes: str, inside: bool) -> bool:
@@ -114,23 +120,39 @@ def _subtree(html: str, element: _Element) -> int:
     return _hash(html[element.start : element.end])
 
 
-def _uncertain(elements: list[_Element]) -> list[_Element]:
-    """Elements that the site's template may hold: all but the page itself and what is in or around an article."""
+def _uncertain(html: str, elements: list[_Element]) -> Iterator[tuple[_Element, int]]:
+    """Elements that the site's template may hold, and their subtrees; odd numbers are subtrees within an article.
+
+    These are all but the page itself, articles and what is around them, and parts of an article's text.
+    """
     around = set()
     for element in elements:
         if element.tag in _CONTENT:
-            while element:
+            while element and element not in around:
                 around.add(element)
                 element = element.up
-    return [x for x in elements if not x.content and x not in around and x.tag not in ("html", "body", "head")]
+    for x in elements:
+        if x not in around and (x.tag in _WHOLE and not x.part if x.content else x.tag not in ("html", "body", "head")):
+            yield x, _subtree(html, x) & ~1 | x.content
+
+
+def _texts(elements: list[_Element], pieces: list[tuple[_Element | None, str | None]]) -> dict[_Element | None, int]:
+    """A hash of the text in each element, and under None in the page, without what is beside the main text."""
+    sums = dict.fromkeys([None, *elements], 0)
+    for element, text in pieces:
+        if text and not text.isspace() and (element is None or not element.beside):
+            sums[element] += _hash(text)
+    for element in reversed(elements):
+        sums[element.up] += sums[element]
+    return {x: (total + (1 << 63)) % (1 << 64) - (1 << 63) for x, total in sums.items() if x is None or x.tag in _CONTENT}
 
 
 def main_text(html: str, template: frozenset[int] = frozenset()) -> str:
     """The blocks of a page's main text, two line breaks between them."""
     elements, pieces = parse(html)
     if template:
-        for element in _uncertain(elements):
-            element.beside = element.beside or _subtree(html, element) in template
+        for element, subtree in _uncertain(html, elements):
+            element.beside = element.beside or subtree in template
     for element in elements:
         element.beside = element.beside or (element.up is not None and element.up.beside)
     article = any(x.tag in _CONTENT and not x.beside for x in elements)
@@ -147,28 +169,35 @@ def main_text(html: str, template: frozenset[int] = frozenset()) -> str:
 
 
 def _host_subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The subtrees of each page with a hash of the page's text; the page itself stands under a null subtree."""
+    """The subtrees of each page, with a hash of the text of the article or else the page they are in.
+
+    Pages themselves stand under subtree 0 and articles under 1.
+    """
     for batch in slices(batches, "html"):
         found = set()
         for host, html in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist(), strict=True):
             elements, pieces = parse(html)
-            contents = _hash("".join(text or " " for element, text in pieces if element is None or not element.beside))
-            found.add((host, None, contents))
-            found.update((host, _subtree(html, x), contents) for x in _uncertain(elements))
+            texts = _texts(elements, pieces)
+            found.update((host, int(x is not None), text) for x, text in texts.items())
+            article: dict[_Element | None, _Element | None] = {None: None}  # the innermost around each element, or itself
+            for x in elements:
+                article[x] = x if x.tag in _CONTENT else article[x.up]
+            found.update((host, subtree, texts[article[x]]) for x, subtree in _uncertain(html, elements))
         host, subtree, contents = zip(*found, strict=True)
         yield pa.RecordBatch.from_pydict({"host": pa.array(host, pa.string()), "subtree": pa.array(subtree, pa.int64()), "contents": pa.array(contents, pa.int64())})
 
 
 def site_templates(pages: DataFrame) -> DataFrame:
-    """``host`` and ``template``, the subtrees that recur on many of its pages.
+    """``host`` and ``template``, the subtrees that recur on many of its pages or in many of its articles.
 
-    Pages with equal text count once, so copies of a page do not make its text a template.
+    Pages with equal text count once, and so do articles, so copies do not make their text a template.
     An average page can hold few subtrees that a fifth of all pages share, which bounds each list.
     """
     found = pages.mapInArrow(_host_subtrees, "host string, subtree long, contents long").distinct()
     counts = found.groupBy("host", "subtree").agg(F.count("*").alias("pages")).where(F.col("pages") >= LEAST_PAGES)
-    totals = counts.where("subtree is null").select("host", F.col("pages").alias("total"))
-    recurring = counts.where("subtree is not null").join(totals, "host").where(F.col("pages") >= LEAST_SHARE * F.col("total"))
+    counts = counts.withColumn("within", F.col("subtree").bitwiseAND(F.lit(1)))
+    totals = counts.where("subtree in (0, 1)").select("host", "within", F.col("pages").alias("total"))
+    recurring = counts.where("subtree not in (0, 1)").join(totals, ["host", "within"]).where(F.col("pages") >= LEAST_SHARE * F.col("total"))
     return recurring.groupBy("host").agg(F.collect_list("subtree").alias("template"))
 
 

@@ -184,6 +184,13 @@ def test_copies_of_a_page_keep_their_text(spark):
     assert page_texts(spark, pages) == [f"Text {i}" for i in [*range(8), *[99] * 8]]
 
 
+def test_template_within_articles(spark):
+    notice, shown = "<div class='x'><p>Made-up notice</p></div>", "<article><p>Shown on all pages</p><p>in full</p></article>"
+    pages = [f"<main>{notice}<article><h2>Salt</h2><p>Text <b>not</b> {i}</p><ul><li>salt</li><li>{i}</li></ul><p>Join us</p></article>{shown}</main>" for i in range(8)]
+    copies = ["<article><p>Copied</p></article>"] * 8
+    assert page_texts(spark, pages + copies) == [f"Salt\n\nText not {i}\n\nsalt\n\n{i}\n\nShown on all pages\n\nin full" for i in range(8)] + ["Copied"] * 8
+
+
 def test_archives_read_back(spark):
     big = "<p>é" * 400
     rows = [(1, "u", big), (2, "u", big), (3, None, big), (4, "u", "small"), (5, "u", "small"), (6, "u", None)]
