@@ -31,7 +31,7 @@ _TOKEN = re.compile(
     r"|<[!?][^>]*>",
     re.DOTALL | re.IGNORECASE,
 )
-_NAMES = re.compile(r"""\b(class|id|role|hidden|aria-hidden)\b(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]+))?""", re.IGNORECASE)
+_ATTRIBUTE = re.compile(r"""([^\s/=>]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]+))?""")
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 _BLOCKS = frozenset("address article aside blockquote body dd div dl dt fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr li main nav ol p pre section table ul".split())
@@ -41,12 +41,19 @@ _CONTENT = frozenset(["article", "main"])
 _WHOLE = frozenset("address blockquote center details div dl fieldset figure ol p section table ul".split())
 _WHOLE_IN_PARTS = frozenset("article dl main ol table ul".split())
 _PARTS = frozenset("caption dd dt figcaption h1 h2 h3 h4 h5 h6 li pre summary tbody td tfoot th thead tr".split()) | _INLINE
-# Words in class names and ids, and roles, of elements beside the main text.
+# Words in class names and ids, and roles, of elements beside the main text, outside articles.
 _BESIDE = frozenset(
     "ad ads advert adverts advertisement advertising banner sponsor sponsored promo breadcrumb breadcrumbs comment comments respond disqus cookie cookies consent notice "
     "footer header masthead menu nav navbar navigation pagination popup modal related share sharing sidebar social subscribe newsletter widget "
     "complementary contentinfo search alert".split()
 )
+# Within articles such words also name parts of the text, so only these whole class names and roles count.
+_BESIDE_CLASSES = frozenset(
+    "ad ads advert advertisement adsbygoogle ad-container ad-slot sponsored-links breadcrumb breadcrumbs comments comments-area comment-list comment-respond "
+    "cookie-banner cookie-consent cookie-notice navbar pagination post-navigation related-articles related-links related-posts jp-relatedposts "
+    "share-buttons sharing-buttons sharedaddy social-icons social-links social-share newsletter-signup subscribe-form".split()
+)
+_BESIDE_ROLES = frozenset("banner complementary contentinfo dialog alertdialog menu menubar navigation search".split())
 
 
 class _Element:
@@ -62,13 +69,19 @@ class _Element:
 def _beside(tag: str, attributes: str, inside: bool) -> bool:
     if tag in _NEVER or (tag == "header" and not inside):
         return True
-    for name, value in _NAMES.findall(attributes) if attributes else ():
-        value = value.strip("\"'").lower()
-        if name.lower() == "hidden" or (name.lower() == "aria-hidden" and value == "true"):
-            return True
-        if tag not in ("body", "html", *_CONTENT) and not _BESIDE.isdisjoint(re.split(r"[\s_-]+", value)):
-            return True
-    return False
+    if not attributes:
+        return False
+    found: dict[str, str] = {}
+    for name, value in _ATTRIBUTE.findall(attributes):
+        found.setdefault(name.lower(), value.strip("\"'").lower())
+    if "hidden" in found or found.get("aria-hidden") == "true":
+        return True
+    if tag in ("body", "html", *_CONTENT):
+        return False
+    names, roles = found.get("class", ""), found.get("role", "")
+    if inside:
+        return not (_BESIDE_CLASSES.isdisjoint(names.split()) and _BESIDE_ROLES.isdisjoint(roles.split()))
+    return not _BESIDE.isdisjoint(re.split(r"[\s_-]+", f"{names} {roles} {found.get('id', '')}"))
 
 
 def parse(html: str) -> tuple[list[_Element], list[tuple[_Element | None, str | None]]]:

@@ -191,6 +191,13 @@ def test_template_within_articles(spark):
     assert page_texts(spark, pages + copies) == [f"Salt\n\nText not {i}\n\nsalt\n\n{i}\n\nShown on all pages\n\nin full" for i in range(8)] + ["Copied"] * 8
 
 
+def test_words_in_attributes_keep_article_text():
+    inner = "<section id='related-work'><h2 id=social-history>A</h2><p class='notice'><a title='x hidden' href=\"/hidden-gems\">b</a></p></section>"
+    beside = "<p hidden>no</p><p id=x class='wide related-posts'>no</p><div role=navigation>no</div><p aria-hidden='true'>no</p>"
+    assert main_text.main_text(f"<body style='overflow:hidden'><article style=\"a:hidden\">{inner}{beside}</article></body>") == "A\n\nb"
+    assert main_text.main_text("<body style='overflow: hidden'><p data-class='ad'>c</p><div id='site-footer'>no</div></body>") == "c"
+
+
 def test_archives_read_back(spark):
     big = "<p>é" * 400
     rows = [(1, "u", big), (2, "u", big), (3, None, big), (4, "u", "small"), (5, "u", "small"), (6, "u", None)]
