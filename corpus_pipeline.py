@@ -20,9 +20,18 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents that are near copies of each other, keep the one with the smallest ``doc_id``."""
-    copies = similar_texts.similar_documents(docs).where("not kept and doc_id is not null").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Of equal rows and of documents that are near copies of each other, keep one row: that with the smallest ``doc_id``.
+
+    Rows are told apart by all their columns, as a ``doc_id`` may be missing or stand for several texts.
+    """
+    rows = docs.withColumn("row", F.xxhash64(*docs.columns))
+    repeated = written(rows.groupBy("row").count().where("count > 1").select("row"), "repeated_rows")
+    rows = rows.join(repeated, "row", "left_anti").unionByName(rows.join(repeated, "row", "left_semi").dropDuplicates(["row"]))
+    groups = similar_texts.similar_documents(rows.select(F.col("row").alias("doc_id"), "text")).select(F.col("doc_id").alias("row"), "group_id")
+    members = written(rows.select("row", "doc_id").join(groups, "row"), "group_members")
+    first = members.groupBy("group_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("first")).select("first.row")
+    copies = written(members.join(first, "row", "left_anti").select("row"), "copies")
+    return rows.join(copies, "row", "left_anti").select(docs.columns)
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from relaylens.llm import fingerprints, main_text, packing, passages, quality, sharding, similar_texts, similar_vectors, tokenizer, web_archive
 from relaylens.llm.components import connected_components
 from relaylens.llm.jobs import tokenizer_file
@@ -84,6 +85,13 @@ def test_similar_documents_equal_brute_force(documents, empty):
     assert similar_texts.similar_documents(empty).count() == 0
 
 
+def test_one_row_of_each_group_is_kept(spark):
+    one, two, three = (" ".join(f"{name}{i}" for i in range(80)) for name in "abc")
+    rows = [(1, one), (2, one + " x"), (2, "a text of its own"), (3, two), (3, two), (None, two), (None, three), (None, three + " x"), (None, three)]
+    kept = rows_of(corpus_pipeline.keep_one_of_each_group(spark, spark.createDataFrame(rows, "doc_id long, text string"), ""))
+    assert len(kept) == 4 and {(1, one), (2, "a text of its own"), (3, two)} < set(kept)
+
+
 def test_similar_vectors_equal_brute_force(spark):
     r = np.random.default_rng(1)
     base = r.standard_normal((40, 16))
