@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from relaylens.llm.tables import slices, written
 from relaylens.llm.words import Words, mixed, window_hashes
 
-SAMPLE = 20_000  # texts the scorer is trained on
+SAMPLE = 20_000  # different texts the scorer is trained on
 LEAST = 0.5  # score that a kept document needs
 _HASHED = 1024
 
@@ -131,37 +131,48 @@ def _voted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def fit(texts: DataFrame, sample: int = SAMPLE) -> np.ndarray:
-    """Weights of the scorer.  Votes of all texts are counted; ``sample`` texts at most, chosen by hash, train it."""
+    """Weights of the scorer.  Votes of all texts are counted; ``sample`` different texts at most, chosen by hash, train it.
+
+    Each weighs as much as it has copies.  Without texts to train on all weights are 0, which scores every text 0.5.
+    """
+    none = np.zeros(_HASHED + len(HEURISTICS) + 1, np.float32)
     texts = texts.where("text is not null").select("text", F.xxhash64("text").alias("pick"))
-    voted = written(texts.mapInArrow(_voted, "pattern long, pick long"), "votes")
-    counted = voted.groupBy("pattern").count().toPandas()  # at most 3 ** len(HEURISTICS) rows
-    if counted.empty:
-        return np.zeros(_HASHED + len(HEURISTICS) + 1, np.float32)
+    voted = texts.mapInArrow(_voted, "pattern long, pick long").groupBy("pick").agg(F.first("pattern").alias("pattern"), F.count("*").alias("copies"))
+    voted = written(voted, "votes")
+    counted = voted.groupBy("pattern").agg(F.sum("copies").alias("count"), F.count("*").alias("different")).toPandas()  # at most 3 ** len(HEURISTICS) rows
+    if counted.empty or sample < 1:
+        return none
     patterns = counted["pattern"].to_numpy()[:, None] // 3 ** np.arange(len(HEURISTICS)) % 3 - 1
     good, _ = estimate(patterns, counted["count"].to_numpy())
     known = dict(zip(counted["pattern"].tolist(), good.tolist(), strict=True))
-    total = int(counted["count"].sum())
-    chosen = texts.where(F.pmod("pick", F.lit(1_000_003)) < int(1_000_003 * min(1.0, sample / total)) + 1) if total > sample else texts
+    # Somewhat more than the sample pass by their hash, so that the limit finds enough but sorts few.
+    share = (sample + 6 * sample**0.5 + 30) / int(counted["different"].sum())
+    chosen = voted.select("pick", "copies")
+    if share < 1:
+        chosen = chosen.where(F.pmod("pick", F.lit(1 << 40)) < int(share * (1 << 40)))
+    chosen = F.broadcast(written(chosen.orderBy("pick").limit(sample), "sample"))
 
     def train(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows, labels = [], []
+        rows, labels, copies = [], [], []
         for batch in slices(parts, "text", 2 << 20):
-            values, features, some = measure(batch.column("text"))
+            values, features, _ = measure(batch.column("text"))
             pattern = (votes(values) + 1) @ 3 ** np.arange(len(HEURISTICS))
-            rows.append(features[some])
-            labels += [known.get(p, 0.5) for p in pattern[some].tolist()]
+            rows.append(features)
+            labels += [known.get(p, 0.5) for p in pattern.tolist()]
+            copies += batch.column("copies").to_pylist()
         if rows:
-            yield pa.RecordBatch.from_pydict({"weights": [_descend(np.concatenate(rows), np.array(labels, np.float32)).tolist()]})
+            yield pa.RecordBatch.from_pydict({"weights": [_descend(np.concatenate(rows), np.array(labels, np.float32), np.array(copies, np.float32)).tolist()]})
 
-    weights = chosen.select("text").repartition(1).mapInArrow(train, "weights array<double>").first()
-    return np.array(weights[0], np.float32)
+    once = texts.join(chosen, "pick").dropDuplicates(["pick"])
+    weights = once.select("text", "copies").repartition(1).mapInArrow(train, "weights array<double>").first()
+    return np.array(weights[0], np.float32) if weights else none
 
 
-def _descend(features: np.ndarray, labels: np.ndarray, rounds: int = 300) -> np.ndarray:
-    """Logistic regression on soft labels, by gradient descent with momentum; both classes weigh alike."""
+def _descend(features: np.ndarray, labels: np.ndarray, copies: np.ndarray, rounds: int = 300) -> np.ndarray:
+    """Logistic regression on soft labels, by gradient descent with momentum; both classes weigh alike, and a text as its copies together."""
     weights, speed = np.zeros((2, features.shape[1]), np.float32)
-    share = labels.mean()
-    weight = labels / max(share, 1e-3) + (1 - labels) / max(1 - share, 1e-3)
+    share = np.average(labels, weights=copies)
+    weight = copies * (labels / max(share, 1e-3) + (1 - labels) / max(1 - share, 1e-3))
     weight /= weight.sum()
     for _ in range(rounds):
         error = weight * (1 / (1 + np.exp(-np.clip(features @ weights, -30, 30))) - labels)

@@ -172,6 +172,12 @@ def test_quality_agrees_with_held_out_labels(spark, data_dir, documents, empty):
     assert quality.score_quality(empty).count() == 0
 
 
+def test_quality_trains_on_few_texts_with_many_copies(spark):
+    for names in ("a", "ab", "abcdefghij"):
+        rows = [(f"Made-up text {name} of a few words.",) for name in names for _ in range(60)]
+        assert quality.fit(spark.createDataFrame(rows, "text string"), 5).any()
+
+
 def test_main_text_without_site_template(spark):
     def page(i: int) -> str:
         return f"<body><div><a>Made-up shop</a> all days</div><nav>menu</nav><p>Text &amp; {i}<p>more <b>words {i}</b><script>x('<p>')</script><div class='comments'>no</div>"
