@@ -18,7 +18,7 @@ _BITS = 32  # components of two 32-bit counts over sentences
 _PAIR = (1 << 32) + 1
 _LOW = (1 << 32) - 1
 _ROWS = 2000  # documents of a range, on average
-_MOST_RANGES = 200_000
+_MOST_RANGES = 10_000
 
 
 def _once(value: Column, body) -> Column:
@@ -82,6 +82,20 @@ def as_text(print_: Column) -> Column:
     return F.array_join(F.transform(print_, lambda x: F.lpad(F.lower(F.hex(x)), 16, "0")), "")
 
 
+def _ranges(ids: DataFrame) -> tuple[int, Column]:
+    """How many ranges the ids are cut into, and the range of ``doc_id``.  Bounds are quantiles, so ranges hold about equally many rows."""
+    n = ids.agg(F.count("doc_id")).first()[0]
+    ranges = min(max(n // _ROWS, 1), _MOST_RANGES)
+    if ranges == 1:
+        return 1, F.when(F.col("doc_id").isNotNull(), 0)
+    bounds = ids.agg(F.percentile_approx("doc_id", [i / ranges for i in range(1, ranges)], 2 * _MOST_RANGES)).first()[0]
+    known = F.split(F.lit(",".join(map(str, bounds))), ",").cast("array<long>")
+    steps = F.array(*[F.lit(1 << i) for i in reversed(range(ranges.bit_length()))])
+    # A binary search for the number of bounds up to the id; beyond the last bound F.get is null.
+    found = F.aggregate(steps, F.lit(0), lambda at, step: F.when(F.get(known, at + step - 1) <= F.col("doc_id"), at + step).otherwise(at))
+    return ranges, F.when(F.col("doc_id").isNotNull(), found)
+
+
 def with_next(documents: DataFrame) -> DataFrame:
     """``doc_id``, ``text``, ``print`` of each document and of the next by ascending ``doc_id``; the first follows the last.
 
@@ -89,11 +103,7 @@ def with_next(documents: DataFrame) -> DataFrame:
     no task sees more than a range.  Equal ids are ordered by their text; a row without an id follows itself.
     """
     docs = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text")).withColumn("tie", F.xxhash64("text"))
-    n, ends = docs.agg(F.count("doc_id"), F.percentile_approx("doc_id", [0.01, 0.99])).first()
-    ranges = min(max(n // _ROWS, 1), _MOST_RANGES)
-    low, width = (ends[0], max((ends[1] - ends[0]) / ranges, 1.0)) if ends else (0, 1.0)
-    # The few ids beyond the 1st and 99th percentile belong to the outer ranges.
-    own = F.least(F.greatest(F.floor((F.col("doc_id").cast("double") - low) / width), F.lit(0)), F.lit(ranges))
+    ranges, own = _ranges(docs)
     docs = docs.withColumn("range", F.coalesce(own, -1 - F.pmod("tie", F.lit(ranges))))
 
     firsts = docs.where("doc_id is not null").groupBy("range").agg(F.min(F.struct("doc_id", "tie")).alias("first"))

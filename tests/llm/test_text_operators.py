@@ -156,6 +156,16 @@ def test_fingerprints(spark, documents, empty):
     assert fingerprints.edited_fingerprints(empty).count() == 0
 
 
+def test_fingerprint_ranges_are_even(spark, monkeypatch):
+    monkeypatch.setattr(fingerprints, "_ROWS", 10)
+    ids = [*range(300), *range(10**12, 10**12 + 300)]
+    docs = spark.createDataFrame([(i, f"Text {i}.") for i in ids], "doc_id long, text string")
+    rows = fingerprints.with_next(docs).select("doc_id", "next_text").collect()
+    assert {r[0]: r[1] for r in rows} == {i: f"Text {j}." for i, j in zip(ids, ids[1:] + ids[:1], strict=True)}
+    ranges, own = fingerprints._ranges(docs)
+    assert ranges == 60 and max(r["count"] for r in docs.groupBy(own).count().collect()) <= 20
+
+
 def test_shards_are_even_and_stable(documents):
     table = sharding.lookup_table(("a", "b", "c"), 997)
     fewer = sharding.lookup_table(("a", "b"), 997)
