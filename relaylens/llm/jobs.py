@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from relaylens.llm import fingerprints, main_text, packing, passages, quality, sharding, similar_texts, similar_vectors, tokenizer, web_archive
+from relaylens.llm import filter_audit, fingerprints, main_text, packing, passages, quality, sharding, similar_texts, similar_vectors, tokenizer, web_archive
 
 VOCABULARY = "byte_bpe_50k.json"
 
@@ -64,3 +64,8 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Every web page as read back from normalised WARC files."""
     return web_archive.archived(spark.read.parquet(f"{folder}/pages.parquet"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What each quality filter removes in every order of the filters, by source of the documents."""
+    return filter_audit.audit_filters(spark.read.parquet(f"{folder}/documents.parquet"), spark.read.parquet(f"{folder}/labels.parquet"))
