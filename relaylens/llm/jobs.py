@@ -5,10 +5,12 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from relaylens.llm import filter_audit, fingerprints, main_text, packing, passages, quality, sharding, similar_texts, similar_vectors, tokenizer, web_archive
+from relaylens.llm import filter_audit, fingerprints, language, main_text, packing, passages, quality, sharding, similar_texts, similar_vectors, token_alignment, tokenizer, web_archive
 
 VOCABULARY = "byte_bpe_50k.json"
+PIECES = "piece_bpe_32k.model"
 
 
 def tokenizer_file(folder: str | None = None) -> str:
@@ -16,6 +18,11 @@ def tokenizer_file(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY)
 
 
+def piece_file(folder: str | None = None) -> str:
+    """The piece model's file in ``folder``, or in the one that TOKENIZER_DIR names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], PIECES)
+
+
 def embedding_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Links and groups of embeddings with a cosine of 0.9 or more."""
     return similar_vectors.similar_vectors(spark.read.parquet(f"{folder}/embeddings.parquet"))
@@ -66,6 +73,19 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     return web_archive.archived(spark.read.parquet(f"{folder}/pages.parquet"))
 
 
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from three quarters of them; the rest, chosen by their id, are held out."""
+    documents = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text", "lang")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    documents = documents.withColumn("held_out", F.coalesce(held_out, F.lit(False)))
+    return language.identify_languages(documents, piece_file(), ~held_out).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two public tokenizers fit together in every document."""
+    return token_alignment.align_tokens(spark.read.parquet(f"{folder}/documents.parquet"), tokenizer_file(), piece_file())
+
+
 def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
     """What each quality filter removes in every order of the filters, by source of the documents."""
     return filter_audit.audit_filters(spark.read.parquet(f"{folder}/documents.parquet"), spark.read.parquet(f"{folder}/labels.parquet"))

@@ -158,7 +158,7 @@ class Automaton:
         )
 
 
-class _Numbers(dict):
+class Numbers(dict):
     """Numbers words in the order they are first asked for."""
 
     def __init__(self) -> None:
@@ -183,7 +183,7 @@ class Codec:
 
     def _forget(self) -> None:
         special = self.automaton.special
-        self.numbers = _Numbers()
+        self.numbers = Numbers()
         self.ids, self.at = np.array([*special.values()], np.int32), np.arange(len(special) + 1)
         for word in special:
             self.numbers[word] = len(self.numbers)
@@ -255,7 +255,7 @@ class Codec:
         at = np.concatenate([[0], np.cumsum(count)])
         ids = np.zeros(at[-1], np.int32)
         for rows, own in parts.values():
-            ids[_spread(at[rows], count[rows])] = own
+            ids[spread(at[rows], count[rows])] = own
         self.ids, self.at = np.concatenate([self.ids, ids]), np.concatenate([self.at, self.at[-1] + at[1:]])
 
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
@@ -275,7 +275,7 @@ class Codec:
             self._learn(self.numbers.new)
             self.numbers.new = []
         count = self.at[number + 1] - self.at[number]
-        ids = self.ids[_spread(self.at[number], count)]
+        ids = self.ids[spread(self.at[number], count)]
         total = np.concatenate([[0], np.cumsum(count)])[ends]
         return ids, total
 
@@ -283,12 +283,12 @@ class Codec:
         """The texts whose ids lie between the places ``at``, as the labels of the arcs they took."""
         a = self.automaton
         begin, count = a.label_at[ids], a.label_at[ids + 1] - a.label_at[ids]
-        data = a.labels[_spread(begin, count)].tobytes()
+        data = a.labels[spread(begin, count)].tobytes()
         cuts = np.concatenate([[0], np.cumsum(count)])[at].tolist()
         return [data[x:y].decode("utf-8", "replace") for x, y in zip(cuts[:-1], cuts[1:], strict=True)]
 
 
-def _spread(start: np.ndarray, count: np.ndarray) -> np.ndarray:
+def spread(start: np.ndarray, count: np.ndarray) -> np.ndarray:
     """All places of the runs that begin at ``start`` and are ``count`` long."""
     ends = np.cumsum(count)
     return np.repeat(start - ends + count, count) + np.arange(ends[-1] if len(ends) else 0)
