@@ -3,7 +3,8 @@
 A site repeats its menus, footers and notices as equal subtrees of elements on many
 pages.  The first pass hashes the subtrees and counts, by host, the pages that have each, copies
 of a page once; the second deletes subtrees that recur.  Within articles it counts articles
-instead of pages, so an article shown on many pages stays.  Elements
+instead of pages, so an article shown on many pages stays.  Common sentences recur in articles by
+chance, so what stands there must be in most of them, and a plain paragraph in three of four.  Elements
 that never hold the main text by what they are (scripts, menus, forms, adverts, comments) go
 on every page, as a site may have few pages.
 """
@@ -23,6 +24,8 @@ from relaylens.llm.tables import joinable, slices
 
 LEAST_PAGES = 5  # of a host, with different texts, that must share a subtree
 LEAST_SHARE = 0.2  # of a host's different pages that must share it
+LEAST_SHARE_WITHIN = 0.5  # of its different articles, for what stands within them
+LEAST_SHARE_PARAGRAPH = 0.75  # for plain paragraphs
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -53,14 +56,19 @@ _BESIDE_CLASSES = frozenset(
     "cookie-banner cookie-consent cookie-notice navbar pagination post-navigation related-articles related-links related-posts jp-relatedposts "
     "share-buttons sharing-buttons sharedaddy social-icons social-links social-share newsletter-signup subscribe-form".split()
 )
+_COMMENTS = frozenset(["comment", "comments"])  # class names of a reader's comment, also on an article of its own
 _BESIDE_ROLES = frozenset("banner complementary contentinfo dialog alertdialog menu menubar navigation search".split())
 
 
+# Running sums of a page are taken modulo this prime.
+_PRIME, _BASE = (1 << 61) - 1, 0x1B873593CC9E2D51
+
+
 class _Element:
-    __slots__ = ("tag", "start", "end", "up", "beside", "content", "part")
+    __slots__ = ("tag", "first", "subtree", "up", "beside", "content", "part")
 
-    def __init__(self, tag: str, start: int, up: _Element | None, beside: bool) -> None:
-        self.tag, self.start, self.end, self.up = tag, start, -1, up
+    def __init__(self, tag: str, first: int, up: _Element | None, beside: bool) -> None:
+        self.tag, self.first, self.subtree, self.up = tag, first, 0, up
         self.content = tag in _CONTENT or (up is not None and up.content)
         self.beside = beside or (up is not None and up.beside)
         self.part = tag in _PARTS or (up is not None and up.part and tag not in _WHOLE_IN_PARTS)
@@ -76,51 +84,67 @@ def _beside(tag: str, attributes: str, inside: bool) -> bool:
         found.setdefault(name.lower(), value.strip("\"'").lower())
     if "hidden" in found or found.get("aria-hidden") == "true":
         return True
+    names, roles = found.get("class", ""), found.get("role", "")
+    if tag not in _INLINE and not _COMMENTS.isdisjoint(names.split()):
+        return tag not in ("body", "html")
     if tag in ("body", "html", *_CONTENT):
         return False
-    names, roles = found.get("class", ""), found.get("role", "")
     if inside:
         return not (_BESIDE_CLASSES.isdisjoint(names.split()) and _BESIDE_ROLES.isdisjoint(roles.split()))
     return not _BESIDE.isdisjoint(re.split(r"[\s_-]+", f"{names} {roles} {found.get('id', '')}"))
 
 
-def parse(html: str) -> tuple[list[_Element], list[tuple[_Element | None, str | None]]]:
-    """The elements of a page, and its text in order: pieces with the element they are in, None between blocks."""
-    elements, pieces, open_, at = [], [], [], 0
+def parse(html: str, hashed: bool = True) -> tuple[list[_Element], list[tuple[_Element | None, str | None]]]:
+    """The elements of a page, and its text in order: pieces with the element they are in, None between blocks.
+
+    If ``hashed``, each element gets a hash of its subtree.  It follows from running sums over the page's tags and
+    texts, so deep nesting costs no more than flat pages.
+    """
+    elements, pieces, open_, at, sums = [], [], [], 0, [0]
+
+    def read(source: str) -> None:
+        if hashed and not source.isspace():
+            sums.append((sums[-1] * _BASE + _hash(source)) % _PRIME)
 
     def close(depth: int, end: int) -> None:
         while len(open_) > depth:
-            open_.pop().end = end
+            element = open_.pop()
+            element.subtree = (sums[end] - sums[element.first] * pow(_BASE, end - element.first, _PRIME)) % _PRIME
 
     for token in _TOKEN.finditer(html):
         if token.start() > at:
             pieces.append((open_[-1] if open_ else None, html[at : token.start()]))
-        at = token.end()
+            read(html[at : token.start()])
+        before, at = len(sums) - 1, token.end()
+        read(token[0])
         tag = (token[3] or "").lower()
         if not tag:
             continue
+        if tag == "br":
+            pieces.append((open_[-1] if open_ else None, " "))
         if tag not in _INLINE:
             pieces.append((None, None))
         if token[2]:
             depth = next((i for i in range(len(open_) - 1, -1, -1) if open_[i].tag == tag), None)
             if depth is not None:
-                close(depth, at)
+                close(depth, len(sums) - 1)
             continue
         if tag in _BLOCKS or tag == "li":
             # A new block ends an open paragraph; a new list item ends the last one.
             for i in range(len(open_) - 1, -1, -1):
                 if open_[i].tag == "p" or (tag == "li" and open_[i].tag == "li"):
-                    close(i, token.start())
+                    close(i, before)
                     break
                 if open_[i].tag in _BLOCKS:
                     break
         if tag not in _VOID:
             up = open_[-1] if open_ else None
-            open_.append(_Element(tag, token.start(), up, _beside(tag, token[4], up is not None and up.content)))
+            open_.append(_Element(tag, before, up, _beside(tag, token[4], up is not None and up.content)))
             elements.append(open_[-1])
     if at < len(html):
         pieces.append((open_[-1] if open_ else None, html[at:]))
-    close(0, len(html))
+        read(html[at:])
+    close(0, len(sums) - 1)
     return elements, pieces
 
 
@@ -129,13 +153,10 @@ def _hash(text: str) -> int:
     return int.from_bytes(blake2b(text.encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True)
 
 
-def _subtree(html: str, element: _Element) -> int:
-    return _hash(html[element.start : element.end])
-
-
-def _uncertain(html: str, elements: list[_Element]) -> Iterator[tuple[_Element, int]]:
-    """Elements that the site's template may hold, and their subtrees; odd numbers are subtrees within an article.
+def _uncertain(elements: list[_Element]) -> Iterator[tuple[_Element, int]]:
+    """Elements that the site's template may hold, and their subtrees.
 
+    The lowest bit of a subtree's number tells whether it is within an article, the next whether it is a plain paragraph.
     These are all but the page itself, articles and what is around them, and parts of an article's text.
     """
     around = set()
@@ -146,7 +167,7 @@ def _uncertain(html: str, elements: list[_Element]) -> Iterator[tuple[_Element,
                 element = element.up
     for x in elements:
         if x not in around and (x.tag in _WHOLE and not x.part if x.content else x.tag not in ("html", "body", "head")):
-            yield x, _subtree(html, x) & ~1 | x.content
+            yield x, x.subtree << 2 | (x.tag == "p") << 1 | x.content
 
 
 def _texts(elements: list[_Element], pieces: list[tuple[_Element | None, str | None]]) -> dict[_Element | None, int]:
@@ -162,9 +183,9 @@ def _texts(elements: list[_Element], pieces: list[tuple[_Element | None, str | N
 
 def main_text(html: str, template: frozenset[int] = frozenset()) -> str:
     """The blocks of a page's main text, two line breaks between them."""
-    elements, pieces = parse(html)
+    elements, pieces = parse(html, hashed=bool(template))
     if template:
-        for element, subtree in _uncertain(html, elements):
+        for element, subtree in _uncertain(elements):
             element.beside = element.beside or subtree in template
     for element in elements:
         element.beside = element.beside or (element.up is not None and element.up.beside)
@@ -184,18 +205,18 @@ def main_text(html: str, template: frozenset[int] = frozenset()) -> str:
 def _host_subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The subtrees of each page, with a hash of the text of the article or else the page they are in.
 
-    Pages themselves stand under subtree 0 and articles under 1.
+    Pages themselves stand under subtree 0 and articles that are in no other under 1.
     """
     for batch in slices(batches, "html"):
         found = set()
         for host, html in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist(), strict=True):
             elements, pieces = parse(html)
             texts = _texts(elements, pieces)
-            found.update((host, int(x is not None), text) for x, text in texts.items())
+            found.update((host, int(x is not None), text) for x, text in texts.items() if x is None or x.up is None or not x.up.content)
             article: dict[_Element | None, _Element | None] = {None: None}  # the innermost around each element, or itself
             for x in elements:
                 article[x] = x if x.tag in _CONTENT else article[x.up]
-            found.update((host, subtree, texts[article[x]]) for x, subtree in _uncertain(html, elements))
+            found.update((host, subtree, texts[article[x]]) for x, subtree in _uncertain(elements))
         host, subtree, contents = zip(*found, strict=True)
         yield pa.RecordBatch.from_pydict({"host": pa.array(host, pa.string()), "subtree": pa.array(subtree, pa.int64()), "contents": pa.array(contents, pa.int64())})
 
@@ -210,7 +231,8 @@ def site_templates(pages: DataFrame) -> DataFrame:
     counts = found.groupBy("host", "subtree").agg(F.count("*").alias("pages")).where(F.col("pages") >= LEAST_PAGES)
     counts = counts.withColumn("within", F.col("subtree").bitwiseAND(F.lit(1)))
     totals = counts.where("subtree in (0, 1)").select("host", "within", F.col("pages").alias("total"))
-    recurring = counts.where("subtree not in (0, 1)").join(totals, ["host", "within"]).where(F.col("pages") >= LEAST_SHARE * F.col("total"))
+    share = F.when(F.col("subtree").bitwiseAND(F.lit(2)) > 0, LEAST_SHARE_PARAGRAPH).when(F.col("within") > 0, LEAST_SHARE_WITHIN).otherwise(LEAST_SHARE)
+    recurring = counts.where("subtree not in (0, 1)").join(totals, ["host", "within"]).where(F.col("pages") >= share * F.col("total"))
     return recurring.groupBy("host").agg(F.collect_list("subtree").alias("template"))
 
 
