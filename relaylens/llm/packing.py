@@ -10,7 +10,6 @@ gets one more window and is dealt again.
 
 from __future__ import annotations
 
-import json
 from collections.abc import Iterator
 from heapq import heapify, heappop, heapreplace
 from math import ceil
@@ -19,18 +18,16 @@ from zlib import crc32
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from relaylens.llm.tables import slices, written
-from relaylens.llm.tokenizer import byte_names
+from relaylens.llm.tokenizer import codec_of, compiled
 
 CAPACITY = 1024
 END = 0
 _PART = 256
 _WINDOWS = 192  # windows a group fills on average
-_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 def difference(lengths: np.ndarray, windows: int) -> np.ndarray:
@@ -86,16 +83,7 @@ def windows_of(lengths: np.ndarray, capacity: int) -> np.ndarray:
     return found
 
 
-def _encoding(path: str) -> dict:
-    """The vocabulary of a byte-level BPE tokenizer file, as ranks of byte strings."""
-    with open(path, encoding="utf-8") as file:
-        content = json.load(file)
-    names, special = byte_names(), {x["content"]: x["id"] for x in content["added_tokens"]}
-    ranks = {bytes(names[c] for c in token): i for token, i in content["model"]["vocab"].items() if token not in special}
-    return {"name": "vocabulary", "pat_str": _SPLIT, "mergeable_ranks": ranks, "special_tokens": special}
-
-
-def _pieces(vocabulary, capacity: int):
+def _pieces(automaton, capacity: int):
     """Cut each text's ids; only lengths and checksums go on."""
 
     def cuts(n: int) -> list[int]:
@@ -104,11 +92,12 @@ def _pieces(vocabulary, capacity: int):
         return [*range(0, whole * capacity, capacity), *(whole * capacity + rest * i // parts for i in range(parts)), n]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = tiktoken.Encoding(**vocabulary.value)
+        codec = codec_of(automaton)
         for batch in slices(batches, "text", 2 << 20):
-            rows = []
-            for doc, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist(), strict=True):
-                ids = np.append(encoding.encode_to_numpy(text or "", allowed_special="all"), np.uint32(END)).astype("<u4")
+            rows, (tokens, at) = [], codec.encode(batch.column("text").to_pylist())
+            tokens, at = tokens.astype("<u4"), at.tolist()
+            for doc, begin, end in zip(batch.column("doc_id").to_pylist(), at[:-1], at[1:], strict=True):
+                ids = np.append(tokens[begin:end], np.array([END], "<u4"))
                 ends = cuts(len(ids))
                 rows += [(doc, a, b - a, crc32(ids[a:b]), len(ids)) for a, b in zip(ends[:-1], ends[1:], strict=True)]
             columns = [pa.array(x, pa.int64()) for x in zip(*rows, strict=True)]
@@ -127,18 +116,19 @@ def pack(documents: DataFrame, path: str, capacity: int = CAPACITY) -> DataFrame
     A null or empty text has the end token only.  Rows that repeat a ``doc_id``, or have none, are packed
     each on its own.  Other columns are not read.
     """
-    vocabulary = documents.sparkSession.sparkContext.broadcast(_encoding(path))
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    pieces = written(texts.mapInArrow(_pieces(vocabulary, capacity), "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"), "pieces")
+    pieces = texts.mapInArrow(_pieces(compiled(documents, path), capacity), "doc_id long, start long, length long, ids_crc32 long, doc_tokens long")
+    # Numbered as they are stored, so that equal rows are told apart and spread like others.
+    pieces = written(pieces.withColumn("row", F.monotonically_increasing_id()), "pieces")
     parts = pieces.agg(F.sum(F.when(F.col("length") < capacity, F.col("length")))).first()[0] or 0
     count = max(1, round(parts / capacity / _WINDOWS))
 
     def deal(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(["doc_id", "start", "ids_crc32"], ignore_index=True)
+        rows = rows.sort_values("row", ignore_index=True)
         window = windows_of(rows["length"].to_numpy(), capacity)
         rows["sequence_id"] = rows["batch"] * (1 << 32) + window
         rows["offset"] = rows.groupby("sequence_id")["length"].cumsum() - rows["length"]
-        return rows.drop(columns="batch")
+        return rows.drop(columns=["batch", "row"])
 
-    batched = pieces.withColumn("batch", F.pmod(F.xxhash64("doc_id", "start", "ids_crc32"), F.lit(count)))
+    batched = pieces.withColumn("batch", F.pmod(F.xxhash64("row"), F.lit(count)))
     return batched.groupBy("batch").applyInPandas(deal, "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long")

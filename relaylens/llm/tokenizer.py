@@ -300,12 +300,12 @@ def load(path: str) -> Automaton:
         return Automaton.compile(json.load(file))
 
 
-def _codec(frame: DataFrame, path: str):
+def compiled(frame: DataFrame, path: str):
     """Compile once on the driver; tasks get the tables, whose size the vocabulary bounds."""
     return frame.sparkSession.sparkContext.broadcast(vars(load(path)))
 
 
-def _shared(automaton) -> Codec:
+def codec_of(automaton) -> Codec:
     """The codec of this worker process; it keeps the words it knows from task to task."""
     held = automaton.value
     if "codec" not in held:
@@ -319,10 +319,10 @@ def _lists(ids: np.ndarray, at: np.ndarray) -> pa.Array:
 
 def encode(documents: DataFrame, path: str) -> DataFrame:
     """``doc_id`` and ``ids array<int>`` of every text; a null text has no ids. Other columns are not read."""
-    automaton = _codec(documents, path)
+    automaton = compiled(documents, path)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = _shared(automaton)
+        codec = codec_of(automaton)
         for batch in slices(batches, "text", 2 << 20):
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), _lists(*codec.encode(batch.column("text").to_pylist()))], names=["doc_id", "ids"])
 
@@ -331,10 +331,10 @@ def encode(documents: DataFrame, path: str) -> DataFrame:
 
 def decode(encoded: DataFrame, path: str) -> DataFrame:
     """``doc_id`` and ``text`` of every row of ids; null ids give an empty text."""
-    automaton = _codec(encoded, path)
+    automaton = compiled(encoded, path)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = _shared(automaton)
+        codec = codec_of(automaton)
         for batch in batches:
             ids = batch.column("ids")
             at = np.concatenate([[0], np.cumsum(ids.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))]).astype(np.int64)
@@ -351,10 +351,10 @@ def round_trip_digests(documents: DataFrame, path: str) -> DataFrame:
     ``decoded_sha256`` of the decoded text.  A null text counts as empty; each row
     of a repeated ``doc_id`` is its own; other columns are not read.
     """
-    automaton = _codec(documents, path)
+    automaton = compiled(documents, path)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = _shared(automaton)
+        codec = codec_of(automaton)
         for batch in slices(batches, "text", 2 << 20):
             ids, at = codec.encode(batch.column("text").to_pylist())
             raw = memoryview(ids.astype("<u4").tobytes())

@@ -6,6 +6,8 @@ import hashlib
 import math
 import random
 import re
+import time
+import zlib
 
 import numpy as np
 import pytest
@@ -140,6 +142,19 @@ def test_packing_fills_windows_and_loses_no_token(documents, empty):
     assert packing.pack(empty, tokenizer_file()).count() == 0
 
 
+def test_packed_pieces_equal_the_library(spark):
+    """Every id lies in one piece, also for a very long run of spaces and many equal rows."""
+    library = Tokenizer.from_file(tokenizer_file())
+    rows = [(1, " " * 300_000 + "x"), (2, "ab " * 3000), (3, None), *[(4, "The same made-up row.")] * 20_000]
+    pieces = packing.pack(spark.createDataFrame(rows, "doc_id long, text string").repartition(4), tokenizer_file()).toPandas()
+    for doc, text in {i: t or "" for i, t in rows}.items():
+        ids = np.array([*library.encode(text, add_special_tokens=False).ids, 0], "<u4")
+        own = pieces[pieces["doc_id"] == doc]
+        assert (own["doc_tokens"] == len(ids)).all() and own["length"].sum() == len(ids) * sum(i == doc for i, _ in rows)
+        assert all(zlib.crc32(ids[r.start : r.start + r.length]) == r.ids_crc32 for r in own.drop_duplicates(["start", "length", "ids_crc32"]).itertuples())
+    assert pieces.groupby("sequence_id")["length"].sum().max() <= 1024
+
+
 def test_fingerprints(spark, documents, empty):
     found = fingerprints.edited_fingerprints(documents).collect()
     by_text: dict = {}
@@ -215,6 +230,26 @@ def test_template_within_articles(spark):
     assert page_texts(spark, pages + copies) == [f"Salt\n\nText not {i}\n\nsalt\n\n{i}\n\nShown on all pages\n\nin full" for i in range(8)] + ["Copied"] * 8
 
 
+def test_common_sentences_are_no_template(spark):
+    """A paragraph that a third of the articles share stays; a notice that all of them show goes."""
+    common = "<p>A common sentence.</p>"
+    pages = [f"<article><p>Text {i}</p>{common if i % 3 == 0 else ''}<p>Made-up notice</p></article>" for i in range(24)]
+    assert page_texts(spark, pages) == [f"Text {i}" + "\n\nA common sentence." * (i % 3 == 0) for i in range(24)]
+
+
+def test_comments_and_line_breaks():
+    comments = "<article class='comment'><p>no</p></article><div class='comment odd'>no</div>"
+    assert main_text.main_text(f"<main><p>a<br>b<code><span class='token comment'># c</span></code></p>{comments}</main>") == "a b# c"
+
+
+def test_deep_nesting_is_read_in_linear_time():
+    deep = "<div>a" * 16_000
+    began = time.process_time()
+    elements, _ = main_text.parse(deep + "</div>" * 16_000)
+    assert len({x.subtree for x in elements}) == 16_000 and time.process_time() - began < 2
+    assert len({x.subtree for x in main_text.parse("<ul><li><b>x </b><li><b>x</b></li></ul>")[0] if x.tag == "b"}) == 1
+
+
 def test_words_in_attributes_keep_article_text():
     inner = "<section id='related-work'><h2 id=social-history>A</h2><p class='notice'><a title='x hidden' href=\"/hidden-gems\">b</a></p></section>"
     beside = "<p hidden>no</p><p id=x class='wide related-posts'>no</p><div role=navigation>no</div><p aria-hidden='true'>no</p>"
