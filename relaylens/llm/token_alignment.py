@@ -29,7 +29,7 @@ from relaylens.llm.tables import slices, written
 from relaylens.llm.tokenizer import Automaton, Codec, Numbers, spread
 
 LOOKED_UP = 1 << 20  # links that every task knows, at most
-_KNOWN = 1_000_000  # windows a worker remembers
+_KNOWN = 400_000  # windows a worker remembers
 _SPACE = 0x20
 
 _ALIGNED = "row long, doc_id long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, pairs array<long>, times array<int>"
