@@ -24,7 +24,8 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Rows are told apart by all their columns, as a ``doc_id`` may be missing or stand for several texts.
     """
-    rows = docs.withColumn("row", F.xxhash64(*docs.columns))
+    missing = [F.col(c).isNull() for c in docs.columns]  # the hash itself skips nulls
+    rows = docs.withColumn("row", F.xxhash64(*docs.columns, *missing))
     repeated = written(rows.groupBy("row").count().where("count > 1").select("row"), "repeated_rows")
     rows = rows.join(repeated, "row", "left_anti").unionByName(rows.join(repeated, "row", "left_semi").dropDuplicates(["row"]))
     groups = similar_texts.similar_documents(rows.select(F.col("row").alias("doc_id"), "text")).select(F.col("doc_id").alias("row"), "group_id")
