@@ -64,6 +64,52 @@ def landed_in(df: DataFrame, period: dt.datetime, unit: str = "hour") -> DataFra
 DEPOSIT_KEY = ["origin_chain_id", "deposit_id"]
 
 
+def relay_layout(chain: str, ids: int = 50_000) -> dict[str, str]:
+    """Folders by origin chain and range of deposit ids.  Ids count up, so a landed batch belongs to few of them."""
+    return {"part_chain": chain, "part_ids": f"deposit_id div {ids}"}
+
+
+#: How the logs and facts of relays are laid out.
+RELAY_LAYOUTS = {
+    "fills": relay_layout("origin_chain_id"),
+    "deposits": relay_layout("chain_id"),
+    "deposit_matches": relay_layout("chain_id"),
+    "facts": relay_layout("origin_chain_id"),
+}
+
+
+def touched_logs(store: TableStore, new_fills: DataFrame | None, new_deposits: DataFrame | None, deposits: str = "deposit_matches") -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The relays that a landed batch touches or that still wait, and all their stored fills and deposits."""
+    touched = [t.select(*DEPOSIT_KEY) for t in (new_fills, store.read("waiting_relays")) if t is not None]
+    if new_deposits is not None:
+        touched.append(new_deposits.select(F.col("chain_id").alias("origin_chain_id"), "deposit_id"))
+    touched = store.replace("touched_relays", reduce(DataFrame.union, touched).distinct())
+    origins = touched.withColumnRenamed("origin_chain_id", "chain_id")
+    fills = store.near("fills", touched).join(touched, DEPOSIT_KEY, "left_semi")
+    return touched, fills, store.near(deposits, origins).join(origins, ["chain_id", "deposit_id"], "left_semi")
+
+
+def store_touched_facts(store: TableStore, touched: DataFrame, fills: DataFrame, found: DataFrame, registry: DataFrame) -> int:
+    """Replace the facts of touched relays by those ``found``, and keep relays without one waiting."""
+    found = store.replace("touched_facts", found)
+    if not store.exists("facts"):
+        store.replace("facts", found.limit(0))
+    stored = store.near("facts", touched)
+    same = found.select(*RELAY_KEY, F.struct(*found.columns).alias("now"))
+    revised = stored.join(touched, DEPOSIT_KEY, "left_semi").select(*RELAY_KEY, F.struct(*found.columns).alias("before")).join(same, RELAY_KEY, "left")
+    revised = revised.where(~F.col("before").eqNullSafe(F.col("now"))).select(*RELAY_KEY)
+    if not revised.isEmpty():
+        store.rewrite("facts", stored, stored.join(revised, RELAY_KEY, "left_anti").select(*found.columns))
+    added = store.append_new("facts", found, RELAY_KEY)
+
+    waiting = enrich.winning_fills(fills).join(found, RELAY_KEY, "left_anti")
+    allowed = canonical.small_side(canonical.allowed_tokens(registry))
+    for side in ("input_token", "output_token"):
+        waiting = waiting.join(allowed.withColumnRenamed("token_address", side), side, "left_semi")
+    store.replace("waiting_relays", waiting.select(*RELAY_KEY))
+    return added
+
+
 def enrich_landed(
     store: TableStore,
     new_fills: DataFrame | None,
@@ -81,29 +127,11 @@ def enrich_landed(
     chosen anew from all that landed so far, so a lower log that lands late replaces or
     withdraws the stored fact.  Winning fills of allowed tokens without a fact keep waiting.
     """
-    fills, deposits = store.read("fills"), store.read("deposit_matches")
-    if fills is None or deposits is None:
+    if not (store.exists("fills") and store.exists("deposit_matches")):
         return 0
-    touched = [t.select(*DEPOSIT_KEY) for t in (new_fills, store.read("waiting_relays")) if t is not None]
-    if new_deposits is not None:
-        touched.append(new_deposits.select(F.col("chain_id").alias("origin_chain_id"), "deposit_id"))
-    touched = store.replace("touched_relays", reduce(DataFrame.union, touched).distinct())
-
-    fills = fills.join(touched, DEPOSIT_KEY, "left_semi")
-    deposits = deposits.join(touched.withColumnRenamed("origin_chain_id", "chain_id"), ["chain_id", "deposit_id"], "left_semi")
-    found = store.replace("touched_facts", enrich.enrich_relays(fills, deposits, txs, blocks, prices, registry, as_of))
-    stored = store.read("facts", found.schema)
-    revised = stored.join(touched, DEPOSIT_KEY, "left_semi").subtract(found).select(*RELAY_KEY)
-    if not revised.isEmpty():
-        store.replace("facts", stored.join(revised, RELAY_KEY, "left_anti").select(*found.columns))
-    added = store.append_new("facts", found, RELAY_KEY)
-
-    waiting = enrich.winning_fills(fills).join(found, RELAY_KEY, "left_anti")
-    allowed = canonical.small_side(canonical.allowed_tokens(registry))
-    for side in ("input_token", "output_token"):
-        waiting = waiting.join(allowed.withColumnRenamed("token_address", side), side, "left_semi")
-    store.replace("waiting_relays", waiting.select(*DEPOSIT_KEY).distinct())
-    return added
+    touched, fills, deposits = touched_logs(store, new_fills, new_deposits)
+    found = enrich.enrich_relays(fills, deposits, txs, blocks, prices, registry, as_of)
+    return store_touched_facts(store, touched, fills, found, registry)
 
 
 def store_deposit_matches(store: TableStore, deposits: DataFrame) -> int:
@@ -131,7 +159,7 @@ def enrich_relays_incremental(spark: SparkSession, root: str, unit: str = "week"
     ``date_trunc`` unit ("hour" for the hourly schedule).
     """
     t = RelayTables(spark, root)
-    store = TableStore(spark, run_dir(spark, "incremental_facts"))
+    store = TableStore(spark, run_dir(spark, "incremental_facts"), RELAY_LAYOUTS)
     fills, deposits = t.relay_fills, t.relay_deposits
     for period in landing_batches(fills, deposits, unit=unit):
         incremental_run(store, t, landed_in(fills, period, unit), landed_in(deposits, period, unit))
@@ -194,7 +222,7 @@ def hourly_collection(spark: SparkSession, root: str, unit: str = "week") -> Dat
     ``unit`` is any ``date_trunc`` unit ("hour" for the hourly schedule).
     """
     t = RelayTables(spark, root)
-    store = TableStore(spark, run_dir(spark, "hourly_collection"))
+    store = TableStore(spark, run_dir(spark, "hourly_collection"), RELAY_LAYOUTS)
     store.replace("cursors", t.sync_cursors)
     fills, deposits = t.relay_fills, t.relay_deposits
     for period in landing_batches(fills, deposits, unit=unit):

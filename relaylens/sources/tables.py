@@ -126,6 +126,7 @@ SCHEMAS: dict[str, T.StructType] = {
     ),
     "node_replies": _schema(("chain_id", L), ("kind", S), ("body", S), ("landed_at", TS)),
     "fee_replies": _schema(("request", S), ("deposit_id", L), ("status", T.IntegerType()), ("body", S), ("landed_at", TS)),
+    "event_records": _schema(("chain_id", L), ("line", S), ("landed_at", TS)),
     "price_replies": _schema(("symbol", S), ("body", S), ("landed_at", TS)),
 }
 

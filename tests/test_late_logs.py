@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import pytest
+
 from relaylens.operators import ingest
-from relaylens.plans.runs import enrich_landed, store_deposit_matches
+from relaylens.plans.runs import RELAY_LAYOUTS, enrich_landed, relay_layout, store_deposit_matches
 from relaylens.sources.store import TableStore
 from tests.conftest import T0, addr, dec, make, txh
 
 
-def test_late_logs_revise_stored_facts(spark, scratch):
+@pytest.mark.parametrize("layouts", [{}, RELAY_LAYOUTS, {t: relay_layout(x["part_chain"], 2) for t, x in RELAY_LAYOUTS.items()}], ids=["flat", "folders", "small folders"])
+def test_late_logs_revise_stored_facts(spark, scratch, layouts):
     # made-up relays for the test
     def fill(deposit, block, relayer, token=1):
         return dict(chain_id=1, origin_chain_id=10, deposit_id=deposit, input_token=addr(token), output_token=addr(2), input_amount=dec(10),
@@ -21,7 +24,7 @@ def test_late_logs_revise_stored_facts(spark, scratch):
     blocks = make(spark, "chain_blocks", [dict(chain_id=c, block_number=b, block_timestamp=T0, gas_used=1, gas_limit=1) for c in (1, 10) for b in range(40)])
     prices = make(spark, "token_prices", [dict(token_address=addr(t), symbol="USDC", price_date=T0.date(), price_usd=dec(1)) for t in (1, 2, 9)])
     registry = make(spark, "token_registry", [dict(token_address=addr(t), chain_id=1, symbol="USDC", decimals=6, allowed=t != 9) for t in (1, 2, 9)])
-    store = TableStore(spark, scratch)
+    store = TableStore(spark, scratch, layouts)
     store_deposit_matches(store, deposits)
 
     def run(*fills):
@@ -31,7 +34,7 @@ def test_late_logs_revise_stored_facts(spark, scratch):
         return {r.deposit_id: r.relayer for r in store.read("facts").collect()}
 
     assert run(fill(1, 30, 7), fill(2, 30, 7), fill(4, 30, 7)) == {1: addr(7), 2: addr(7)}
-    assert [tuple(r) for r in store.read("waiting_relays").collect()] == [(10, 4)]
+    assert [tuple(r) for r in store.read("waiting_relays").select("origin_chain_id", "deposit_id").collect()] == [(10, 4)]
     # A lower fill of relay 1 lands late, and one of a token that is not allowed for relay 2.
     assert run(fill(1, 25, 8), fill(2, 25, 8, token=9), fill(3, 25, 8)) == {1: addr(8), 3: addr(8)}
     assert run(fill(1, 25, 8)) == {1: addr(8), 3: addr(8)}
