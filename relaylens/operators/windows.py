@@ -10,10 +10,11 @@ be recomputed after an executor loss.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from relaylens.operators.canonical import BROADCAST_MAX_ROWS, small_side
+from relaylens.session import run_dir
 
 
 def value_slices(df: DataFrame, column: str, slices: int, rel_error: float = 0.001) -> list[float]:
@@ -60,41 +61,65 @@ def running_sum(
     )
 
 
-def exact_percentiles(df: DataFrame, keys: list[str], value: str, probs: list[float], slices: int = 64) -> DataFrame:
+def _magnitude_range(v: Column) -> Column:
+    """A number that grows with ``v``: 64 ranges of values for each doubling of their size."""
+    size = F.floor(F.log2(F.abs(v)) * 64) + 70_000  # the smallest double has a logarithm of -1074
+    return F.when(v == 0, 0).otherwise(F.signum(v).cast("long") * size)
+
+
+def exact_percentiles(df: DataFrame, keys: list[str], value: str, probs: list[float], few: int = 1_000_000) -> DataFrame:
     """Exact percentiles of ``value`` per group, interpolated linearly between
     the two nearest ranks at position p (n - 1), as ``percentile`` does.
 
-    ``percentile`` keeps a group's values in one aggregation buffer.  Here equal
-    values are counted first, before any shuffle, and the ranks that a value holds
-    come from a sliced running sum of these counts, so a large group is ranked
-    across many tasks and a frequent value is one row.  Only the at most two values
-    per percentile that the interpolation needs are then looked up.  Returns one row per group and
-    percentile index ``i`` (position in ``probs``) with the value ``q``.
+    ``percentile`` keeps a group's values in one aggregation buffer.  Here the ranks are
+    found by narrowing.  Values are counted by range, before any shuffle; only the
+    ranges that hold a wanted rank are looked at again, and cut finer until none has more
+    than ``few`` values, unless these are all equal.  Only the distinct values of
+    these last ranges are shuffled and ranked.  NULLs are left out; values are finite.
+    Returns one row per group and percentile index ``i`` (position in ``probs``) with the value ``q``.
     """
-    v = df.select(*keys, F.col(value).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
-    v = v.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c"))
-    counts = v.groupBy(*keys).agg(F.sum("_c").alias("_n"))
-    # One count of the groups bounds every side table below.
-    groups = counts.count()
-    ranked = running_sum(v, keys, ["_v"], "_c", "_last", slices, groups)
-    pos = F.col("_u") * (F.col("_n") - 1)
-    wanted = (
-        counts.select(*keys, "_n", F.posexplode(F.array(*[F.lit(float(p)) for p in probs])).alias("i", "_u"))
-        .withColumn("_pos", pos)
-        .withColumn("_lo", F.floor("_pos").cast("long"))
-        .withColumn("_hi", F.ceil("_pos").cast("long"))
-    )
-    ranks = wanted.select(*keys, F.explode(F.array(F.col("_lo") + 1, F.col("_hi") + 1)).alias("_rank")).distinct()
-    rank_side = F.broadcast(ranks) if groups * 2 * len(probs) <= BROADCAST_MAX_ROWS else ranks
-    holds = (F.col("_rank") <= F.col("_last")) & (F.col("_rank") > F.col("_last") - F.col("_c"))
-    at = ranked.join(rank_side, keys).where(holds).select(*keys, "_rank", "_v")
-    lo = at.select(*keys, (F.col("_rank") - 1).alias("_lo"), F.col("_v").alias("_vlo"))
-    hi = at.select(*keys, (F.col("_rank") - 1).alias("_hi"), F.col("_v").alias("_vhi"))
-    q = F.when(F.col("_lo") == F.col("_hi"), F.col("_vlo")).otherwise(
-        (F.col("_hi") - F.col("_pos")) * F.col("_vlo") + (F.col("_pos") - F.col("_lo")) * F.col("_vhi")
-    )
-    return (
-        wanted.join(lo, [*keys, "_lo"])
-        .join(hi, [*keys, "_hi"])
-        .select(*keys, F.col("i").cast("int").alias("i"), q.alias("q"))
-    )
+    spark = df.sparkSession
+    v = F.col("_v")
+    inner = [*keys, "_start"]  # a range is named by the rank, from 0, of its first value in the group
+    values = df.select(*keys, F.lit(0).cast("long").alias("_start"), F.col(value).cast("double").alias("_v")).where(v.isNotNull())
+    values = values.withColumn("_part", _magnitude_range(v))
+    wanted = None
+    while True:
+        parts = values.groupBy(*inner, "_part").agg(F.count(F.lit(1)).alias("_size"), F.min(v).alias("_low"), F.max(v).alias("_high"))
+        whole = Window.partitionBy(*inner)
+        if wanted is None:
+            places = [F.lit(float(p)) * (F.col("_n") - 1) for p in probs]
+            ranks = F.array_distinct(F.array(*[end(p).cast("long") for p in places for end in (F.floor, F.ceil)]))
+            parts = parts.withColumn("_n", F.sum("_size").over(whole)).withColumn("_ranks", ranks)
+        else:
+            parts = parts.join(wanted, inner)
+        before = F.sum("_size").over(whole.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))
+        parts = parts.withColumn("_first", F.col("_start") + F.coalesce(before, F.lit(0)))
+        inside = F.filter("_ranks", lambda r: (r >= F.col("_first")) & (r < F.col("_first") + F.col("_size")))
+        path = run_dir(spark, "percentile_ranges")
+        parts.withColumn("_ranks", inside).where(F.size("_ranks") > 0).write.parquet(path)
+        parts = spark.read.parquet(path)
+
+        mixed = F.when(F.col("_low") < F.col("_high"), F.col("_size"))
+        n_parts, largest = parts.agg(F.count(F.lit(1)), F.max(mixed)).first()
+        side = F.broadcast if n_parts <= BROADCAST_MAX_ROWS else (lambda frame: frame)
+        found = side(parts.select(*inner, "_part", "_first", "_low", "_high"))
+        values = values.select(*inner, "_part", "_v").join(found, [*inner, "_part"])
+        values = values.select(*keys, F.col("_first").alias("_start"), "_v", "_low", "_high")
+        wanted = side(parts.select(*keys, F.col("_first").alias("_start"), "_n", "_ranks"))
+        if (largest or 0) <= few:
+            break
+        share = (v - F.col("_low")) / (F.col("_high") - F.col("_low"))
+        values = values.withColumn("_part", F.when(F.col("_low") < F.col("_high"), F.floor(share * 1024)).otherwise(0))
+
+    counts = values.groupBy(*inner, "_v").agg(F.count(F.lit(1)).alias("_size"))
+    upto = Window.partitionBy(*inner).orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    counts = counts.withColumn("_end", F.col("_start") + F.sum("_size").over(upto)).join(wanted, inner)
+    held = F.filter("_ranks", lambda r: (r >= F.col("_end") - F.col("_size")) & (r < F.col("_end")))
+    found = counts.select(*keys, "_n", "_v", F.explode(held).alias("_rank")).groupBy(*keys, "_n")
+    found = found.agg(F.map_from_entries(F.collect_list(F.struct("_rank", "_v"))).alias("_at"))  # two ranks a percentile at most
+    found = found.select(*keys, "_n", "_at", F.posexplode(F.array(*[F.lit(float(p)) for p in probs])).alias("i", "_p"))
+    place = F.col("_p") * (F.col("_n") - 1)
+    low, high = F.floor(place).cast("long"), F.ceil(place).cast("long")
+    between = (high - place) * F.col("_at")[low] + (place - low) * F.col("_at")[high]
+    return found.select(*keys, "i", F.when(low == high, F.col("_at")[low]).otherwise(between).alias("q"))

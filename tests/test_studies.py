@@ -278,9 +278,10 @@ def test_exact_percentiles_equal_percentile_aggregate(spark):
     rows = [(g, rng.choice([rng.random(), 0.5, 0.25])) for g, size in enumerate((1, 2, 5000)) for _ in range(size)]
     df = spark.createDataFrame(rows + [(0, None)], "g long, x double")
     probs = [0.01, 0.25, 0.5, 0.75, 0.99]
-    got = {(r.g, r.i): r.q for r in exact_percentiles(df, ["g"], "x", probs).collect()}
     want = df.groupBy("g").agg(F.percentile("x", F.array(*[F.lit(p) for p in probs])).alias("qs")).collect()
-    assert len(got) == 15
-    for r in want:
-        for i, q in enumerate(r.qs):
-            assert got[(r.g, i)] == pytest.approx(q, abs=1e-12)
+    for few in (1_000_000, 3):  # ranked in the first ranges, and after cutting these finer
+        got = {(r.g, r.i): r.q for r in exact_percentiles(df, ["g"], "x", probs, few).collect()}
+        assert len(got) == 15
+        for r in want:
+            for i, q in enumerate(r.qs):
+                assert got[(r.g, i)] == pytest.approx(q, abs=1e-12)
