@@ -1,13 +1,16 @@
-"""Fill latency of the leading relayers: daily means, interquartile fences and inliers."""
+"""Fill latency: daily means, interquartile fences and inliers of the leading relayers, and
+what a relayer of a given speed could still win.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from relaylens import settings
 from relaylens.functions.columns import COMBO
 from relaylens.operators.canonical import small_side
-from relaylens.operators.enrich import FACTS_SQL
+from relaylens.operators.enrich import FACTS_SQL, profit
 from relaylens.operators.relayers import LEADERBOARD_SQL
 from relaylens.operators.routes import with_combo
 from relaylens.operators.windows import exact_percentiles
@@ -96,6 +99,24 @@ def approx_latency_fences(rows: DataFrame, accuracy: int = 10000) -> DataFrame:
     return fences.join(inliers, LEADER_KEY).select(*LEADER_KEY, "q1", "q3", "lo", "hi", "n", "n_inliers")
 
 
+def speed_curve(facts: DataFrame, gas_token_usd: float = settings.GAS_TOKEN_USD) -> DataFrame:
+    """Per combination and fill time in seconds: the profitable orders that took at least so long.
+
+    These are the orders a new relayer of that speed could have won.  Orders reserved for one relayer are left out.
+    Orders are summed by their seconds first, so the running sums cover distinct times, not orders.
+    """
+    nobody = "0x" + "0" * 40
+    times = (
+        with_combo(facts)
+        .withColumn("profit", profit(gas_token_usd))
+        .where((F.col("profit") > 0) & (F.col("exclusive_relayer") == nobody))
+        .groupBy(*COMBO, F.col("relay_time").alias("seconds"))
+        .agg(F.count("*").alias("orders"), F.sum("output_amount_usd").alias("volume_usd"), F.sum("profit").alias("profit_usd"))
+    )
+    slower = Window.partitionBy(*COMBO).orderBy(F.desc("seconds")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return times.select(*COMBO, "seconds", *[F.sum(c).over(slower).alias(c) for c in ("orders", "volume_usd", "profit_usd")])
+
+
 # Reference SQL (DuckDB, landed tables as views under their names); the tests
 # compare the Spark jobs with it.
 
@@ -136,3 +157,18 @@ SELECT origin_chain_id, destination_chain_id, input_symbol, output_symbol, amoun
   avg(CASE WHEN inlier THEN relay_time END) AS avg_inlier_time, count(*) FILTER (WHERE inlier) AS n_inliers
 FROM ({_FENCED_SQL}) GROUP BY ALL
 """
+
+SPEED_CURVE_SQL = f"""
+WITH facts AS ({FACTS_SQL}),
+rows AS (
+  SELECT *, input_amount_usd - output_amount_usd - gas_fee * 2700 AS profit,
+    CASE WHEN input_amount_usd < 1000 THEN '0-1k' WHEN input_amount_usd < 10000 THEN '1k-10k'
+         WHEN input_amount_usd < 100000 THEN '10k-100k' ELSE '100k+' END AS amount_range
+  FROM facts
+  WHERE input_amount_usd - output_amount_usd - gas_fee * 2700 > 0 AND exclusive_relayer = '0x' || repeat('0', 40))
+SELECT DISTINCT origin_chain_id, destination_chain_id, input_symbol, output_symbol, amount_range, relay_time AS seconds,
+  count(*) OVER slower AS orders, sum(output_amount_usd) OVER slower AS volume_usd, sum(profit) OVER slower AS profit_usd
+FROM rows
+WINDOW slower AS (PARTITION BY origin_chain_id, destination_chain_id, input_symbol, output_symbol, amount_range
+                  ORDER BY relay_time DESC RANGE UNBOUNDED PRECEDING)
+"""

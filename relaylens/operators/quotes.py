@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from relaylens import settings
-from relaylens.functions.columns import ROUTE, RELAY_KEY, decimal_digits_exponent, power_of_ten_text, size_band
+from relaylens.functions.columns import COMBO, ROUTE, RELAY_KEY, decimal_digits_exponent, power_of_ten_text, safe_div, size_band
 from relaylens.operators.canonical import first_by, small_side
 from relaylens.operators.enrich import FACTS_SQL, as_of_date, winning_fills
-from relaylens.operators.routes import TARGETS_SQL
+from relaylens.operators.routes import TARGETS_SQL, with_combo
+from relaylens.operators.windows import last_before
 
 QUOTE_COLUMNS = [
     "timestamp",
@@ -207,6 +208,39 @@ def hourly_fee_levels(history: DataFrame) -> DataFrame:
     )
 
 
+def paid_vs_quoted_fees(facts: DataFrame, fills: DataFrame, probes: DataFrame) -> DataFrame:
+    """Per combination: the fees users paid, next to those quoted last before their deposits.
+
+    A relay's quote is the latest valid probe, at its deposit time or before, for its chains and tokens and the
+    power of ten below its raw output amount.  Relays without one count as orders only.
+    Relays and probes are laid out in order of time, by the hour, so a busy lane is searched by many tasks.
+    """
+    lane = ["origin_chain_id", "destination_chain_id", "input_token", "output_token", "size"]
+    raw = winning_fills(fills).select(*RELAY_KEY, F.col("output_amount").alias("raw_out"))
+    size = F.when(F.col("raw_out") > 0, power_of_ten_text(decimal_digits_exponent("raw_out"))).otherwise("0")
+    spread = F.col("input_amount_usd") - F.col("output_amount_usd")
+    relays = with_combo(facts).join(raw, RELAY_KEY).withColumns({"size": size, "paid": spread, "time": F.col("deposit_block_time")})
+    relays = relays.select(*lane, "input_symbol", "output_symbol", "amount_range", "time", "paid", "output_amount_usd", F.lit(1).alias("is_relay"))
+
+    asked = valid_probes(probes).withColumns({"input_token": F.lower("input_token"), "output_token": F.lower("output_token")})
+    asked = asked.withColumns({"size": F.col("amount").cast("string"), "time": F.col("timestamp")}).where("amount > 0")
+    asked = asked.groupBy(*lane, "time").agg(F.min("total_relay_fee_pct").cast("double").alias("fee")).withColumn("is_relay", F.lit(0))
+
+    rows = relays.unionByName(asked, allowMissingColumns=True).withColumn("hour", F.date_trunc("hour", "time"))
+    rows = last_before(rows, lane, "hour", ["time", "is_relay"], "fee", "quote").where("is_relay = 1")
+    quoted = F.col("quote").isNotNull()
+    return (
+        rows.groupBy(*COMBO)
+        .agg(
+            F.count("*").alias("orders"),
+            F.count_if(quoted).alias("quoted"),
+            F.sum(F.when(quoted, F.col("paid")).otherwise(0.0)).alias("paid_usd"),
+            F.sum(F.when(quoted, F.col("output_amount_usd") * F.col("quote") / 1e18).otherwise(0.0)).alias("quoted_usd"),
+        )
+        .withColumn("paid_ratio", safe_div("paid_usd", "quoted_usd"))
+    )
+
+
 # Reference SQL (DuckDB, landed tables as views under their names); the tests
 # compare the Spark jobs with it.
 
@@ -316,3 +350,31 @@ SELECT destination_chain_id, origin_chain_id, output_token, input_token, band,
   || '&originChainId=' || origin_chain_id || '&amount=' || amount || '&quoteTimestamp=1730419200&skipAmountLimit=true' AS request
 FROM ({QUOTE_PROBE_SIZES_SQL})
 """
+
+PAID_VS_QUOTED_FEES_SQL = f"""
+WITH facts AS ({FACTS_SQL}),
+raw AS (
+  SELECT origin_chain_id, chain_id AS destination_chain_id, deposit_id, output_amount AS raw_out FROM (
+    SELECT *, row_number() OVER (PARTITION BY origin_chain_id, chain_id, deposit_id
+                                 ORDER BY block_number, lower(transaction_hash), log_index, landed_at NULLS LAST) AS rn
+    FROM relay_fills) WHERE rn = 1),
+rows AS (
+  SELECT f.*, CASE WHEN raw_out > 0 THEN '1' || repeat('0', length(CAST(raw_out AS VARCHAR)) - 1) END AS size,
+    CASE WHEN input_amount_usd < 1000 THEN '0-1k' WHEN input_amount_usd < 10000 THEN '1k-10k'
+         WHEN input_amount_usd < 100000 THEN '10k-100k' ELSE '100k+' END AS amount_range
+  FROM facts f JOIN raw USING (origin_chain_id, destination_chain_id, deposit_id)),
+probes AS (
+  SELECT origin_chain_id, destination_chain_id, lower(input_token) AS input_token, lower(output_token) AS output_token,
+    CAST(amount AS VARCHAR) AS size, timestamp AS asked, CAST(min(total_relay_fee_pct) AS DOUBLE) AS fee
+  FROM hourly_quotes WHERE timestamp IS NOT NULL AND total_relay_fee_pct IS NOT NULL GROUP BY ALL),
+q AS (
+  SELECT r.*, p.fee FROM rows r ASOF LEFT JOIN probes p
+    ON r.origin_chain_id = p.origin_chain_id AND r.destination_chain_id = p.destination_chain_id
+    AND r.input_token = p.input_token AND r.output_token = p.output_token AND r.size = p.size AND r.deposit_block_time >= p.asked)
+SELECT origin_chain_id, destination_chain_id, input_symbol, output_symbol, amount_range, count(*) AS orders, count(fee) AS quoted,
+  coalesce(sum(input_amount_usd - output_amount_usd) FILTER (WHERE fee IS NOT NULL), 0) AS paid_usd,
+  coalesce(sum(output_amount_usd * fee / 1e18), 0) AS quoted_usd,
+  coalesce(sum(input_amount_usd - output_amount_usd) FILTER (WHERE fee IS NOT NULL), 0)
+    / nullif(coalesce(sum(output_amount_usd * fee / 1e18), 0), 0) AS paid_ratio
+FROM q GROUP BY ALL
+"""

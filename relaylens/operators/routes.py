@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from relaylens import settings
@@ -42,10 +42,13 @@ def daily_combo_stats(facts: DataFrame, gas_token_usd: float = settings.GAS_TOKE
     )
 
 
-def combo_stats(daily: DataFrame) -> DataFrame:
-    """Per combination: unweighted means of the daily statistics over active days."""
+def combo_stats(daily: DataFrame, *within: str) -> DataFrame:
+    """Per combination: unweighted means of the daily statistics over active days.
+
+    Columns named in ``within`` split the combinations further.
+    """
     return (
-        daily.groupBy(*COMBO)
+        daily.groupBy(*within, *COMBO)
         .agg(
             F.avg("daily_volume_usd").alias("avg_daily_volume_usd"),
             F.avg("daily_total_profit_usd").alias("avg_daily_profit_usd"),
@@ -57,6 +60,7 @@ def combo_stats(daily: DataFrame) -> DataFrame:
         .withColumn("daily_roi", safe_div("avg_daily_profit_usd", "avg_daily_volume_usd"))
         .withColumn("annual_roi", F.col("daily_roi") * 365)
         .select(
+            *within,
             *COMBO,
             "avg_daily_volume_usd",
             "avg_daily_profit_usd",
@@ -70,7 +74,7 @@ def combo_stats(daily: DataFrame) -> DataFrame:
     )
 
 
-def _screen(stats: DataFrame, min_volume: float, min_count: float | None) -> DataFrame:
+def _worth_serving(min_volume: float, min_count: float | None) -> Column:
     cond = (
         (F.col("annual_roi") > 0)
         & (F.col("amount_range") != settings.SIZE_BANDS[-1])
@@ -78,7 +82,11 @@ def _screen(stats: DataFrame, min_volume: float, min_count: float | None) -> Dat
     )
     if min_count is not None:
         cond = cond & (F.col("avg_daily_transaction_count") > min_count)
-    return stats.filter(cond)
+    return cond
+
+
+def _screen(stats: DataFrame, min_volume: float, min_count: float | None) -> DataFrame:
+    return stats.filter(_worth_serving(min_volume, min_count))
 
 
 def capital_metrics(stats: DataFrame) -> DataFrame:
@@ -144,6 +152,45 @@ def select_targets_all_time(
     )
 
 
+def target_selection_backtest(
+    facts: DataFrame,
+    as_of=settings.AS_OF,
+    lookback_days: int = 8,
+    horizon_days: int = 7,
+    min_volume: float = settings.MIN_DAILY_VOLUME_USD,
+    gas_token_usd: float = settings.GAS_TOKEN_USD,
+) -> DataFrame:
+    """What the target screen would have chosen on each past date, and what came of it.
+
+    A choice sees the ``lookback_days`` dates before it; its outcome is what the combination
+    earned on the choice date and after, ``horizon_days`` dates in all.  The last choice is the one whose
+    outcome ends before ``as_of``.  Facts are summed by day first; only these sums are copied to the dates they count for.
+    """
+    daily = daily_combo_stats(facts, gas_token_usd)
+    last_choice = F.lit(as_of_date(as_of) - dt.timedelta(days=horizon_days))
+
+    def for_dates(first: int, last: int) -> DataFrame:
+        dates = F.sequence(F.date_add("fill_date", first), F.date_add("fill_date", last))
+        return daily.withColumn("choice_date", F.explode(dates)).where(F.col("choice_date") <= last_choice)
+
+    past = combo_stats(for_dates(1, lookback_days), "choice_date").select(
+        "choice_date",
+        *COMBO,
+        F.col("avg_daily_profit_usd").alias("past_daily_profit_usd"),
+        F.coalesce(_worth_serving(min_volume, None), F.lit(False)).alias("chosen"),
+    )
+    outcome = {
+        "next_profit_usd": F.sum("daily_total_profit_usd"),
+        "next_volume_usd": F.sum("daily_volume_usd"),
+        "next_count": F.sum("transaction_count"),
+    }
+    after = for_dates(1 - horizon_days, 0).groupBy("choice_date", *COMBO).agg(*[v.alias(n) for n, v in outcome.items()])
+    # Grouped, not joined: a combination may lack a symbol.
+    both = past.unionByName(after, allowMissingColumns=True).groupBy("choice_date", *COMBO)
+    both = both.agg(*[F.max(c).alias(c) for c in ("past_daily_profit_usd", "chosen", *outcome)])
+    return both.where("chosen is not null").fillna(0, list(outcome))
+
+
 def target_routes(targets: DataFrame) -> DataFrame:
     """Distinct routes of the targets, with the number of target bands each."""
     return targets.groupBy(*ROUTE).agg(F.countDistinct("amount_range").alias("n_bands"))
@@ -246,6 +293,25 @@ WHERE annual_roi > 0 AND amount_range <> '100k+' AND avg_daily_volume_usd > 1000
 ORDER BY annual_roi DESC
 """
 
+TARGET_SELECTION_BACKTEST_SQL = f"""
+WITH daily AS ({DAILY_COMBO_STATS_SQL}),
+dates AS (SELECT CAST(unnest(generate_series((SELECT min(fill_date) FROM daily), DATE '2024-10-25', INTERVAL 1 DAY)) AS DATE) AS choice_date),
+past AS (
+  SELECT choice_date, origin_chain_id, destination_chain_id, input_symbol, output_symbol, amount_range,
+    avg(daily_volume_usd) AS volume, avg(daily_total_profit_usd) AS past_daily_profit_usd
+  FROM dates JOIN daily ON fill_date BETWEEN choice_date - 8 AND choice_date - 1 GROUP BY ALL)
+SELECT choice_date, p.origin_chain_id, p.destination_chain_id, p.input_symbol, p.output_symbol, p.amount_range,
+  past_daily_profit_usd,
+  coalesce(past_daily_profit_usd / nullif(volume, 0) > 0 AND p.amount_range <> '100k+' AND volume > 100000, false) AS chosen,
+  coalesce(sum(d.daily_total_profit_usd), 0) AS next_profit_usd, coalesce(sum(d.daily_volume_usd), 0) AS next_volume_usd,
+  CAST(coalesce(sum(d.transaction_count), 0) AS BIGINT) AS next_count
+FROM past p LEFT JOIN daily d
+  ON d.fill_date BETWEEN choice_date AND choice_date + 6
+  AND (d.origin_chain_id, d.destination_chain_id, d.input_symbol, d.output_symbol, d.amount_range)
+    IS NOT DISTINCT FROM (p.origin_chain_id, p.destination_chain_id, p.input_symbol, p.output_symbol, p.amount_range)
+GROUP BY ALL
+"""
+
 TARGET_ROUTES_SQL = f"""
 WITH t AS ({TARGETS_SQL})
 SELECT origin_chain_id, destination_chain_id, input_symbol, output_symbol, count(DISTINCT amount_range) AS n_bands

@@ -83,13 +83,14 @@ def exact_percentiles(df: DataFrame, keys: list[str], value: str, probs: list[fl
     inner = [*keys, "_start"]  # a range is named by the rank, from 0, of its first value in the group
     values = df.select(*keys, F.lit(0).cast("long").alias("_start"), F.col(value).cast("double").alias("_v")).where(v.isNotNull())
     values = values.withColumn("_part", _magnitude_range(v))
+    shares = F.split(F.lit(",".join(map(repr, map(float, probs)))), ",").cast("array<double>")
     wanted = None
     while True:
         parts = values.groupBy(*inner, "_part").agg(F.count(F.lit(1)).alias("_size"), F.min(v).alias("_low"), F.max(v).alias("_high"))
         whole = Window.partitionBy(*inner)
         if wanted is None:
-            places = [F.lit(float(p)) * (F.col("_n") - 1) for p in probs]
-            ranks = F.array_distinct(F.array(*[end(p).cast("long") for p in places for end in (F.floor, F.ceil)]))
+            places = F.transform(shares, lambda p: p * (F.col("_n") - 1))
+            ranks = F.array_union(F.transform(places, lambda p: F.floor(p)), F.transform(places, lambda p: F.ceil(p)))
             parts = parts.withColumn("_n", F.sum("_size").over(whole)).withColumn("_ranks", ranks)
         else:
             parts = parts.join(wanted, inner)
@@ -118,8 +119,22 @@ def exact_percentiles(df: DataFrame, keys: list[str], value: str, probs: list[fl
     held = F.filter("_ranks", lambda r: (r >= F.col("_end") - F.col("_size")) & (r < F.col("_end")))
     found = counts.select(*keys, "_n", "_v", F.explode(held).alias("_rank")).groupBy(*keys, "_n")
     found = found.agg(F.map_from_entries(F.collect_list(F.struct("_rank", "_v"))).alias("_at"))  # two ranks a percentile at most
-    found = found.select(*keys, "_n", "_at", F.posexplode(F.array(*[F.lit(float(p)) for p in probs])).alias("i", "_p"))
+    found = found.select(*keys, "_n", "_at", F.posexplode(shares).alias("i", "_p"))
     place = F.col("_p") * (F.col("_n") - 1)
     low, high = F.floor(place).cast("long"), F.ceil(place).cast("long")
     between = (high - place) * F.col("_at")[low] + (place - low) * F.col("_at")[high]
     return found.select(*keys, "i", F.when(low == high, F.col("_at")[low]).otherwise(between).alias("q"))
+
+
+def last_before(df: DataFrame, keys: list[str], part: str, order: list[str], value: str, out: str) -> DataFrame:
+    """``out``: the last ``value`` that is not NULL in earlier rows of the same ``keys``, by ``order``.
+
+    ``part`` cuts each group into slices that follow each other in that order.  Slices are
+    searched in parallel; where one has no earlier value, that of the slices before it is carried in.
+    """
+    inside = Window.partitionBy(*keys, part).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    across = Window.partitionBy(*keys).orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
+    ends = df.groupBy(*keys, part).agg(F.max_by(value, F.when(F.col(value).isNotNull(), F.struct(*order))).alias("_end"))
+    ends = ends.select(*keys, part, F.last("_end", ignorenulls=True).over(across).alias("_carried"))
+    near = df.withColumn("_near", F.last(value, ignorenulls=True).over(inside))
+    return near.join(ends, [*keys, part]).withColumn(out, F.coalesce("_near", "_carried")).drop("_near", "_carried")

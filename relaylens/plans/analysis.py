@@ -75,6 +75,11 @@ def select_targets_all_time(spark: SparkSession, root: str) -> DataFrame:
     return routes.select_targets_all_time(RelayTables(spark, root).facts())
 
 
+def target_selection_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """Whether the rule that picks targets would have picked well."""
+    return routes.target_selection_backtest(RelayTables(spark, root).facts())
+
+
 def target_routes(spark: SparkSession, root: str) -> DataFrame:
     return routes.target_routes(RelayTables(spark, root).targets())
 
@@ -121,6 +126,12 @@ def hourly_probe_requests(spark: SparkSession, root: str) -> DataFrame:
     return quotes.hourly_probe_requests(quote_probe_sizes(spark, root))
 
 
+def paid_vs_quoted_fees(spark: SparkSession, root: str) -> DataFrame:
+    """Where relayers underbid or overcharge."""
+    t = RelayTables(spark, root)
+    return quotes.paid_vs_quoted_fees(t.facts(), t.relay_fills, t.hourly_quotes)
+
+
 def _leaders(t: RelayTables) -> DataFrame:
     return t.leaders()
 
@@ -158,6 +169,11 @@ def daily_latency_inliers(spark: SparkSession, root: str) -> DataFrame:
     return latency.daily_latency_inliers(_leader_rows(RelayTables(spark, root)))
 
 
+def speed_curve(spark: SparkSession, root: str) -> DataFrame:
+    """How much a new relayer could win at each speed."""
+    return latency.speed_curve(RelayTables(spark, root).facts())
+
+
 def approx_latency_fences(spark: SparkSession, root: str) -> DataFrame:
     return latency.approx_latency_fences(_leader_rows(RelayTables(spark, root)))
 

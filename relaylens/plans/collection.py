@@ -72,6 +72,12 @@ def pending_blocks(spark: SparkSession, root: str) -> DataFrame:
     return collection.pending_blocks(t.relay_fills, t.relay_deposits, t.chain_blocks)
 
 
+def missed_deposits(spark: SparkSession, root: str) -> DataFrame:
+    """Deposits that the collection lost, refused ones not among them."""
+    t = RelayTables(spark, root)
+    return collection.missed_deposits(t.relay_deposits, t.relay_fills)
+
+
 def pending_transactions(spark: SparkSession, root: str) -> DataFrame:
     t = RelayTables(spark, root)
     return collection.pending_transactions(t.relay_fills, t.relay_deposits, t.chain_txs)

@@ -197,3 +197,23 @@ def test_quoted_share_need_not_sum_to_100(spark):
     r = relayers.relayer_leaderboard(_facts(spark, rows), targets, quotes, min_profit=0.0).first()
     assert r.transaction_percentage == pytest.approx(50.0)
     assert r.total_profit_usd == pytest.approx(40.0)
+
+
+def test_all_time_leaders_need_a_minimum_profit(spark):
+    """Shares count the fills of relayers that the profit floor then leaves out."""
+    rows = [dict(deposit_id=i, gas_fee=0.0, relayer="0xa" if i < 3 else "0xb", input_amount_usd=500.0, output_amount_usd=400.0 if i < 3 else 499.0) for i in range(4)]
+    f = _facts(spark, [dict(origin_chain_id=1, destination_chain_id=10, input_symbol="USDC", output_symbol="USDC") | r for r in rows])
+    found = relayers.relayer_leaderboard_all_time(f, routes.with_combo(f), min_profit=50.0, gas_token_usd=0.0).collect()
+    assert [(r.relayer, r.transaction_count, r.transaction_percentage, r.total_profit_usd) for r in found] == [("0xa", 3, 75.0, 300.0)]
+    assert found[0].total_profit_ratio == 0.25
+
+
+def test_targets_are_chosen_from_the_days_before_only(spark):
+    """One combination earns well for three days, then nothing: it is chosen until these days are too old."""
+    day = dt.datetime(2024, 10, 1, 12, tzinfo=dt.timezone.utc)
+    rows = [dict(deposit_id=i, fill_block_time=day + dt.timedelta(days=i // 100), input_amount_usd=9000.0, output_amount_usd=8000.0, gas_fee=0.0) for i in range(300)]
+    found = {str(r.choice_date): r for r in routes.target_selection_backtest(_facts(spark, rows)).collect()}
+    assert sorted(found) == [f"2024-10-{d:02d}" for d in range(2, 12)]
+    assert all(r.chosen and r.past_daily_profit_usd == 100_000.0 for r in found.values())
+    assert [found[f"2024-10-0{d}"].next_count for d in (2, 3, 4)] == [200, 100, 0]
+    assert found["2024-10-02"].next_profit_usd == 200_000.0

@@ -62,6 +62,10 @@ CASES = {
     "relayer_inventory": (analysis.relayer_inventory, inventory.RELAYER_INVENTORY_SQL),
     "unserved_demand": (analysis.unserved_demand, inventory.UNSERVED_DEMAND_SQL),
     "relayer_leaderboard_all_time": (analysis.relayer_leaderboard_all_time, relayers.LEADERBOARD_ALL_TIME_SQL),
+    "target_selection_backtest": (analysis.target_selection_backtest, routes.TARGET_SELECTION_BACKTEST_SQL),
+    "paid_vs_quoted_fees": (analysis.paid_vs_quoted_fees, quotes.PAID_VS_QUOTED_FEES_SQL),
+    "speed_curve": (analysis.speed_curve, latency.SPEED_CURVE_SQL),
+    "missed_deposits": (collection.missed_deposits, collection_ops.MISSED_DEPOSITS_SQL),
 }
 
 
