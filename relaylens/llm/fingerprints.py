@@ -3,9 +3,9 @@
 Each paragraph hashes to a wide vector and a document's fingerprint is their sum, each
 component modulo a power of two.  So the order of paragraphs does not matter, and inserting
 or deleting one adds or subtracts its vector.  The first components hash whole
-paragraphs and tell equal documents from others.  The rest count the set bits in hashes of the
-paragraphs' sentences; how far two such counts lie apart estimates how many
-sentences the documents do not share.  Everything is Spark SQL expressions.
+paragraphs and tell equal documents from others.  The rest count the set bits in hashes of short
+pieces of the paragraphs' sentences; how two documents' counts go together estimates how many
+pieces they share.  Everything is Spark SQL expressions.
 """
 
 from __future__ import annotations
@@ -14,8 +14,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _WORDS = 4  # components of two 32-bit sums over paragraphs
-_BITS = 32  # components of two 32-bit counts over sentences
-_PAIR = (1 << 32) + 1
+_HASHES = 4  # hashes of a piece; 63 bits of each are counted
+_LANE = 21  # bits of a count, three of which share a component
+_LANES = (0, _LANE, 2 * _LANE)
+_PIECE = r"[^.!?]{1,40}[.!?]*|[.!?]+"  # pieces are cut from the start of each sentence
 _LOW = (1 << 32) - 1
 _ROWS = 2000  # documents of a range, on average
 _MOST_RANGES = 10_000
@@ -43,38 +45,55 @@ def _paragraph_sums(paragraphs: Column) -> Column:
 
 
 def _bit_counts(hashes: Column) -> Column:
-    def counted(i: Column) -> Column:
-        # Counts stay far below 2^32, so both can be added at once.
-        return F.aggregate(hashes, F.lit(0).cast("long"), lambda total, h: total + F.call_function("shiftrightunsigned", h, i).bitwiseAND(F.lit(_PAIR)))
+    """The number of hashes, then how many of them (of each of their own hashes) have each bit set."""
+    every_third = F.lit(sum(1 << lane for lane in _LANES))
 
-    return F.concat(F.array(F.size(hashes).cast("long")), F.transform(F.sequence(F.lit(0), F.lit(_BITS - 1)), counted))
+    def counted(hashes: Column) -> Column:
+        def count(i: Column) -> Column:
+            return F.aggregate(hashes, F.lit(0).cast("long"), lambda total, h: total + F.call_function("shiftrightunsigned", h, i).bitwiseAND(every_third))
+
+        return F.transform(F.sequence(F.lit(0), F.lit(_LANE - 1)), count)
+
+    def again(seed: int) -> Column:
+        return F.transform(hashes, lambda h: F.xxhash64(F.lit(seed), h))
+
+    return F.concat(F.array(F.size(hashes).cast("long")), *[_once(again(seed), counted) for seed in range(_HASHES)])
 
 
 def fingerprint(text: Column) -> Column:
-    """``array<long>``: the number of sentences, the bit counts, the paragraph sums.  A null text counts as empty."""
+    """``array<long>``: the number of pieces, the bit counts, the paragraph sums.  A null text counts as empty."""
     paragraphs = F.filter(F.split(F.coalesce(text, F.lit("")), r"\n"), lambda p: p != "")
 
     def combined(paragraphs: Column) -> Column:
-        sentences = F.filter(F.flatten(F.transform(paragraphs, lambda p: F.split(p, r"(?<=[.!?]) +"))), lambda s: s != "")
-        return F.concat(_once(F.transform(sentences, lambda s: F.xxhash64(s)), _bit_counts), _paragraph_sums(paragraphs))
+        pieces = F.flatten(F.transform(paragraphs, lambda p: F.regexp_extract_all(p, F.lit(_PIECE), F.lit(0))))
+        return F.concat(_once(F.transform(pieces, lambda s: F.xxhash64(s)), _bit_counts), _paragraph_sums(paragraphs))
 
     return _once(paragraphs, combined)
 
 
 def likeness(one: Column, other: Column) -> Column:
-    """Estimated share of sentences that two fingerprints have in common: 1 for equal texts, about 0 for unrelated ones."""
-    skip = F.lit(2)
-    apart = F.get(one, F.lit(0)) - F.get(other, F.lit(0))
-
-    def square(x: Column, y: Column) -> Column:
-        low = (x.bitwiseAND(F.lit(_LOW)) - y.bitwiseAND(F.lit(_LOW))) * 2 - apart
-        high = (F.shiftrightunsigned(x, 32) - F.shiftrightunsigned(y, 32)) * 2 - apart
-        return low.cast("double") * low + high.cast("double") * high
-
-    squares = F.zip_with(F.slice(one, skip, F.lit(_BITS)), F.slice(other, skip, F.lit(_BITS)), square)
-    differing = F.aggregate(squares, F.lit(0.0), lambda total, x: total + x) / (2 * _BITS)
-    count = F.get(one, F.lit(0)) + F.get(other, F.lit(0))
-    return F.when(one == other, 1.0).when(count == 0, 0.0).otherwise(F.greatest(F.lit(0.0), 1 - differing / count))
+    """Estimated share of pieces that two fingerprints have in common: 1 for equal texts, about 0 for unrelated ones.
+
+    A bit is set in half of all hashes, give or take; two documents stray from that half
+    in the same direction as far as they have the same pieces.
+    """
+
+    def strays(print_: Column) -> Column:
+        def of(x: Column) -> Column:
+            return F.array(*[(F.shiftrightunsigned(x, lane).bitwiseAND(F.lit((1 << _LANE) - 1)) * 2 - F.get(print_, F.lit(0))).cast("double") for lane in _LANES])
+
+        return F.flatten(F.transform(F.slice(print_, 2, _HASHES * _LANE), of))
+
+    def compared(pair: Column) -> Column:
+        def total(values: Column) -> Column:
+            return F.aggregate(values, F.lit(0.0), lambda total, x: total + x)
+
+        a, b = pair["a"], pair["b"]
+        return 2 * total(F.zip_with(a, b, lambda x, y: x * y)) / total(F.zip_with(a, b, lambda x, y: x * x + y * y))
+
+    both = F.get(one, F.lit(0)) * F.get(other, F.lit(0))
+    estimate = _once(F.struct(strays(one).alias("a"), strays(other).alias("b")), compared)
+    return F.when(one == other, 1.0).when(both == 0, 0.0).otherwise(F.greatest(F.lit(0.0), estimate))
 
 
 def as_text(print_: Column) -> Column:

@@ -171,6 +171,19 @@ def test_fingerprints(spark, documents, empty):
     assert fingerprints.edited_fingerprints(empty).count() == 0
 
 
+def test_likeness_is_near_the_share_of_common_pieces(spark):
+    """Half-replaced texts lie clearly above unrelated ones, whether or not they have sentences."""
+    r = random.Random(8)
+    texts = [(" " if i % 2 else ". ").join("".join(r.choices("abcdefghij ", k=38)) for _ in range(r.randrange(20, 200))) for i in range(120)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = fingerprints.edited_fingerprints(docs).collect()
+    for row in found:
+        pieces = [re.findall(fingerprints._PIECE, t) for t in (texts[row.doc_id], texts[row.doc_id][: (row.n_chars + 1) // 2])]
+        share = len(set(pieces[0]) & set(pieces[1])) / len(pieces[0])
+        assert 0.4 < share < 0.6 and abs(row.near_edited - share) < 0.25 and row.near_next < 0.3
+    assert np.median([row.near_next for row in found]) < 0.1
+
+
 def test_fingerprint_ranges_are_even(spark, monkeypatch):
     monkeypatch.setattr(fingerprints, "_ROWS", 10)
     ids = [*range(300), *range(10**12, 10**12 + 300)]
