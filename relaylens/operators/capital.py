@@ -198,51 +198,75 @@ def _segment_schema(keys_schema: T.StructType) -> T.StructType:
     )
 
 
-def _replay_segments(batches: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[pd.DataFrame]:
-    """Replay sorted segments; each starts every level at its full fund.
+def _pay_in_order(amounts: np.ndarray, segment: np.ndarray, balance: np.ndarray) -> np.ndarray:
+    """Which fills each fund level pays, as a (levels, fills) mask; ``balance`` (levels, segments) is drawn down in place.
 
-    Rows arrive sorted by (group, refill, time, deposit id); a segment may span
-    batches, so its balances are carried until the next segment begins.
+    A fill is paid when what earlier fills left covers it.  Balances only fall within a segment, so a fill above the
+    balance is out for good.  Each round serves every segment and level at once: it pays all open fills up to the
+    first that is not covered, then drops those that have become too large.
     """
-    seg_keys = keys + ["anchor_us"]
-    cols = seg_keys + ["level", "fund_micro", "total_profit", "missed_orders", "missed_profit", "balance_micro"]
-    out: list[tuple] = []
-    cur = None
-    funds = bal = kept = missed_p = missed_n = None
+    levels, segments = balance.shape
+    left = balance.reshape(-1)
+    paid = np.zeros((levels, len(amounts)), dtype=bool)
+    fill = np.tile(np.arange(len(amounts)), levels)
+    purse = np.repeat(np.arange(levels) * segments, len(amounts)) + np.tile(segment, levels)
+    while True:
+        affordable = amounts[fill] <= left[purse]
+        fill, purse = fill[affordable], purse[affordable]
+        if not len(fill):
+            return paid
+        first = np.flatnonzero(np.diff(purse, prepend=-1))
+        size = np.diff(first, append=len(purse))
+        spent = np.cumsum(amounts[fill])
+        spent -= np.repeat(spent[first] - amounts[fill[first]], size)
+        uncovered = np.where(spent > left[purse], np.arange(len(purse)), len(purse))
+        stop = np.minimum(np.minimum.reduceat(uncovered, first), first + size)  # past the first fill, which is covered
+        now = np.arange(len(purse)) < np.repeat(stop, size)
+        paid[purse[now] // segments, fill[now]] = True
+        left[purse[first]] -= spent[stop - 1]
+        fill, purse = fill[~now], purse[~now]
 
-    def flush():
-        for lvl in range(len(funds)):
-            out.append(cur + (lvl, int(funds[lvl]), float(kept[lvl]), int(missed_n[lvl]), float(missed_p[lvl]), int(bal[lvl])))
 
+def _replay_segments(batches: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[pd.DataFrame]:
+    """Replay sorted segments, all of a batch together; each starts every level at its full fund.
+
+    Rows arrive sorted by (group, refill, time, deposit id).  The last segment of a batch may go on in the next,
+    so its rows are held back and carried into that.
+    """
+    seg_keys = keys + ["anchor_us"]
+    sums = ["total_profit", "missed_orders", "missed_profit"]
+    held = None
     for pdf in batches:
         if pdf.empty:
             continue
-        amounts = pdf["amount_micro"].to_numpy(dtype=np.int64)
+        starts = np.asarray(_group_starts(pdf, seg_keys)[0][:-1])
+        segment = np.repeat(np.arange(len(starts)), np.diff(starts, append=len(pdf)))
+        funds = np.stack(pdf["funds"].iloc[starts].to_list(), axis=1).astype(np.int64)
+        levels, balance = len(funds), funds.copy()
+        goes_on = held is not None and held[seg_keys].iloc[0].to_list() == pdf[seg_keys].iloc[0].to_list()
+        if goes_on:
+            balance[:, 0] = held["balance_micro"]
+        paid = _pay_in_order(pdf["amount_micro"].to_numpy(dtype=np.int64), segment, balance)
         profits = pdf["profit"].to_numpy(dtype=np.float64)
-        fund_arrays = pdf["funds"].to_numpy()
-        starts, segment_keys = _group_starts(pdf, seg_keys)
-        for a, b, k in zip(starts[:-1], starts[1:], segment_keys):
-            if k != cur:
-                if cur is not None:
-                    flush()
-                cur = k
-                funds = np.asarray(fund_arrays[a], dtype=np.int64)
-                bal = funds.copy()
-                kept = np.zeros(len(funds))
-                missed_p = np.zeros(len(funds))
-                missed_n = np.zeros(len(funds), dtype=np.int64)
-            for i in range(a, b):
-                pay = bal >= amounts[i]
-                bal -= np.where(pay, amounts[i], 0)
-                kept += np.where(pay, profits[i], 0.0)
-                missed_n += ~pay
-                missed_p += np.where(pay, 0.0, profits[i])
-        if len(out) >= 8192:
-            yield pd.DataFrame(out, columns=cols)
-            out = []
-    if cur is not None:
-        flush()
-    yield pd.DataFrame(out, columns=cols)
+        out = pdf[seg_keys].iloc[np.repeat(starts, levels)].reset_index(drop=True)
+        columns = {
+            "level": np.broadcast_to(np.arange(levels, dtype=np.int32)[:, None], funds.shape),
+            "fund_micro": funds,
+            "total_profit": np.add.reduceat(np.where(paid, profits, 0.0), starts, axis=1),
+            "missed_orders": np.add.reduceat(~paid, starts, axis=1, dtype=np.int64),
+            "missed_profit": np.add.reduceat(np.where(paid, 0.0, profits), starts, axis=1),
+            "balance_micro": balance,
+        }
+        out = out.assign(**{name: values.T.ravel() for name, values in columns.items()})
+        if goes_on:
+            for name in sums:
+                out.loc[: levels - 1, name] += held[name].to_numpy()
+        elif held is not None:
+            yield held
+        yield out.iloc[:-levels]
+        held = out.iloc[-levels:]
+    if held is not None:
+        yield held
 
 
 def replay_segments(
@@ -251,8 +275,8 @@ def replay_segments(
     """Replay each group's fills, split at refills, one result row per segment and level.
 
     ``rows`` needs fill_block_time, deposit_id, output_amount_usd and profit;
-    ``funds`` has one row per group and level with fund_micro.  A refill
-    resets every level to its fund, so segments are independent: they are
+    ``funds`` has one row per group and level with fund_micro, as many levels in
+    each group.  A refill resets every level to its fund, so segments are independent: they are
     replayed in parallel, a hot group spreading over many tasks.
     """
     fund_arrays = funds.groupBy(*keys).agg(

@@ -92,6 +92,31 @@ def test_backtest_matches_brute_force_and_conserves_profit(spark):
     assert all(len(v) == 1 for v in by_route.values())
 
 
+def test_crowded_segments_span_batches(spark):
+    """Hundreds of fills between two refills, handed to the replay a few at a time, at several fund levels."""
+    rng = random.Random(3)
+    plain = {r: sorted((rng.randint(0, 9000), i, float(rng.choice([0, 1, 5, 40, 300])), round(rng.uniform(-9, 9), 3)) for i in range(400)) for r in (1, 2)}
+    rows = [dict(destination_chain_id=r, deposit_id=i, fill_block_time=T0 + dt.timedelta(seconds=t), output_amount_usd=out, input_amount_usd=out + p)
+            for r, fills in plain.items() for t, i, out, p in fills]
+    rows = facts(spark, rows).withColumn("profit", F.col("input_amount_usd") - F.col("output_amount_usd"))
+    levels = (0, 3, 700, 9000, 10**6)
+    funds = spark.createDataFrame([(1, r, "USDC", "USDC", n, fund * capital.MICROS) for r in plain for n, fund in enumerate(levels)],
+                                  "origin_chain_id long, destination_chain_id long, input_symbol string, output_symbol string, level int, fund_micro long")
+    size = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(size)
+    spark.conf.set(size, 37)
+    try:
+        found = capital.replay(rows, funds, ROUTE).collect()
+    finally:
+        spark.conf.set(size, before)
+    assert len(found) == 2 * len(levels)
+    for r in found:
+        kept, missed, missed_profit = brute_replay([(t, out, p) for t, _, out, p in plain[r.destination_chain_id]], levels[r.level])
+        assert r.missed_orders == missed
+        assert r.total_profit == pytest.approx(kept, abs=1e-6)
+        assert r.missed_profit == pytest.approx(missed_profit, abs=1e-6)
+
+
 def test_peak_wraps_and_doubles_lone_bucket(spark):
     vol = spark.createDataFrame(
         [(1, 2, "A", "A", T0 + dt.timedelta(hours=2 * i), v, 1) for i, v in enumerate((100.0, 10.0, 20.0, 90.0))]
