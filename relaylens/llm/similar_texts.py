@@ -82,8 +82,8 @@ def _signed(size: int, bands: int, rows: int):
             flat = found.T.ravel().view(np.int64)
             offsets = np.arange(0, len(flat) + 1, bands, np.int32)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(_set_key(grams, first)), pa.array(np.diff(first), pa.int64()), pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat))],
-                names=["doc_id", "node", "size", "bands"],
+                [batch.column("doc_id"), batch.column("place"), pa.array(_set_key(grams, first)), pa.array(np.diff(first), pa.int64()), pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat))],
+                names=["doc_id", "place", "node", "size", "bands"],
             )
 
     return run
@@ -117,7 +117,7 @@ def _verify(size: int, similarity: float):
             tile = tile.combine_chunks()
             grams, first = ngram_sets(tile.column("text").chunk(0), size)
             node = tile.column("node").to_numpy()
-            use = np.flatnonzero(_set_key(grams, first) == node)  # another text under the same doc_id is not meant
+            use = np.flatnonzero(_set_key(grams, first) == node)  # another text found at the same place is not meant
             use = use[np.unique(node[use], return_index=True)[1]]
             if len(use) < 2:
                 continue
@@ -144,17 +144,21 @@ def similar_documents(documents: DataFrame, size: int = NGRAM, similarity: float
     (the smallest ``doc_id`` reachable by links) and ``kept`` (this document stands for its group).
 
     Null texts and texts without words link with nothing.  Rows that repeat a ``doc_id``
-    count as documents of their own and share its ids.  A row without a ``doc_id`` has
-    its copies' smallest id as class and group, or null where none has one, and is
-    kept only in that last case.  Other columns are not read.
+    count as documents of their own and share its ids.  Rows without a ``doc_id`` are
+    compared like all others; they have the smallest id of their class and group, or null where
+    none has one, and are kept only where their whole group has none.  Other columns are not read.
     """
     bands = band_count(similarity, recall, BAND_ROWS)
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    signed = written(texts.mapInArrow(_signed(size, bands, BAND_ROWS), "doc_id long, node long, size long, bands array<long>"), "signed")
+    # A text is found again by its id, or by its hash where it has none.
+    texts = texts.withColumn("place", F.coalesce("doc_id", F.xxhash64("text")))
+    kind = "doc_id long, place long, node long, size long, bands array<long>"
+    signed = written(texts.mapInArrow(_signed(size, bands, BAND_ROWS), kind), "signed")
     sets = signed.where("size > 0")
-    classes = sets.groupBy("node").agg(F.min("doc_id").alias("class_id"), F.count("*").alias("copies"), F.first("size").alias("size"))
+    first = F.coalesce(F.min("doc_id"), F.min("place"))
+    classes = sets.groupBy("node").agg(F.min("doc_id").alias("class_id"), first.alias("first"), F.count("*").alias("copies"))
 
-    own = sets.join(classes.select("node", "class_id"), "node").where("doc_id = class_id").dropDuplicates(["node"])
+    own = sets.join(classes.select("node", "first"), "node").where("place = first").dropDuplicates(["node"])
     banded = own.select("node", "size", F.explode("bands").alias("band"))
     buckets = banded.groupBy("band").agg(F.count("*").alias("members")).where("members > 1")
     shared = written(banded.join(buckets, "band"), "shared_bands")
@@ -171,8 +175,10 @@ def similar_documents(documents: DataFrame, size: int = NGRAM, similarity: float
     tiles = met.join(met.withColumnRenamed("block", "other"), "band").where("block <= other").select("block", "other").distinct()
     tiles = tiles.withColumn("tile", F.xxhash64("block", "other"))
     sides = tiles.select("tile", "block", F.lit(0).alias("side")).union(tiles.where("block < other").select("tile", "other", F.lit(1)))
-    tasks = placed.join(sides, "block").join(classes, "node").select("node", "tile", "side", "copies", F.col("class_id").alias("doc_id"))
-    tallies = texts.join(tasks, "doc_id").repartition("tile").sortWithinPartitions("tile").mapInArrow(_verify(size, similarity), TALLY)
+    tasks = placed.join(sides, "block").join(classes, "node").select("node", "tile", "side", "copies", F.col("first").alias("place"))
+    nameless = texts.where("doc_id is null and text is not null").dropDuplicates(["place"])
+    found = texts.where("doc_id is not null").union(nameless).select("place", "text")
+    tallies = found.join(tasks, "place").repartition("tile").sortWithinPartitions("tile").mapInArrow(_verify(size, similarity), TALLY)
 
     found = classes.join(groups(tallies), "node", "left")
     found = found.withColumn("root", F.coalesce("root", "node"))

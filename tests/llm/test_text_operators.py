@@ -87,6 +87,15 @@ def test_similar_documents_equal_brute_force(documents, empty):
     assert similar_texts.similar_documents(empty).count() == 0
 
 
+def test_similar_documents_without_ids_are_linked(spark):
+    one, two, three = (" ".join(f"{name}{i}" for i in range(80)) for name in "abc")
+    rows = [(None, one), (None, one), (7, one + " x"), (None, two), (None, two + " x"), (8, three), (None, None)]
+    found = similar_texts.similar_documents(spark.createDataFrame(rows, "doc_id long, text string"))
+    expected = [(7, 7, 2, 7, True), (None, None, 2, 7, False), (None, None, 2, 7, False), (8, 8, 0, 8, True)]
+    expected += [(None, None, 1, None, True), (None, None, 1, None, True), (None, None, 0, None, True)]
+    assert rows_of(found) == sorted(expected, key=repr)
+
+
 def test_one_row_of_each_group_is_kept(spark):
     one, two, three = (" ".join(f"{name}{i}" for i in range(80)) for name in "abc")
     rows = [(1, one), (2, one + " x"), (2, "a text of its own"), (3, two), (3, two), (None, two), (None, three), (None, three + " x"), (None, three)]
