@@ -123,6 +123,14 @@ class TableStore:
             rows = self.read(name).where(~inside).unionByName(rows)
         self.replace(name, rows)
 
+    def replace_parts(self, name: str, rows: DataFrame) -> None:
+        """Put ``rows`` in place of all stored rows of the folders they belong to; other folders are not touched."""
+        path = self.current_path(name)
+        if path is None:
+            self.replace(name, rows)
+        else:
+            self._write(name, rows, "overwrite", path)
+
     def _next_path(self, name: str) -> str:
         versions = self._versions(name)
         n = int(versions[-1][1:]) + 1 if versions else 1

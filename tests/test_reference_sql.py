@@ -130,6 +130,7 @@ BUSY_CASES = {
     "daily_latency": (analysis.daily_latency, latency.DAILY_LATENCY_SQL),
     "latency_inliers": (analysis.latency_inliers, latency.LATENCY_INLIERS_SQL),
     "daily_latency_inliers": (analysis.daily_latency_inliers, latency.DAILY_LATENCY_INLIERS_SQL),
+    "stream_fee_intensity": (streams.stream_fee_intensity, streams.STREAM_FEE_INTENSITY_SQL),
 }
 
 
