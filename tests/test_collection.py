@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 import random
 
 from pyspark.sql import functions as F
 
 from relaylens.operators import canonical, collection, ingest
+from relaylens.plans import runs
 from relaylens.sources.store import TableStore
 from tests.conftest import T0, addr, dec, make, txh
 
@@ -123,3 +125,21 @@ def test_cursor_upsert_keeps_chains_without_fills(spark):
     cursors = spark.createDataFrame([(1, 999), (137, 7)], "chain_id long, last_synced_block long")
     got = sorted((r.chain_id, r.last_synced_block) for r in collection.update_sync_cursors(fills, cursors).collect())
     assert got == [(1, 101), (137, 7)]
+
+
+def test_a_collection_run_prepares_its_logs_once(spark, scratch, monkeypatch):
+    """What the run stored also gives the missing lists; hashes match in any letter case."""
+    prepared = []
+    for name in ("load_fills", "load_deposits"):
+        load = getattr(canonical, name)
+        monkeypatch.setattr(canonical, name, lambda logs, name=name, load=load: prepared.append(name) or load(logs))
+    store = TableStore(spark, os.path.join(scratch, "tables"), runs.RELAY_LAYOUTS)
+    store.replace("cursors", make(spark, "sync_cursors", []))
+    fills = make(spark, "relay_fills", [fill(i, block_number=i) for i in (171, 172)])
+    deposits = make(spark, "relay_deposits", [dict(chain_id=10, destination_chain_id=1, deposit_id=171, input_token=addr(1), output_token=addr(2), transaction_hash=txh(173), block_number=5, log_index=1)])
+    txs = make(spark, "chain_txs", [dict(chain_id=1, transaction_hash="0x" + txh(171)[2:].upper()), dict(chain_id=1, transaction_hash=txh(173))])
+    runs.collect_hour(store, fills, deposits, make(spark, "chain_blocks", [dict(chain_id=1, block_number=171)]), txs)
+    assert sorted(prepared) == ["load_deposits", "load_fills"]
+    missing = {(r.chain_id, r.transaction_hash, r.event_type) for r in store.read("missing_transactions").collect()}
+    assert missing == {(1, txh(172), "fill"), (10, txh(173), "deposit")}
+    assert {(r.chain_id, r.block_number) for r in store.read("missing_blocks").collect()} == {(1, 172), (10, 5)}
