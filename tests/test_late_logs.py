@@ -38,3 +38,13 @@ def test_late_logs_revise_stored_facts(spark, scratch, layouts):
     # A lower fill of relay 1 lands late, and one of a token that is not allowed for relay 2.
     assert run(fill(1, 25, 8), fill(2, 25, 8, token=9), fill(3, 25, 8)) == {1: addr(8), 3: addr(8)}
     assert run(fill(1, 25, 8)) == {1: addr(8), 3: addr(8)}
+
+
+def test_a_first_batch_is_written_once(spark, scratch):
+    """Made-up deposits: the first batch goes straight into the table, and matching keeps only what it needs."""
+    store = TableStore(spark, scratch, RELAY_LAYOUTS)
+    deposits = [make(spark, "relay_deposits", [dict(chain_id=10, deposit_id=d, block_number=5, transaction_hash=txh(d)) for d in ids]) for ids in ((1, 2), (2, 3))]
+    assert store_deposit_matches(store, deposits[0]) == 2 and not store.exists("new_deposit_matches")
+    assert store_deposit_matches(store, deposits[1]) == 1
+    matches = store.read("deposit_matches")
+    assert sorted(r.deposit_id for r in matches.collect()) == [1, 2, 3] and "message" not in matches.columns
