@@ -7,7 +7,7 @@ import os
 import duckdb
 import pytest
 
-from relaylens.operators import enrich
+from relaylens.operators import enrich, raw_logs
 from relaylens.plans import hourly, landed
 from relaylens.plans.runs import RELAY_LAYOUTS, landing_batches, relay_layout
 from relaylens.sources.store import TableStore
@@ -81,3 +81,12 @@ def test_empty_tables_can_be_read(spark, scratch, table):
     store = TableStore(spark, scratch, RELAY_LAYOUTS)
     store.replace(table, spark.createDataFrame([], "chain_id long, origin_chain_id long, deposit_id long"))
     assert TableStore(spark, scratch, RELAY_LAYOUTS).read(table).count() == 0
+
+
+def test_landed_logs_are_stored_without_another_copy(spark, data_dir, scratch):
+    """A run takes its logs as they were decoded, and keeps no second table of them."""
+    store = TableStore(spark, scratch, hourly.LAYOUTS)
+    logs = RelayTables(spark, os.path.join(data_dir, "sf0.001")).raw_logs
+    hourly.store_logs(store, raw_logs.decode(logs, raw_logs.FILL), "fills")
+    assert store.read("fills").count() == store.read("new_fills").count() > 0
+    assert sorted(x for x in os.listdir(scratch) if not x.startswith(".")) == ["fills", "fills_rejects", "new_fills"]
