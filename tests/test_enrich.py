@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
-from relaylens.operators import bidding, collection, enrich, relayers, routes
+from relaylens.operators import bidding, canonical, collection, enrich, relayers, routes
 from tests.conftest import T0, addr, dec, make, txh
 
 WETH_1, WETH_8453, USDC_1 = addr(0xA1), addr(0xA2), addr(0xA3)
@@ -217,3 +218,12 @@ def test_targets_are_chosen_from_the_days_before_only(spark):
     assert all(r.chosen and r.past_daily_profit_usd == 100_000.0 for r in found.values())
     assert [found[f"2024-10-0{d}"].next_count for d in (2, 3, 4)] == [200, 100, 0]
     assert found["2024-10-02"].next_profit_usd == 200_000.0
+
+
+def test_sorts_compare_a_column_of_many_values_first(spark):
+    """Sorted by chain first, nearly every comparison of two rows would have to look at the next columns too."""
+    tables = [make(spark, name, []) for name in ("relay_fills", "relay_deposits", "chain_txs", "chain_blocks", "token_registry")]
+    for rows in (enrich.winning_fills(tables[0]), enrich.deposit_per_relay(tables[1]), canonical.gas_by_transaction(tables[2]), canonical.load_fills(tables[0])):
+        plan = rows._jdf.queryExecution().sparkPlan().toString()
+        first = re.findall(r"Window .*?\], \[(\w+)#", plan)
+        assert first and not any("chain" in column for column in first), plan
